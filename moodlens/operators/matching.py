@@ -247,7 +247,7 @@ def match_any_field(articles: DataFrame, entries: list[Entry]) -> DataFrame:
 # --- join plan for dictionaries too large to inline --------------------------
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _java_patterns(p):
     return p.map(to_java)
 

@@ -19,9 +19,17 @@ from moodlens.operators import matching as mt
 from moodlens.operators import prepare as pp
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import registered_domain as _registered_domain
-from moodlens.operators.util import pairs_frame
+from moodlens.operators import diagnostics as dg
+from moodlens.operators import digest as dgt
+from moodlens.operators import graph as gr
+from moodlens.operators import history as hs
+from moodlens.operators import outlets as ol
+from moodlens.operators import quality as ql
+from moodlens.operators.util import materialize, pairs_frame
+from moodlens.plans import extras as ex
 from moodlens.plans import reports as rp
 from moodlens.plans.setup import load_setup
+from moodlens.sources import sinks as sk
 from moodlens.sources import tables as tb
 
 DEFAULT_AS_OF = "2025-09-15 07:00:00"
@@ -195,9 +203,39 @@ def ranking_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def ranking_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, scope: str | None = None,
-                direction: str | None = None) -> DataFrame:
+                direction: str | None = None, out_dir: str | None = None, publish: bool = True) -> DataFrame:
+    """Rankings or skip records at as_of; with ``publish`` also refreshes the lookup and saves them.
+
+    Records go to the report folder by kind and time tag; post texts only for
+    published rankings.
+    """
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    rows = rp.ranking_report(s, as_of, scope, direction)
+    if not publish:
+        return rows
+    refresh_outlets(spark, base_dir)
+    rows = materialize(rows)
+    stamped = rows.withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("ranking"))
+    texts = dgt.ranking_digest(rows).withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("digest"))
+    sk.write_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
+    return rows
+
+
+def gauge_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None,
+              publish: bool = True) -> DataFrame:
+    """Both scopes' gauge with band and dial; with ``publish`` also refreshes the lookup and saves it."""
     utc(spark)
-    return rp.ranking_report(load_setup(spark, base_dir), as_of, scope, direction)
+    s = load_setup(spark, base_dir)
+    rows = rp.gauge_report(s, as_of)
+    if not publish:
+        return rows
+    refresh_outlets(spark, base_dir)
+    rows = materialize(rows)
+    stamped = rows.withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("gauge"))
+    texts = dgt.gauge_digest(stamped, by=["as_of"]).withColumn("kind", F.lit("digest"))
+    sk.write_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
+    return rows
 
 
 def source_share_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -227,3 +265,346 @@ def mood_band(spark: SparkSession, base_dir: str, first_day=None, last_day=None)
     reports = rolling_reports(spark, base_dir, first_day, last_day).where(F.col("kind") == "gauge")
     return gg.with_band(reports.select("slot", "as_of", "scope", "current"))
 
+
+
+# --- outlet lookup ----------------------------------------------------------------
+
+
+def read_outlets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tb.read_outlets(spark, tb.table_path(base_dir, "outlets"))
+
+
+def primary_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ol.primary_country(tb.Tables(spark, base_dir).outlets)
+
+
+LOOKUP_TABLE = "moodlens.outlet_country"
+
+
+def refresh_outlets(spark: SparkSession, base_dir: str, table: str = LOOKUP_TABLE, path: str | None = None) -> DataFrame:
+    """Rebuild the outlet country table from the delivered lookup, replacing its contents."""
+    reduced = ol.primary_country(tb.read_outlets(spark, tb.table_path(base_dir, "outlets")))
+    return sk.write_lookup(reduced, table, path or sk.default_store(spark, table.replace(".", "/")))
+
+
+def write_lookup(spark: SparkSession, base_dir: str, table: str = LOOKUP_TABLE, path: str | None = None) -> DataFrame:
+    return refresh_outlets(spark, base_dir, table, path)
+
+
+# --- diagnostics -------------------------------------------------------------------
+
+
+def _scanned(s, as_of):
+    return tb.prune_dates(s.articles, as_of)
+
+
+def coverage_funnel(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, scope: str = config.HOME_SCOPE) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.coverage_funnel(_scanned(s, as_of), s.gauge_entries, s.topic, scope)
+
+
+def foreign_coverage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.foreign_coverage(_scanned(s, as_of), s.gauge_entries, s.topic)
+
+
+def topical_volume(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    t = tb.Tables(spark, base_dir)
+    return dg.topical_volume(tb.prune_dates(t.articles, as_of), pp.rule_pattern(t.match_rules, config.TOPIC_RULE))
+
+
+def coverage_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.coverage_run(_scanned(s, as_of), s.gauge_entries, s.topic)
+
+
+def _default_terms(s, n: int):
+    """Patterns of the first chosen gauge companies, by label, as example search terms."""
+    comp = sorted((e for e in s.gauge_entries if e.origin == "company"), key=lambda e: e.label)
+    pool = comp or sorted(s.gauge_entries, key=lambda e: e.label)
+    return [e.pattern for e in pool[:n]]
+
+
+def field_provenance(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, term: str | None = None) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.field_provenance(_scanned(s, as_of), term or _default_terms(s, 1)[0])
+
+
+def top_organizations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 30) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.top_organizations(_scanned(s, as_of), s.topic, n)
+
+
+def sample_mentions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, term: str | None = None, n: int = 5) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.sample_mentions(_scanned(s, as_of), term or _default_terms(s, 1)[0], n)
+
+
+def sample_topical(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    return dg.sample_topical(_scanned(s, as_of), s.topic, n)
+
+
+def explore_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, terms=None, provenance_term=None) -> DataFrame:
+    """The exploration sections as one table: section, key, url, detail, cnt."""
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    scanned = _scanned(s, as_of)
+    terms = list(terms or _default_terms(s, 2))
+    provenance_term = provenance_term or terms[0]
+    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+    parts = [
+        dg.top_organizations(scanned, s.topic).select(
+            F.lit("top_organizations").alias("section"), F.col("org").alias("key"), none_s.alias("url"),
+            none_s.alias("detail"), F.col("cnt").cast("long").alias("cnt"))
+    ]
+    for term in terms:
+        parts.append(dg.sample_mentions(scanned, term).select(
+            F.lit("sample_mentions " + term).alias("section"), F.col("record_id").alias("key"), "url",
+            F.col("themes_head").alias("detail"), none_l.alias("cnt")))
+    parts.append(dg.sample_topical(scanned, s.topic).select(
+        F.lit("sample_topical").alias("section"), F.col("record_id").alias("key"), "url",
+        F.col("tone_head").alias("detail"), none_l.alias("cnt")))
+    parts.append(dg.field_provenance(scanned, provenance_term).select(
+        F.lit("field_provenance " + provenance_term).alias("section"), F.col("fields").alias("key"), none_s.alias("url"),
+        F.concat_ws(",", *[F.coalesce(F.col(n).cast("string"), F.lit("null")) for n in dg.FLAG_NAMES]).alias("detail"),
+        F.col("cnt").cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- digests -----------------------------------------------------------------------
+
+
+def ranking_digest(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, **texts) -> DataFrame:
+    return dgt.ranking_digest(ranking_run(spark, base_dir, as_of, publish=False), **texts)
+
+
+def gauge_digest(spark: SparkSession, base_dir: str, first_day=None, last_day=None, **texts) -> DataFrame:
+    reports = rolling_reports(spark, base_dir, first_day, last_day).where(F.col("kind") == "gauge")
+    return dgt.gauge_digest(reports, **texts)
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def validate_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ql.validate_articles(tb.Tables(spark, base_dir).articles)
+
+
+def duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ql.duplicate_records(tb.Tables(spark, base_dir).articles)
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ql.late_deliveries(tb.Tables(spark, base_dir).articles)
+
+
+def repeated_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    return ql.repeated_urls(tb.Tables(spark, base_dir).articles)
+
+
+# --- whole history --------------------------------------------------------------------
+
+
+def _history_hits(spark, base_dir, with_domain=True, all_rows=False):
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    if all_rows:
+        rows = s.articles.withColumn("record_time", tx.record_time()).where(F.col("record_time").isNotNull())
+    else:
+        rows = hs.usable_history(s.articles, s.topic)
+    return hs.company_hits(rows, s.company_entries, s.context, s.suffixes if with_domain else None)
+
+
+def daily_company_tone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.daily_company_tone(_history_hits(spark, base_dir))
+
+
+def company_tone_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.company_tone_change(daily_company_tone(spark, base_dir))
+
+
+def tone_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    t = tb.Tables(spark, base_dir)
+    return hs.tone_histogram(hs.usable_history(t.articles, pp.rule_pattern(t.match_rules, config.TOPIC_RULE)))
+
+
+def company_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hs.company_first_seen(_history_hits(spark, base_dir, with_domain=False, all_rows=True))
+
+
+def organization_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = tb.Tables(spark, base_dir)
+    return hs.organization_mentions(t.articles, pp.rule_pattern(t.match_rules, config.TOPIC_RULE))
+
+
+def registered_domain_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    t = tb.Tables(spark, base_dir)
+    return hs.registered_domain_volume(t.articles, t.suffixes, pp.rule_pattern(t.match_rules, config.TOPIC_RULE))
+
+
+def outlet_country_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    t = tb.Tables(spark, base_dir)
+    return hs.outlet_country_volume(t.articles, t.suffixes, t.outlets, pp.rule_pattern(t.match_rules, config.TOPIC_RULE))
+
+
+def lookup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = tb.Tables(spark, base_dir)
+    return hs.lookup_gaps(t.articles, t.suffixes, t.outlets)
+
+
+def company_top_domains(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return hs.company_top_domains(_history_hits(spark, base_dir), k)
+
+
+def comention_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    rows = rp.matched_rows(s, s.articles, with_gauge=False)
+    return gr.pair_stats(rows.withColumnRenamed("e_hits", "labels"))
+
+
+def comention_components(spark: SparkSession, base_dir: str, min_rows: int = 5) -> DataFrame:
+    pairs = comention_pairs(spark, base_dir)
+    edges = pairs.groupBy("label_a", "label_b").agg(F.sum("n_rows").alias("n")).where(F.col("n") >= min_rows)
+    return gr.connected_components(edges.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+
+
+# --- estimates -----------------------------------------------------------------------
+
+
+def approx_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    hits = _history_hits(spark, base_dir)
+    return hits.groupBy("scope", "label").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.approx_count_distinct("domain", 0.01).cast("long").alias("n_domains_est"),
+    )
+
+
+def approx_tone_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    hits = _history_hits(spark, base_dir, with_domain=False)
+    q = F.percentile_approx("tone", [0.5, 0.9], 10000)
+    return hits.groupBy("scope", "label").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "scope", "label", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90")
+    )
+
+
+def approx_top_organizations(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The n most mentioned organization names; counted exactly after map-side combining."""
+    m = organization_mentions(spark, base_dir)
+    return m.orderBy(F.col("n_mentions").desc(), F.col("name").asc()).limit(n).select(
+        "name", F.col("n_mentions").alias("est_mentions")
+    )
+
+
+def approx_distinct_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    utc(spark)
+    rows = tb.Tables(spark, base_dir).articles.withColumn("_rt", tx.record_time()).where(F.col("_rt").isNotNull())
+    return rows.groupBy(F.to_date("_rt").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("source", 0.01).cast("long").alias("n_sources_est"),
+    )
+
+
+# --- checks of the report rules ----------------------------------------------------------
+
+
+def ambiguous_context_effect(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    return ex.ambiguous_context_effect(load_setup(spark, base_dir), as_of)
+
+
+def cross_field_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ex.cross_field_matches(load_setup(spark, base_dir))
+
+
+def keyword_overlap(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    return ex.keyword_overlap(load_setup(spark, base_dir), as_of)
+
+
+def distinct_article_count(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    return ex.distinct_article_count(load_setup(spark, base_dir), as_of)
+
+
+def country_scope_ranking(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    utc(spark)
+    return ex.country_scope_ranking(load_setup(spark, base_dir), as_of)
+
+
+# --- report store ------------------------------------------------------------------------
+
+
+def backfill_reports(spark: SparkSession, base_dir: str, first_day=None, last_day=None, out_dir: str | None = None) -> DataFrame:
+    """Every scheduled report of the range, written as JSON by kind and day; returns the records."""
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    first_day, last_day = _range(s, first_day, last_day)
+    rows = materialize(rp.rolling_reports(s, first_day, last_day))
+    sk.write_reports(rows, out_dir or sk.default_store(spark, "moodlens/backfill"), tag_format="yyyyMMdd")
+    return rows
+
+
+def write_reports(spark: SparkSession, base_dir: str, first_day=None, last_day=None, out_dir: str | None = None) -> DataFrame:
+    """Report records plus post texts, written by kind and time tag; returns the folder read back."""
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    first_day, last_day = _range(s, first_day, last_day)
+    rows = materialize(rp.rolling_reports(s, first_day, last_day))
+    ranked = rows.where(F.col("kind") == "ranking")
+    gauge_text = dgt.gauge_digest(rows.where(F.col("kind") == "gauge"))
+    rank_text = dgt.ranking_digest(ranked, by=["slot", "as_of"])
+    digests = gauge_text.select("slot", "as_of", F.lit(None).cast("string").alias("scope"),
+                                F.lit(None).cast("string").alias("direction"), "text").unionByName(
+        rank_text.select("slot", "as_of", "scope", "direction", "text")).withColumn("kind", F.lit("digest"))
+    path = out_dir or sk.default_store(spark, "moodlens/reports")
+    sk.write_reports(rows.unionByName(digests, allowMissingColumns=True), path)
+    return sk.read_reports(spark, path)
+
+
+def upsert_reports(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Store the first part of the range, then merge a batch overlapping it and covering the rest."""
+    import uuid
+    from datetime import timedelta
+
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    d0, d1 = data_days(s.articles)
+    mid = d0 + (d1 - d0) / 2
+    store = store or sk.default_store(spark, f"moodlens/report_store_{uuid.uuid4().hex[:8]}")
+    sk.upsert_reports(rp.rolling_reports(s, d0, mid), store)
+    return sk.upsert_reports(rp.rolling_reports(s, max(d0, mid - timedelta(days=2)), d1), store)
+
+
+def skip_rate_by_slot(spark: SparkSession, base_dir: str, first_day=None, last_day=None) -> DataFrame:
+    rows = rolling_reports(spark, base_dir, first_day, last_day).where(F.col("kind") == "ranking")
+    runs = rows.select("slot", "as_of", "status", "reason").distinct()
+    return runs.groupBy("slot").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(F.col("status") == "published").alias("n_published"),
+        F.count_if(F.col("reason") == "support").alias("n_skipped_support"),
+        F.count_if(F.col("reason") == "sign").alias("n_skipped_sign"),
+    )
+
+
+def band_history(spark: SparkSession, base_dir: str, first_day=None, last_day=None) -> DataFrame:
+    rows = rolling_reports(spark, base_dir, first_day, last_day).where(F.col("kind") == "gauge")
+    return rows.groupBy("slot", "scope", "band").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg("current").alias("mean_current")
+    )

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.matching import match_entities, match_keywords
 from moodlens.operators.prepare import usable, usable_rows
-from moodlens.operators.util import literal_rows, pairs_frame, scopes_frame
+from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame
 from moodlens.plans.setup import Setup
 
 HIT_KEEP = ["record_id", "url", "scope", "tone"]
@@ -206,18 +205,6 @@ def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result so that later branches read it once.
-
-    Uses the session's reliable checkpoint folder when one is configured, and
-    a memory-and-disk cache otherwise.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def slot_grid(s: Setup, slots: list[dict], first_day, last_day) -> tuple[DataFrame, DataFrame]:
     """All (slot, as_of, scope) of gauge slots and (slot, as_of, scope, direction) of ranking slots."""
     g_rows, r_rows = [], []

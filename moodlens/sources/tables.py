@@ -67,3 +67,10 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
+
+
+def read_outlets(spark: SparkSession, path: str) -> DataFrame:
+    """The outlet country lookup as delivered: CSV with a header, or Parquet; declared schema."""
+    if path.lower().endswith(".csv"):
+        return spark.read.schema(schemas.OUTLETS).option("header", True).csv(path)
+    return spark.read.schema(schemas.OUTLETS).parquet(path)
