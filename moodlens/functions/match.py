@@ -6,25 +6,69 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from moodlens.functions.regex import analyze, to_java
 
 
-def matches(text: Column, pattern: str, boundary: str = "ascii") -> Column:
+def literals_of(patterns) -> list[str]:
+    """Distinct guard literals of the patterns that have them."""
+    out = set()
+    for p in patterns:
+        for a in analyze(p) or []:
+            out.add(a.literal)
+    return sorted(out)
+
+
+class Found:
+    """The guard literals present in a row, as a column of integer ids.
+
+    Built once per row by one higher-order function over the literal list (a
+    loop in Spark's own compiled code); each per-entry test then scans this
+    short integer array, which allocates nothing. Inlining hundreds of
+    substring tests instead makes a generated method too large to be compiled
+    to machine code, and testing membership of strings allocates a string per
+    element.
+    """
+
+    def __init__(self, text: Column, patterns):
+        self.literals = literals_of(patterns)
+        self.ids = {lit: i for i, lit in enumerate(self.literals)}
+        lits = F.array(*[F.lit(x) for x in self.literals]) if self.literals else F.array().cast("array<string>")
+        self.expr = F.filter(
+            F.transform(lits, lambda x, i: F.when(text.contains(x), i)), lambda i: i.isNotNull()
+        )
+        self.column: Column | None = None
+
+    def bind(self, name: str) -> "Found":
+        """Refer to the ids through a column of that name from now on."""
+        self.column = F.col(name)
+        return self
+
+    def has(self, literal: str) -> Column:
+        return F.array_contains(self.column, F.lit(self.ids[literal]))
+
+
+def present_literals(text: Column, patterns) -> Found:
+    return Found(text, patterns)
+
+
+def matches(text: Column, pattern: str, boundary: str = "ascii", found: Found | None = None) -> Column:
     """True when ``pattern`` matches somewhere in ``text``; NULL for NULL text.
 
     An unanchored match of ``A|B`` is a match of ``A`` or of ``B``, so each
     top-level alternative is tested on its own: first a substring test for its
     required literal, then, only if the alternative is more than that literal,
     its regular expression. A pattern without provable literals is tested as a
-    whole.
+    whole. ``found``, from :func:`present_literals`, answers the substring
+    tests when given.
     """
     alts = analyze(pattern)
     if alts is None:
         return text.rlike(to_java(pattern, boundary))
     tests = []
-    for alt in alts:
-        t = text.contains(alt.literal)
+    for alt in sorted(alts, key=lambda a: not a.pure):
+        t = found.has(alt.literal) if found is not None else text.contains(alt.literal)
         if not alt.pure:
             t = t & text.rlike(to_java(alt.pattern, boundary))
         tests.append(t)

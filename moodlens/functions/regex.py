@@ -37,17 +37,20 @@ def to_java(pattern: str, boundary: str = "ascii") -> str:
         raise ValueError(f"boundary must be 'ascii' or 'unicode', not {boundary!r}")
     out = []
     in_class = False
+    prev_literal: str | None = None
     i = 0
     while i < len(pattern):
         c = pattern[i]
         if c == "\\" and i + 1 < len(pattern):
             nxt = pattern[i + 1]
             if not in_class and nxt == "b":
-                out.append(ASCII_BOUNDARY)
+                out.append(_boundary(prev_literal, _next_literal(pattern, i + 2)))
+                prev_literal = None
             elif not in_class and nxt == "B":
                 out.append(ASCII_NON_BOUNDARY)
             else:
                 out.append(c + nxt)
+                prev_literal = nxt if nxt in _ESCAPED_LITERALS and not in_class and not _quantified(pattern, i + 2) else None
             i += 2
             continue
         if c == "[" and not in_class:
@@ -55,10 +58,44 @@ def to_java(pattern: str, boundary: str = "ascii") -> str:
         elif c == "]" and in_class:
             in_class = False
         out.append(c)
+        plain = not in_class and c not in _SPECIAL and c != "]"
+        prev_literal = c if plain and not _quantified(pattern, i + 1) else None
         i += 1
     return "(?d)" + "".join(out)
 
 
+_SPECIAL = set("\\.[](){}|?*+^$")
+_WORD = set("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz_")
+
+
+def _quantified(pattern: str, j: int) -> bool:
+    """Whether the token ending just before position j is made optional or repeated."""
+    return j < len(pattern) and pattern[j] in "?*+{"
+
+
+def _next_literal(pattern: str, j: int) -> str | None:
+    """The literal character at position j if it is certainly matched there, else None."""
+    if j >= len(pattern):
+        return None
+    c = pattern[j]
+    if c == "\\":
+        if j + 1 < len(pattern) and pattern[j + 1] in _ESCAPED_LITERALS and not _quantified(pattern, j + 2):
+            return pattern[j + 1]
+        return None
+    if c in _SPECIAL or _quantified(pattern, j + 1):
+        return None
+    return c
+
+
+def _boundary(before: str | None, after: str | None) -> str:
+    """An ASCII word boundary, reduced to one look-around when a neighbour is a known character."""
+    if after is not None:
+        return f"(?<!{ASCII_WORD})" if after in _WORD else f"(?<={ASCII_WORD})"
+    if before is not None:
+        return f"(?!{ASCII_WORD})" if before in _WORD else f"(?={ASCII_WORD})"
+    return ASCII_BOUNDARY
+
+
 def split_alternatives(pattern: str) -> list[str] | None:
     """Split a pattern at its top-level ``|``; None if it cannot be parsed."""
     parts, start, depth, in_class, i = [], 0, 0, False, 0

@@ -40,7 +40,7 @@ def lower_text(c: str | Column) -> Column:
 
     Java lower-cases ``İ`` to ``i`` plus a combining dot, which no pattern expects.
     """
-    return F.lower(F.translate(col(c), "İ", "i"))
+    return F.lower(F.replace(col(c), F.lit("İ"), F.lit("i")))
 
 
 def search_text(fields=SEARCH_FIELDS) -> Column:

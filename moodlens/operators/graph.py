@@ -14,7 +14,7 @@ from moodlens.operators.util import materialize
 
 def label_pairs(labels: Column) -> Column:
     """All unordered pairs (a < b by code point) of the distinct labels in an array."""
-    arr = F.array_sort(F.array_distinct(labels))
+    arr = F.array_sort(F.array_distinct(F.array_compact(labels)))
     return F.flatten(
         F.transform(
             arr,

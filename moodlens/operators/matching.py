@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, word
+from moodlens.functions.match import matches, present_literals, word
 from moodlens.functions.regex import to_java
+from moodlens.operators.util import spread
 
 
 @dataclass(frozen=True)
@@ -142,17 +143,28 @@ def load_dictionary(spark: SparkSession, companies: DataFrame, context_pattern:
 # --- matching -----------------------------------------------------------------
 
 
-def _hit_struct(e: Entry) -> Column:
+def _hit_struct(e: Entry, i: int) -> Column:
     return F.struct(
+        F.lit(i).alias("entry"),
         F.lit(e.label).alias("label"),
         F.lit(e.ticker).cast("string").alias("ticker"),
         F.lit(e.origin).cast("string").alias("origin"),
     )
 
 
+def explode_present(df: DataFrame, items: list[Column], keep: list[str], name: str = "_hit") -> DataFrame:
+    """One row per non-NULL item of ``items``.
+
+    The array holds one nullable item per dictionary entry; exploding it and
+    dropping NULLs keeps every test inside whole-stage codegen, which a
+    higher-order ``filter`` on the array would not.
+    """
+    return df.select(*keep, F.explode(F.array(*items)).alias(name)).where(F.col(name).isNotNull())
+
+
 def _explode_hits(df: DataFrame, conds: list[tuple[Entry, Column]], keep: list[str]) -> DataFrame:
-    arr = F.filter(F.array(*[F.when(c, _hit_struct(e)) for e, c in conds]), lambda h: h.isNotNull())
-    return df.select(*keep, F.explode(arr).alias("_hit")).select(*keep, "_hit.label", "_hit.ticker", "_hit.origin")
+    hits = explode_present(df, [F.when(c, _hit_struct(e, i)) for i, (e, c) in enumerate(conds)], keep)
+    return hits.select(*keep, "_hit.label", "_hit.ticker", "_hit.origin")
 
 
 def match_keywords(
@@ -165,7 +177,10 @@ def match_keywords(
     """One row per (row, entry) whose pattern matches the text, however often it occurs."""
     keep = [c for c in (keep or df.columns) if c != text]
     t = F.col(text)
-    return _explode_hits(df, [(e, matches(t, e.pattern, boundary)) for e in entries], keep)
+    found = present_literals(t, [e.pattern for e in entries])
+    staged = spread(df).withColumn("_found", found.expr)
+    found.bind("_found")
+    return _explode_hits(staged, [(e, matches(t, e.pattern, boundary, found)) for e in entries], keep)
 
 
 def match_entities(
@@ -184,10 +199,13 @@ def match_entities(
     """
     keep = [c for c in (keep or df.columns) if c != text]
     t = F.col(text)
-    staged = df.withColumn("_ctx", F.coalesce(matches(t, context_pattern, boundary), F.lit(False)))
+    found = present_literals(t, [e.pattern for e in entries] + [context_pattern])
+    staged = spread(df).withColumn("_found", found.expr)
+    found.bind("_found")
+    staged = staged.withColumn("_ctx", F.coalesce(matches(t, context_pattern, boundary, found), F.lit(False)))
     conds = []
     for e in entries:
-        c = matches(t, e.pattern, boundary)
+        c = matches(t, e.pattern, boundary, found)
         if e.needs_context:
             own = matches(t, word(e.ticker.lower()), boundary) if e.ticker else F.lit(False)
             c = c & (F.col("_ctx") | own)
@@ -205,7 +223,7 @@ def match_plain_and_context(
     """Pattern hits of ambiguous companies, each flagged with whether the context holds."""
     keep = [c for c in (keep or df.columns) if c != text]
     t = F.col(text)
-    staged = df.withColumn("_ctx", F.coalesce(matches(t, context_pattern), F.lit(False)))
+    staged = spread(df).withColumn("_ctx", F.coalesce(matches(t, context_pattern), F.lit(False)))
     items = []
     for e in entries:
         if not e.needs_context:
@@ -213,8 +231,7 @@ def match_plain_and_context(
         own = F.coalesce(matches(t, word(e.ticker.lower())), F.lit(False)) if e.ticker else F.lit(False)
         s = F.struct(F.lit(e.label).alias("label"), (F.col("_ctx") | own).alias("with_context"))
         items.append(F.when(matches(t, e.pattern), s))
-    arr = F.filter(F.array(*items), lambda h: h.isNotNull())
-    return staged.select(*keep, F.explode(arr).alias("_hit")).select(*keep, "_hit.label", "_hit.with_context")
+    return explode_present(staged, items, keep).select(*keep, "_hit.label", "_hit.with_context")
 
 
 def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary: str = "ascii") -> DataFrame:
@@ -222,20 +239,19 @@ def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary:
 
     Each field is lower-cased on its own; a flag is NULL when its field is NULL.
     """
-    lowered = df.select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
+    lowered = spread(df).select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
     items = []
     for e in entries:
-        flags = [matches(F.col(f"_f_{f}"), e.pattern, boundary).alias(name) for f, name, _ in tx.FIELD_FLAGS]
-        s = F.struct(F.lit(e.label).alias("label"), F.lit(e.origin).cast("string").alias("origin"), *flags)
-        items.append(s)
-    arr = F.filter(
-        F.array(*items),
-        lambda s: F.coalesce(
-            reduce(or_, [F.coalesce(s[name], F.lit(False)) for _, name, _ in tx.FIELD_FLAGS]), F.lit(False)
-        ),
-    )
+        flags = [matches(F.col(f"_f_{f}"), e.pattern, boundary) for f, _, _ in tx.FIELD_FLAGS]
+        found = reduce(or_, [F.coalesce(x, F.lit(False)) for x in flags])
+        s = F.struct(
+            F.lit(e.label).alias("label"),
+            F.lit(e.origin).cast("string").alias("origin"),
+            *[x.alias(name) for x, (_, name, _) in zip(flags, tx.FIELD_FLAGS)],
+        )
+        items.append(F.when(found, s))
     names = [name for _, name, _ in tx.FIELD_FLAGS]
-    return lowered.select(*keep, F.explode(arr).alias("_m")).select(
+    return explode_present(lowered, items, keep, "_m").select(
         *keep, "_m.label", "_m.origin", *[f"_m.{n}" for n in names]
     )
 

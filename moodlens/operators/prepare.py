@@ -19,6 +19,20 @@ def rule_pattern(rules: DataFrame, name: str) -> str:
     return row[0]["pattern"]
 
 
+def rule_patterns(rules: DataFrame, names=(config.TOPIC_RULE, config.CONTEXT_RULE)) -> dict[str, str]:
+    """Several named rules at once (one small read); each must be present exactly once."""
+    rows = rules.where(F.col("rule").isin(*names)).select("rule", "pattern").limit(len(names) * 2 + 1).collect()
+    out = {}
+    for r in rows:
+        if r["rule"] in out:
+            raise ValueError(f"match_rules holds rule {r['rule']!r} twice")
+        out[r["rule"]] = r["pattern"]
+    missing = [n for n in names if n not in out]
+    if missing:
+        raise ValueError(f"match_rules lacks rules {missing}")
+    return out
+
+
 def window_condition(as_of, hours: int = config.WINDOW_HOURS):
     """Record time prefix between the window's ends, written as text; both ends kept."""
     start, end = tx.window_bounds(as_of, hours)

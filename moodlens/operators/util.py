@@ -49,3 +49,16 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy work when the scan yields too few partitions.
+
+    A large table arrives in thousands of splits and is left alone; a small
+    file with a single row group arrives as one task, and matching it would
+    use one core. Counting partitions only plans the query; it runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches
+from moodlens.functions.match import matches, present_literals
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.graph import pair_stats
 from moodlens.operators.history import _lookup
-from moodlens.operators.matching import match_entities, match_plain_and_context
+from moodlens.operators.matching import explode_present, match_entities, match_plain_and_context
 from moodlens.operators.prepare import topic_condition, usable_rows, window_condition
-from moodlens.operators.util import scopes_frame
+from moodlens.operators.util import scopes_frame, spread
 from moodlens.plans.reports import _hit_array, ranking_grid
 from moodlens.plans.setup import Setup
 from moodlens.sources.tables import prune_dates
@@ -35,7 +38,7 @@ def ambiguous_context_effect(s: Setup, as_of) -> DataFrame:
 
 def cross_field_matches(s: Setup) -> DataFrame:
     """Per gauge entry: rows matched in the joined text, in some single field, and only across fields."""
-    lowered = s.articles.select(
+    lowered = spread(s.articles).select(
         tx.search_text().alias("_text"), *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS]
     )
     items = []
@@ -45,7 +48,7 @@ def cross_field_matches(s: Setup) -> DataFrame:
         for f, _, _ in tx.FIELD_FLAGS:
             in_field = in_field | F.coalesce(matches(F.col(f"_f_{f}"), e.pattern), F.lit(False))
         items.append(F.when(in_text | in_field, F.struct(F.lit(e.label).alias("label"), in_text.alias("t"), in_field.alias("f"))))
-    hits = lowered.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_m")).select("_m.*")
+    hits = explode_present(lowered, items, [], "_m").select("_m.*")
     counts = hits.groupBy("label").agg(
         F.count_if("t").alias("n_text"), F.count_if("f").alias("n_field"), F.count_if(F.col("t") & ~F.col("f")).alias("n_cross")
     )
@@ -56,9 +59,15 @@ def cross_field_matches(s: Setup) -> DataFrame:
 
 
 def _gauge_labelled(s: Setup, as_of) -> DataFrame:
-    rows = usable_rows(s.articles, s.topic, as_of)
-    g = _hit_array(s.gauge_entries, [matches(F.col("text"), e.pattern) for e in s.gauge_entries])
-    return rows.select("record_id", "url", "scope", "tone", g.alias("labels"))
+    """Window rows with one nullable label per gauge entry and their number of hits."""
+    rows = spread(usable_rows(s.articles, s.topic, as_of))
+    found = present_literals(F.col("text"), [e.pattern for e in s.gauge_entries])
+    rows = rows.withColumn("_found", found.expr)
+    found.bind("_found")
+    conds = [matches(F.col("text"), e.pattern, found=found) for e in s.gauge_entries]
+    n_hits = reduce(add, [F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in conds])
+    return rows.select("record_id", "url", "scope", "tone", _hit_array(s.gauge_entries, conds).alias("labels"),
+                       n_hits.alias("n_hit"))
 
 
 def keyword_overlap(s: Setup, as_of) -> DataFrame:
@@ -68,9 +77,9 @@ def keyword_overlap(s: Setup, as_of) -> DataFrame:
 
 def distinct_article_count(s: Setup, as_of) -> DataFrame:
     """Hits counted by the gauge against the distinct rows, record ids and urls behind them."""
-    hit_rows = _gauge_labelled(s, as_of).where(F.size("labels") > 0)
+    hit_rows = _gauge_labelled(s, as_of).where(F.col("n_hit") > 0)
     agg = hit_rows.groupBy("scope").agg(
-        F.sum(F.size("labels")).cast("long").alias("n_hits"),
+        F.sum("n_hit").cast("long").alias("n_hits"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("record_id").alias("n_records"),
         F.count_distinct("url").alias("n_urls"),

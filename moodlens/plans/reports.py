@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from moodlens import config, schemas
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, word
+from moodlens.functions.match import matches, present_literals, word
 from moodlens.operators import gauge as gg
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.matching import match_entities, match_keywords
 from moodlens.operators.prepare import usable, usable_rows
-from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame
+from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame, spread
 from moodlens.plans.setup import Setup
 
 HIT_KEEP = ["record_id", "url", "scope", "tone"]
@@ -143,8 +143,8 @@ def range_prune(articles: DataFrame, first_day, last_day, hours: int = config.WI
 
 
 def _hit_array(entries, conds) -> Column:
-    arr = F.array(*[F.when(c, F.lit(e.label)) for e, c in zip(entries, conds)])
-    return F.filter(arr, lambda x: x.isNotNull())
+    """One nullable label per entry: the label where the entry matched, else NULL."""
+    return F.array(*[F.when(c, F.lit(e.label)) for e, c in zip(entries, conds)])
 
 
 def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_entities: bool = True,
@@ -153,17 +153,25 @@ def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_en
     rows = articles.withColumn("record_time", tx.record_time()).withColumn("scope", tx.scope()).withColumn(
         "tone", tx.tone()
     )
-    rows = usable(rows.where(F.col("record_time").isNotNull()), s.topic, limit).withColumn("text", tx.search_text())
+    rows = spread(usable(rows.where(F.col("record_time").isNotNull()), s.topic, limit)).withColumn(
+        "text", tx.search_text()
+    )
     t = F.col("text")
+    pats = ([e.pattern for e in s.gauge_entries] if with_gauge else []) + (
+        [e.pattern for e in s.company_entries] + [s.context] if with_entities else []
+    )
+    found = present_literals(t, pats)
+    rows = rows.withColumn("_found", found.expr)
+    found.bind("_found")
     cols = ["record_id", "partition_date", "record_time", "url", "scope", "tone"]
     if with_gauge:
-        g = _hit_array(s.gauge_entries, [matches(t, e.pattern) for e in s.gauge_entries])
+        g = _hit_array(s.gauge_entries, [matches(t, e.pattern, found=found) for e in s.gauge_entries])
         cols.append(g.alias("g_hits"))
     if with_entities:
-        rows = rows.withColumn("_ctx", F.coalesce(matches(t, s.context), F.lit(False)))
+        rows = rows.withColumn("_ctx", F.coalesce(matches(t, s.context, found=found), F.lit(False)))
         conds = []
         for e in s.company_entries:
-            c = matches(t, e.pattern)
+            c = matches(t, e.pattern, found=found)
             if e.needs_context:
                 own = matches(t, word(e.ticker.lower())) if e.ticker else F.lit(False)
                 c = c & (F.col("_ctx") | own)
@@ -196,7 +204,7 @@ def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
         "slot", "kind", "as_of", "scope", "tone",
         F.when(F.col("kind") == "ranking", F.col("domain")).alias("domain"),
         F.explode(F.when(F.col("kind") == "gauge", g).otherwise(e)).alias("label"),
-    )
+    ).where(F.col("label").isNotNull())
     return hits.groupBy("slot", "kind", "as_of", "scope", "label").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg("tone").alias("avg_tone"),

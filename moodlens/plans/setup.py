@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlens import config
 from moodlens.operators import matching as mt
-from moodlens.operators.prepare import rule_pattern
+from moodlens.operators.prepare import rule_patterns
 from moodlens.sources.tables import Tables
 
 
@@ -39,8 +39,8 @@ def _entries(df: DataFrame) -> list:
 def load_setup(spark: SparkSession, base_dir: str) -> Setup:
     """Read the tables of ``base_dir`` and check every dictionary pattern."""
     t = Tables(spark, base_dir)
-    topic = rule_pattern(t.match_rules, config.TOPIC_RULE)
-    context = rule_pattern(t.match_rules, config.CONTEXT_RULE)
+    rules = rule_patterns(t.match_rules)
+    topic, context = rules[config.TOPIC_RULE], rules[config.CONTEXT_RULE]
     gauge_dict = mt.gauge_dictionary(t.keywords, t.companies, t.gauge_tickers)
     gauge_entries = _entries(gauge_dict)
     company_entries = _entries(t.companies)
