@@ -110,23 +110,26 @@ def _window_candidates(slots: list[dict], rt: Column) -> Column:
     return F.array(*items)
 
 
-def in_windows(rows: DataFrame, slots: list[dict], first_day, last_day,
-               hours: int = config.WINDOW_HOURS) -> DataFrame:
+def in_windows(rows: DataFrame, slots: list[dict], first_day=None, last_day=None,
+               hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
     """Each row once per scheduled window containing it, with the window's partition range.
 
-    ``rows`` needs record_time and partition_date. A window at as_of holds the
-    rows with record time in [as_of - hours, as_of] and partition_date between
-    the dates of those two ends.
+    ``rows`` needs record_time (and partition_date with ``use_partitions``). A
+    window at as_of holds the rows with record time in [as_of - hours, as_of]
+    and, with ``use_partitions``, partition_date between the dates of those two
+    ends. Without a day range every window is kept.
     """
     rt = F.col("record_time")
     span = F.make_dt_interval(F.lit(0), F.lit(hours))
     w = F.col("_w")
     lo = w["as_of"] - span
-    cond = (
-        (rt >= lo) & (rt <= w["as_of"])
-        & F.col("partition_date").between(F.to_date(lo), F.to_date(w["as_of"]))
-        & F.to_date(w["as_of"]).between(F.lit(tx.to_timestamp(first_day).date()), F.lit(tx.to_timestamp(last_day).date()))
-    )
+    cond = (rt >= lo) & (rt <= w["as_of"])
+    if use_partitions:
+        cond = cond & F.col("partition_date").between(F.to_date(lo), F.to_date(w["as_of"]))
+    if first_day is not None and last_day is not None:
+        cond = cond & F.to_date(w["as_of"]).between(
+            F.lit(tx.to_timestamp(first_day).date()), F.lit(tx.to_timestamp(last_day).date())
+        )
     return (
         rows.withColumn("_w", F.explode(_window_candidates(slots, rt)))
         .where(cond)
@@ -180,31 +183,41 @@ def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_en
     return rows.select(*cols)
 
 
-def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
-                 hours: int = config.WINDOW_HOURS) -> DataFrame:
-    """Statistics of every scheduled window of the range, for both report kinds.
+def window_hits(s: Setup, articles: DataFrame, slots: list[dict], first_day=None, last_day=None,
+                hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
+    """One row per (scheduled window, usable row, hit label): slot, kind, as_of, scope, tone, domain, label.
 
-    Keys: slot, kind, as_of, scope, label. Gauge windows carry tone_avg and
-    n_articles; ranking windows (only the slot's scope) also distinct domains
-    and the largest domain.
+    Rows of ranking windows are kept only in the slot's own scope. No
+    aggregation happens here, so a stream can use it as it is.
     """
-    slots = slots if slots is not None else schedule_rows(s)
     kinds = {sl["kind"] for sl in slots}
-    rows = matched_rows(s, range_prune(s.articles, first_day, last_day, hours),
-                        with_gauge="gauge" in kinds, with_entities="ranking" in kinds)
+    rows = matched_rows(s, articles, with_gauge="gauge" in kinds, with_entities="ranking" in kinds)
     if "ranking" in kinds:
         rows = with_registered_domain(rows, s.suffixes)
     else:
         rows = rows.withColumn("domain", F.lit(None).cast("string"))
-    win = in_windows(rows, slots, first_day, last_day, hours)
+    win = in_windows(rows, slots, first_day, last_day, hours, use_partitions)
     win = win.where((F.col("kind") != "ranking") | (F.col("scope") == F.col("slot_scope")))
     g = F.col("g_hits") if "gauge" in kinds else F.array().cast("array<string>")
     e = F.col("e_hits") if "ranking" in kinds else F.array().cast("array<string>")
-    hits = win.select(
+    return win.select(
         "slot", "kind", "as_of", "scope", "tone",
         F.when(F.col("kind") == "ranking", F.col("domain")).alias("domain"),
         F.explode(F.when(F.col("kind") == "gauge", g).otherwise(e)).alias("label"),
     ).where(F.col("label").isNotNull())
+
+
+def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
+                 hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
+    """Statistics of every scheduled window of the range, for both report kinds.
+
+    Keys: slot, kind, as_of, scope, label. Gauge windows carry tone_avg and
+    n_articles; ranking windows (only the slot's scope) also distinct domains
+    and the largest domain.
+    """
+    slots = slots if slots is not None else schedule_rows(s)
+    source = range_prune(s.articles, first_day, last_day, hours) if use_partitions else s.articles
+    hits = window_hits(s, source, slots, first_day, last_day, hours, use_partitions)
     return hits.groupBy("slot", "kind", "as_of", "scope", "label").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg("tone").alias("avg_tone"),
@@ -252,10 +265,15 @@ def ranking_records(stats: DataFrame, rank_grid: DataFrame) -> DataFrame:
     return _report_columns(rows.withColumn("kind", F.lit("ranking")))
 
 
-def rolling_reports(s: Setup, first_day, last_day, hours: int = config.WINDOW_HOURS) -> DataFrame:
-    """Every scheduled gauge and ranking of the range in one pass, as report records."""
+def rolling_reports(s: Setup, first_day, last_day, hours: int = config.WINDOW_HOURS,
+                    use_partitions: bool = True) -> DataFrame:
+    """Every scheduled gauge and ranking of the range in one pass, as report records.
+
+    Without ``use_partitions`` window membership is by record time alone, as
+    for a stream.
+    """
     slots = schedule_rows(s)
-    stats = materialize(window_stats(s, first_day, last_day, slots, hours))
+    stats = materialize(window_stats(s, first_day, last_day, slots, hours, use_partitions))
     gauge_grid, rank_grid = slot_grid(s, slots, first_day, last_day)
     return gauge_records(stats, gauge_grid).unionByName(ranking_records(stats, rank_grid))
 

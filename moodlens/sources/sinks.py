@@ -7,10 +7,10 @@ that a rerun after a failure gives the same result instead of duplicates.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodlens import schemas
 
@@ -79,40 +79,30 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 def upsert_reports(batch: DataFrame, store: str) -> DataFrame:
     """Merge a batch into a report store, replacing each (slot, as_of) group as a whole.
 
-    The store is partitioned by ``as_of_day``; the merged partitions are
-    written to a new folder first and then swapped in with a dynamic partition
-    overwrite, so a failed merge leaves the store unchanged and repeating a
-    merge changes nothing.
+    The store is partitioned by ``as_of_day``. The stored groups to keep and
+    the batch are staged in a new folder, then swapped in with a dynamic
+    partition overwrite: a failed merge leaves the store unchanged, and
+    repeating a merge changes nothing.
     """
+    from moodlens.streaming.store import replace_partitions
+
     spark = batch.sparkSession
-    cols = list(schemas.REPORT_COLUMNS)
-    batch = batch.select(*cols).withColumn("as_of_day", F.to_date("as_of"))
+    batch = batch.select(*schemas.REPORT_COLUMNS).withColumn("as_of_day", F.to_date("as_of"))
     stored = _read_store(spark, store)
+    kept = None
     if stored is not None:
-        days = batch.select("as_of_day").distinct()
-        touched = stored.withColumn("as_of_day", F.to_date("as_of")).join(days, "as_of_day", "left_semi")
-        kept = touched.join(batch.select("slot", "as_of").distinct(), ["slot", "as_of"], "left_anti")
-        merged = kept.select(*cols, "as_of_day").unionByName(batch)
-    else:
-        merged = batch
-    staging = None
-    if spark.sparkContext.getCheckpointDir():
-        staged = merged.checkpoint(eager=True)
-    else:
-        staging = store.rstrip("/") + f"._staging_{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("as_of_day").parquet(staging)
-        staged = spark.read.parquet(staging)
-    (
-        staged.select(*cols, "as_of_day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of_day")
-        .parquet(store)
-    )
-    if staging and os.path.isdir(staging):
-        import shutil
-
-        shutil.rmtree(staging)
-    return spark.read.schema(schemas.REPORTS).parquet(store).select(*cols)
+        days = batch.select(F.col("as_of_day").alias("as_of_day")).distinct()
+        batch_keys = batch.select(F.col("slot").alias("slot"), F.col("as_of").alias("as_of")).distinct()
+        kept = (
+            stored.withColumn("as_of_day", F.to_date("as_of"))
+            .join(days, "as_of_day", "left_semi")
+            .join(batch_keys, ["slot", "as_of"], "left_anti")
+        )
+    replace_partitions([kept, batch], store, "as_of_day", STORE_SCHEMA)
+    return spark.read.schema(schemas.REPORTS).parquet(store).select(*schemas.REPORT_COLUMNS)
+
+
+STORE_SCHEMA = T.StructType(list(schemas.REPORTS.fields) + [T.StructField("as_of_day", T.DateType())])
 
 
 def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
