@@ -78,3 +78,57 @@ def matches(text: Column, pattern: str, boundary: str = "ascii", found: Found |
 def word(token: str) -> str:
     """Pattern for ``token`` as a whole word."""
     return r"\b" + token + r"\b"
+
+
+# --- the same expressions as SQL text ---------------------------------------------
+#
+# Building hundreds of Column objects costs one round trip to the JVM each. The
+# hot builders instead compose one SQL expression per projection and parse it
+# with a single F.expr call; the plan is the same.
+
+
+def sql_string(value: str | None) -> str:
+    """A Spark SQL string literal (or NULL) for ``value``."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+class FoundSql:
+    """SQL form of :class:`Found`: the ids of guard literals present in a text column."""
+
+    def __init__(self, text: str, patterns, name: str = "_found"):
+        self.literals = literals_of(patterns)
+        self.ids = {lit: i for i, lit in enumerate(self.literals)}
+        self.name = name
+        arr = "array(" + ", ".join(sql_string(x) for x in self.literals) + ")" if self.literals else "array()"
+        t = sql_name(text)
+        self.expr_sql = (
+            f"filter(transform({arr}, (x, i) -> CASE WHEN contains({t}, x) THEN i END), i -> i IS NOT NULL)"
+        )
+
+    @property
+    def expr(self) -> Column:
+        return F.expr(self.expr_sql)
+
+    def has(self, literal: str) -> str:
+        return f"array_contains({sql_name(self.name)}, {self.ids[literal]})"
+
+
+def match_sql(text: str, pattern: str, boundary: str = "ascii", found: FoundSql | None = None) -> str:
+    """SQL boolean expression equal to :func:`matches` for a text column name."""
+    t = sql_name(text)
+    alts = analyze(pattern)
+    if alts is None:
+        return f"({t} RLIKE {sql_string(to_java(pattern, boundary))})"
+    tests = []
+    for alt in sorted(alts, key=lambda a: not a.pure):
+        test = found.has(alt.literal) if found is not None else f"contains({t}, {sql_string(alt.literal)})"
+        if not alt.pure:
+            test = f"({test} AND {t} RLIKE {sql_string(to_java(alt.pattern, boundary))})"
+        tests.append(test)
+    return "(" + " OR ".join(tests) + ")"

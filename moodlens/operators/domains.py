@@ -13,33 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
-from moodlens.operators.util import bounded_broadcast
 
 MAX_SUFFIX_ROWS = 1_000_000
 
 
+class SuffixLookup:
+    """The suffix table split by label count, each part marked for broadcast after a size check.
+
+    Built once (one small aggregate over the suffix table) and reused by every
+    join, so matching plans are not re-planned around suffix bookkeeping.
+    """
+
+    def __init__(self, suffixes: DataFrame, max_rows: int = MAX_SUFFIX_ROWS):
+        sfx = suffixes.select(F.col("suffix")).where(F.col("suffix").isNotNull()).distinct()
+        sfx = sfx.withColumn("_k", F.size(F.split("suffix", r"\.", -1)))
+        counts = {r["_k"]: r["n"] for r in sfx.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).collect()}
+        self.sides = []
+        for k in sorted(counts):
+            side = sfx.where(F.col("_k") == k).select(F.col("suffix").alias(f"_s{k}"))
+            self.sides.append((k, F.broadcast(side) if counts[k] <= max_rows else side))
+
+
 def with_registered_domain(
     df: DataFrame,
-    suffixes: DataFrame,
+    suffixes: DataFrame | SuffixLookup,
     url: str = "url",
     out: str = "domain",
     keep_host: bool = False,
 ) -> DataFrame:
-    sfx = suffixes.select(F.col("suffix")).where(F.col("suffix").isNotNull()).distinct()
-    sfx = sfx.withColumn("_k", F.size(F.split("suffix", r"\.", -1)))
-    max_k = sfx.agg(F.max("_k")).first()[0] or 0
+    lookup = suffixes if isinstance(suffixes, SuffixLookup) else SuffixLookup(suffixes)
     staged = df.withColumn("_host", tx.host(url)).withColumn("_labels", F.split("_host", r"\.", -1))
     n = F.size("_labels")
-    for k in range(1, max_k + 1):
+    for k, side in lookup.sides:
         cand = F.when(n >= k, F.array_join(F.slice("_labels", -k, k), "."))
-        side = bounded_broadcast(
-            sfx.where(F.col("_k") == k).select(F.col("suffix").alias(f"_s{k}")), MAX_SUFFIX_ROWS
-        )
         staged = staged.withColumn(f"_c{k}", cand).join(side, F.col(f"_c{k}") == F.col(f"_s{k}"), "left")
-    found = [F.when(F.col(f"_s{k}").isNotNull(), F.lit(k)) for k in range(1, max_k + 1)]
+    found = [F.when(F.col(f"_s{k}").isNotNull(), F.lit(k)) for k, _ in lookup.sides]
     best = F.greatest(*found) if len(found) > 1 else (found[0] if found else F.lit(None).cast("int"))
     domain = F.when(n > best, F.array_join(F.slice("_labels", -(best + 1), best + 1), "."))
-    drop = ["_labels"] + [f"_c{k}" for k in range(1, max_k + 1)] + [f"_s{k}" for k in range(1, max_k + 1)]
+    drop = ["_labels"] + [f"_c{k}" for k, _ in lookup.sides] + [f"_s{k}" for k, _ in lookup.sides]
     if not keep_host:
         drop.append("_host")
     return staged.withColumn(out, domain.cast("string")).drop(*drop)

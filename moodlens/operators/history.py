@@ -33,9 +33,11 @@ def usable_history(articles: DataFrame, topic_pattern: str, limit: float = confi
 
 def company_hits(rows: DataFrame, entries: list[Entry], context: str, suffixes: DataFrame | None = None,
                  keep=("record_id", "record_time", "url", "scope", "tone", "source")) -> DataFrame:
+    if suffixes is not None:
+        rows = with_registered_domain(rows, suffixes)
+        keep = list(keep) + ["domain"]
     keep = [c for c in keep if c in rows.columns]
-    hits = match_entities(rows.withColumn("text", tx.search_text()), entries, context, keep=keep)
-    return with_registered_domain(hits, suffixes) if suffixes is not None else hits
+    return match_entities(rows.withColumn("text", tx.search_text()), entries, context, keep=keep)
 
 
 def daily_company_tone(hits: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, present_literals, word
+from moodlens.functions.match import FoundSql, match_sql, matches, sql_name, sql_string, word
 from moodlens.functions.regex import to_java
 from moodlens.operators.util import spread
 
@@ -143,12 +143,10 @@ def load_dictionary(spark: SparkSession, companies: DataFrame, context_pattern:
 # --- matching -----------------------------------------------------------------
 
 
-def _hit_struct(e: Entry, i: int) -> Column:
-    return F.struct(
-        F.lit(i).alias("entry"),
-        F.lit(e.label).alias("label"),
-        F.lit(e.ticker).cast("string").alias("ticker"),
-        F.lit(e.origin).cast("string").alias("origin"),
+def _hit_sql(e: Entry, i: int) -> str:
+    return (
+        f"named_struct('entry', {i}, 'label', {sql_string(e.label)}, "
+        f"'ticker', {sql_string(e.ticker)}, 'origin', {sql_string(e.origin)})"
     )
 
 
@@ -162,8 +160,15 @@ def explode_present(df: DataFrame, items: list[Column], keep: list[str], name: s
     return df.select(*keep, F.explode(F.array(*items)).alias(name)).where(F.col(name).isNotNull())
 
 
-def _explode_hits(df: DataFrame, conds: list[tuple[Entry, Column]], keep: list[str]) -> DataFrame:
-    hits = explode_present(df, [F.when(c, _hit_struct(e, i)) for i, (e, c) in enumerate(conds)], keep)
+def explode_present_sql(df: DataFrame, items: list[str], keep: list[str], name: str = "_hit") -> DataFrame:
+    """As :func:`explode_present`, with the items given as SQL expressions (one parse for all)."""
+    arr = F.expr("array(" + ", ".join(items) + ")")
+    return df.select(*keep, F.explode(arr).alias(name)).where(F.col(name).isNotNull())
+
+
+def _explode_hits(df: DataFrame, conds: list[tuple[Entry, str]], keep: list[str]) -> DataFrame:
+    items = [f"CASE WHEN {c} THEN {_hit_sql(e, i)} END" for i, (e, c) in enumerate(conds)]
+    hits = explode_present_sql(df, items, keep)
     return hits.select(*keep, "_hit.label", "_hit.ticker", "_hit.origin")
 
 
@@ -176,11 +181,19 @@ def match_keywords(
 ) -> DataFrame:
     """One row per (row, entry) whose pattern matches the text, however often it occurs."""
     keep = [c for c in (keep or df.columns) if c != text]
-    t = F.col(text)
-    found = present_literals(t, [e.pattern for e in entries])
-    staged = spread(df).withColumn("_found", found.expr)
-    found.bind("_found")
-    return _explode_hits(staged, [(e, matches(t, e.pattern, boundary, found)) for e in entries], keep)
+    found = FoundSql(text, [e.pattern for e in entries])
+    staged = spread(df).withColumn(found.name, found.expr)
+    return _explode_hits(staged, [(e, match_sql(text, e.pattern, boundary, found)) for e in entries], keep)
+
+
+def entity_condition_sql(e: Entry, text: str, found: FoundSql | None, boundary: str = "ascii",
+                         context_col: str = "_ctx") -> str:
+    """Pattern match, and for an ambiguous company also the shared context or its ticker as a word."""
+    c = match_sql(text, e.pattern, boundary, found)
+    if e.needs_context:
+        own = match_sql(text, word(e.ticker.lower()), boundary) if e.ticker else "false"
+        c = f"({c} AND ({sql_name(context_col)} OR {own}))"
+    return c
 
 
 def match_entities(
@@ -198,18 +211,10 @@ def match_entities(
     evaluated once per row, not once per company.
     """
     keep = [c for c in (keep or df.columns) if c != text]
-    t = F.col(text)
-    found = present_literals(t, [e.pattern for e in entries] + [context_pattern])
-    staged = spread(df).withColumn("_found", found.expr)
-    found.bind("_found")
-    staged = staged.withColumn("_ctx", F.coalesce(matches(t, context_pattern, boundary, found), F.lit(False)))
-    conds = []
-    for e in entries:
-        c = matches(t, e.pattern, boundary, found)
-        if e.needs_context:
-            own = matches(t, word(e.ticker.lower()), boundary) if e.ticker else F.lit(False)
-            c = c & (F.col("_ctx") | own)
-        conds.append((e, c))
+    found = FoundSql(text, [e.pattern for e in entries] + [context_pattern])
+    staged = spread(df).withColumn(found.name, found.expr)
+    staged = staged.withColumn("_ctx", F.expr(f"coalesce({match_sql(text, context_pattern, boundary, found)}, false)"))
+    conds = [(e, entity_condition_sql(e, text, found, boundary)) for e in entries]
     return _explode_hits(staged, conds, keep)
 
 
@@ -242,16 +247,15 @@ def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary:
     lowered = spread(df).select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
     items = []
     for e in entries:
-        flags = [matches(F.col(f"_f_{f}"), e.pattern, boundary) for f, _, _ in tx.FIELD_FLAGS]
-        found = reduce(or_, [F.coalesce(x, F.lit(False)) for x in flags])
-        s = F.struct(
-            F.lit(e.label).alias("label"),
-            F.lit(e.origin).cast("string").alias("origin"),
-            *[x.alias(name) for x, (_, name, _) in zip(flags, tx.FIELD_FLAGS)],
+        flags = [match_sql(f"_f_{f}", e.pattern, boundary) for f, _, _ in tx.FIELD_FLAGS]
+        found = " OR ".join(f"coalesce({x}, false)" for x in flags)
+        fields = ", ".join(f"'{name}', {x}" for x, (_, name, _) in zip(flags, tx.FIELD_FLAGS))
+        items.append(
+            f"CASE WHEN {found} THEN named_struct('label', {sql_string(e.label)}, "
+            f"'origin', {sql_string(e.origin)}, {fields}) END"
         )
-        items.append(F.when(found, s))
     names = [name for _, name, _ in tx.FIELD_FLAGS]
-    return explode_present(lowered, items, keep, "_m").select(
+    return explode_present_sql(lowered, items, keep, "_m").select(
         *keep, "_m.label", "_m.origin", *[f"_m.{n}" for n in names]
     )
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, present_literals
+from moodlens.functions.match import FoundSql, match_sql, matches
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.graph import pair_stats
@@ -18,7 +15,7 @@ from moodlens.operators.history import _lookup
 from moodlens.operators.matching import explode_present, match_entities, match_plain_and_context
 from moodlens.operators.prepare import topic_condition, usable_rows, window_condition
 from moodlens.operators.util import scopes_frame, spread
-from moodlens.plans.reports import _hit_array, ranking_grid
+from moodlens.plans.reports import _hit_array_sql, ranking_grid
 from moodlens.plans.setup import Setup
 from moodlens.sources.tables import prune_dates
 
@@ -61,12 +58,11 @@ def cross_field_matches(s: Setup) -> DataFrame:
 def _gauge_labelled(s: Setup, as_of) -> DataFrame:
     """Window rows with one nullable label per gauge entry and their number of hits."""
     rows = spread(usable_rows(s.articles, s.topic, as_of))
-    found = present_literals(F.col("text"), [e.pattern for e in s.gauge_entries])
-    rows = rows.withColumn("_found", found.expr)
-    found.bind("_found")
-    conds = [matches(F.col("text"), e.pattern, found=found) for e in s.gauge_entries]
-    n_hits = reduce(add, [F.when(c, F.lit(1)).otherwise(F.lit(0)) for c in conds])
-    return rows.select("record_id", "url", "scope", "tone", _hit_array(s.gauge_entries, conds).alias("labels"),
+    found = FoundSql("text", [e.pattern for e in s.gauge_entries])
+    rows = rows.withColumn(found.name, found.expr)
+    conds = [match_sql("text", e.pattern, found=found) for e in s.gauge_entries]
+    n_hits = F.expr(" + ".join(f"CASE WHEN {c} THEN 1 ELSE 0 END" for c in conds) or "0")
+    return rows.select("record_id", "url", "scope", "tone", _hit_array_sql(s.gauge_entries, conds).alias("labels"),
                        n_hits.alias("n_hit"))
 
 
@@ -99,7 +95,7 @@ def country_scope_ranking(s: Setup, as_of, home: str = config.HOME_COUNTRY,
         .where(F.col("tone").between(-config.TONE_LIMIT, config.TONE_LIMIT))
         .where(topic_condition(s.topic))
     )
-    rows = with_registered_domain(rows, s.suffixes)
+    rows = with_registered_domain(rows, s.suffix_lookup)
     lk = _lookup(s.outlets).select("domain", "countrycode")
     cc = F.col("countrycode")
     scoped = rows.join(lk, "domain", "inner").withColumn(

@@ -199,7 +199,7 @@ def top_entities(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int
 
 
 def ranking_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return rk.ranking_summary(entity_stats(spark, base_dir, as_of), pairs_frame(spark))
+    return rk.ranking_summary(materialize(entity_stats(spark, base_dir, as_of)), pairs_frame(spark))
 
 
 def ranking_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, scope: str | None = None,
@@ -425,7 +425,7 @@ def _history_hits(spark, base_dir, with_domain=True, all_rows=False):
         rows = s.articles.withColumn("record_time", tx.record_time()).where(F.col("record_time").isNotNull())
     else:
         rows = hs.usable_history(s.articles, s.topic)
-    return hs.company_hits(rows, s.company_entries, s.context, s.suffixes if with_domain else None)
+    return hs.company_hits(rows, s.company_entries, s.context, s.suffix_lookup if with_domain else None)
 
 
 def daily_company_tone(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from moodlens import config, schemas
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, present_literals, word
+from moodlens.functions.match import FoundSql, match_sql, sql_string
 from moodlens.operators import gauge as gg
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
-from moodlens.operators.matching import match_entities, match_keywords
+from moodlens.operators.matching import entity_condition_sql, match_entities, match_keywords
 from moodlens.operators.prepare import usable, usable_rows
 from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame, spread
 from moodlens.plans.setup import Setup
@@ -52,9 +52,13 @@ def gauge_report(s: Setup, as_of) -> DataFrame:
 
 
 def entity_hits(s: Setup, as_of, hours: int = config.WINDOW_HOURS) -> DataFrame:
-    rows = usable_rows(s.articles, s.topic, as_of, hours)
-    hits = match_entities(rows, s.company_entries, s.context, keep=HIT_KEEP)
-    return with_registered_domain(hits, s.suffixes)
+    """Company hits of the window's usable rows, each with the registered domain of its url.
+
+    The domain is derived before matching, on the narrow row plan, so the
+    suffix joins stay map-side broadcast joins next to the scan.
+    """
+    rows = with_registered_domain(usable_rows(s.articles, s.topic, as_of, hours), s.suffix_lookup)
+    return match_entities(rows, s.company_entries, s.context, keep=HIT_KEEP + ["domain"])
 
 
 def entity_stats_at(s: Setup, as_of) -> DataFrame:
@@ -71,8 +75,13 @@ def ranking_grid(s: Setup, scope: str | None = None, direction: str | None = Non
 
 
 def ranking_report(s: Setup, as_of, scope: str | None = None, direction: str | None = None) -> DataFrame:
-    """Published rankings or skip records for all four pairs, or the one asked for."""
-    return rk.ranking_rows(entity_stats_at(s, as_of), ranking_grid(s, scope, direction))
+    """Published rankings or skip records for all four pairs, or the one asked for.
+
+    The per-company statistics (one row per scope and company) are
+    materialized once, because the gates, the top ten and the skip rows all
+    read them.
+    """
+    return rk.ranking_rows(materialize(entity_stats_at(s, as_of)), ranking_grid(s, scope, direction))
 
 
 # --- every scheduled time of a range --------------------------------------------
@@ -150,36 +159,37 @@ def _hit_array(entries, conds) -> Column:
     return F.array(*[F.when(c, F.lit(e.label)) for e, c in zip(entries, conds)])
 
 
+def _hit_array_sql(entries, conds: list[str]) -> Column:
+    """As :func:`_hit_array`, from SQL conditions, parsed in one call."""
+    items = ", ".join(f"CASE WHEN {c} THEN {sql_string(e.label)} END" for e, c in zip(entries, conds))
+    return F.expr(f"array({items})")
+
+
 def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_entities: bool = True,
                  limit: float = config.TONE_LIMIT) -> DataFrame:
     """Usable rows with the labels of their gauge hits and company hits, matched once."""
     rows = articles.withColumn("record_time", tx.record_time()).withColumn("scope", tx.scope()).withColumn(
         "tone", tx.tone()
     )
-    rows = spread(usable(rows.where(F.col("record_time").isNotNull()), s.topic, limit)).withColumn(
-        "text", tx.search_text()
-    )
-    t = F.col("text")
+    rows = usable(rows.where(F.col("record_time").isNotNull()), s.topic, limit)
+    if with_entities:
+        rows = with_registered_domain(rows, s.suffix_lookup)
+    else:
+        rows = rows.withColumn("domain", F.lit(None).cast("string"))
+    rows = spread(rows).withColumn("text", tx.search_text())
     pats = ([e.pattern for e in s.gauge_entries] if with_gauge else []) + (
         [e.pattern for e in s.company_entries] + [s.context] if with_entities else []
     )
-    found = present_literals(t, pats)
-    rows = rows.withColumn("_found", found.expr)
-    found.bind("_found")
-    cols = ["record_id", "partition_date", "record_time", "url", "scope", "tone"]
+    found = FoundSql("text", pats)
+    rows = rows.withColumn(found.name, found.expr)
+    cols = ["record_id", "partition_date", "record_time", "url", "scope", "tone", "domain"]
     if with_gauge:
-        g = _hit_array(s.gauge_entries, [matches(t, e.pattern, found=found) for e in s.gauge_entries])
-        cols.append(g.alias("g_hits"))
+        conds = [match_sql("text", e.pattern, found=found) for e in s.gauge_entries]
+        cols.append(_hit_array_sql(s.gauge_entries, conds).alias("g_hits"))
     if with_entities:
-        rows = rows.withColumn("_ctx", F.coalesce(matches(t, s.context, found=found), F.lit(False)))
-        conds = []
-        for e in s.company_entries:
-            c = matches(t, e.pattern, found=found)
-            if e.needs_context:
-                own = matches(t, word(e.ticker.lower())) if e.ticker else F.lit(False)
-                c = c & (F.col("_ctx") | own)
-            conds.append(c)
-        cols.append(_hit_array(s.company_entries, conds).alias("e_hits"))
+        rows = rows.withColumn("_ctx", F.expr(f"coalesce({match_sql('text', s.context, found=found)}, false)"))
+        conds = [entity_condition_sql(e, "text", found) for e in s.company_entries]
+        cols.append(_hit_array_sql(s.company_entries, conds).alias("e_hits"))
     return rows.select(*cols)
 
 
@@ -192,10 +202,6 @@ def window_hits(s: Setup, articles: DataFrame, slots: list[dict], first_day=None
     """
     kinds = {sl["kind"] for sl in slots}
     rows = matched_rows(s, articles, with_gauge="gauge" in kinds, with_entities="ranking" in kinds)
-    if "ranking" in kinds:
-        rows = with_registered_domain(rows, s.suffixes)
-    else:
-        rows = rows.withColumn("domain", F.lit(None).cast("string"))
     win = in_windows(rows, slots, first_day, last_day, hours, use_partitions)
     win = win.where((F.col("kind") != "ranking") | (F.col("scope") == F.col("slot_scope")))
     g = F.col("g_hits") if "gauge" in kinds else F.array().cast("array<string>")

@@ -25,6 +25,16 @@ class Setup:
     outlets: DataFrame | None = None
     companies: DataFrame | None = None
     gauge_dict: DataFrame | None = None
+    _suffix_lookup: object = None
+
+    @property
+    def suffix_lookup(self):
+        """The suffix table prepared for registered-domain joins, built on first use."""
+        if self._suffix_lookup is None:
+            from moodlens.operators.domains import SuffixLookup
+
+            self._suffix_lookup = SuffixLookup(self.suffixes)
+        return self._suffix_lookup
 
 
 def _entries(df: DataFrame) -> list:
