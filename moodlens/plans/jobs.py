@@ -573,7 +573,7 @@ def write_reports(spark: SparkSession, base_dir: str, first_day=None, last_day=N
     digests = gauge_text.select("slot", "as_of", F.lit(None).cast("string").alias("scope"),
                                 F.lit(None).cast("string").alias("direction"), "text").unionByName(
         rank_text.select("slot", "as_of", "scope", "direction", "text")).withColumn("kind", F.lit("digest"))
-    path = out_dir or sk.default_store(spark, "moodlens/reports")
+    path = out_dir or sk.default_store(spark, "moodlens/report_records")
     sk.write_reports(rows.unionByName(digests, allowMissingColumns=True), path)
     return sk.read_reports(spark, path)
 
