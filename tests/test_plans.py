@@ -15,7 +15,7 @@ def test_single_run_prunes_dates_and_columns(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     plan = _plan(jobs.gauge_run(spark, base, publish=False))
     pushed = plan[plan.index("PushedFilters: ["):]
-    pushed = pushed[: pushed.index("]")]
+    pushed = pushed[: pushed.index("ReadSchema")]
     assert "GreaterThanOrEqual(partition_date,2025-09-14)" in pushed
     assert "ReadSchema: struct<record_id:string,partition_date:date" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
