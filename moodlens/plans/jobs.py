@@ -322,17 +322,33 @@ def coverage_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return dg.coverage_run(_scanned(s, as_of), s.gauge_entries, s.topic)
 
 
-def _default_terms(s, n: int):
-    """Patterns of the first chosen gauge companies, by label, as example search terms."""
-    comp = sorted((e for e in s.gauge_entries if e.origin == "company"), key=lambda e: e.label)
-    pool = comp or sorted(s.gauge_entries, key=lambda e: e.label)
+def _default_terms(s, n: int, scanned: DataFrame | None = None):
+    """Example search terms: patterns of the gauge entries most found in the window's home rows.
+
+    One small aggregate ranks the entries by home field matches (ties by
+    label); only the first n rows reach the driver.
+    """
+    if scanned is not None:
+        top = (
+            dg.coverage_counts(scanned, s.gauge_entries, s.topic, config.HOME_SCOPE)
+            .where(F.col("no_filter") > 0)
+            .orderBy(F.col("no_filter").desc(), F.col("label").asc())
+            .limit(n)
+            .collect()
+        )
+        by_label = {e.label: e.pattern for e in s.gauge_entries}
+        terms = [by_label[r["label"]] for r in top]
+        if terms:
+            return terms
+    pool = sorted(s.gauge_entries, key=lambda e: e.label)
     return [e.pattern for e in pool[:n]]
 
 
 def field_provenance(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, term: str | None = None) -> DataFrame:
     utc(spark)
     s = load_setup(spark, base_dir)
-    return dg.field_provenance(_scanned(s, as_of), term or _default_terms(s, 1)[0])
+    scanned = _scanned(s, as_of)
+    return dg.field_provenance(scanned, term or _default_terms(s, 1, scanned)[0])
 
 
 def top_organizations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 30) -> DataFrame:
@@ -344,7 +360,8 @@ def top_organizations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n
 def sample_mentions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, term: str | None = None, n: int = 5) -> DataFrame:
     utc(spark)
     s = load_setup(spark, base_dir)
-    return dg.sample_mentions(_scanned(s, as_of), term or _default_terms(s, 1)[0], n)
+    scanned = _scanned(s, as_of)
+    return dg.sample_mentions(scanned, term or _default_terms(s, 1, scanned)[0], n)
 
 
 def sample_topical(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
@@ -358,7 +375,7 @@ def explore_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, terms=N
     utc(spark)
     s = load_setup(spark, base_dir)
     scanned = _scanned(s, as_of)
-    terms = list(terms or _default_terms(s, 2))
+    terms = list(terms or _default_terms(s, 2, scanned))
     provenance_term = provenance_term or terms[0]
     none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("long")
     parts = [

@@ -140,3 +140,33 @@ def test_quality_reports_count_repeats(spark):
     assert (late.n_rows, late.n_late, late.n_early, late.max_lag_days) == (5, 3, 1, 1)
     urls = {r.url: (r.n_records, r.n_rows) for r in ql.repeated_urls(df).collect()}
     assert urls == {"u": (2, 3)}
+
+
+def test_field_provenance_keeps_null_and_false_apart(spark):
+    import datetime as dt
+
+    from moodlens.operators.diagnostics import field_provenance, sample_mentions
+
+    d = dt.date(2025, 9, 2)
+
+    def row(i, source, themes, orgs, url):
+        return (f"2025090210000{i}-{i}", d, url, source, themes, None, orgs, None, None, "1,0")
+
+    rows = [
+        row(1, "a.com.tr", "ECON_ACME", "acme", "https://a.com.tr/1"),
+        row(2, "a.com.tr", None, "acme;x", "https://a.com.tr/2"),
+        row(3, "a.com.tr", "ECON", "acme", "https://a.com.tr/3"),
+        row(4, "b.com", "ACME", "acme", "https://b.com/4"),
+        row(5, "a.com.tr", "ECON", "other", "https://a.com.tr/acme"),
+    ]
+    df = spark.createDataFrame(rows, schemas.ARTICLES)
+    got = {(r.in_themes, r.in_orgs, r.in_url): (r.cnt, r.fields) for r in field_provenance(df, "acme").collect()}
+    assert got == {
+        (True, True, False): (1, "themes, orgs"),
+        (None, True, False): (1, "orgs"),
+        (False, True, False): (1, "orgs"),
+        (False, False, True): (1, "url"),
+    }
+    sample = sample_mentions(df, "acme", n=3).collect()
+    assert len(sample) == 3 and len({r.record_id for r in sample}) == 3
+    assert len(sample_mentions(df, "acme", n=10).collect()) == 4
