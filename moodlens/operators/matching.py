@@ -10,8 +10,6 @@ matched by a broadcast theta join instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +31,6 @@ class Entry:
     origin: str | None = None
 
 
-HIT_TYPE = T.StructType(
-    [
-        T.StructField("label", T.StringType()),
-        T.StructField("ticker", T.StringType()),
-        T.StructField("origin", T.StringType()),
-    ]
-)
-
-
 # --- dictionaries -------------------------------------------------------------
 
 

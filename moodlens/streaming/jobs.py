@@ -79,11 +79,15 @@ def work_dir(spark: SparkSession, name: str, source: str) -> str:
     """A folder for a stream's store and checkpoint, under the session's shared checkpoint folder.
 
     Falls back to the warehouse directory when no checkpoint folder is set.
-    The source path is part of the name, so different inputs never share progress.
+    The source path and the package version are part of the name, so different
+    inputs never share progress and a new version never resumes from state
+    written by another.
     """
+    from moodlens import __version__
+
     root = spark.sparkContext.getCheckpointDir() or sinks.default_store(spark, "moodlens")
     root = root.replace("file:", "")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode()).hexdigest()[:12]
     return os.path.join(root, "streams", f"{name}_{tag}")
 
 
@@ -148,12 +152,14 @@ def window_stats_stream(spark: SparkSession, base_dir: str, kind: str,
 
 def stream_keyword_stats(spark: SparkSession, base_dir: str, lateness_hours: float = DEFAULT_LATENESS_HOURS,
                          **kw) -> DataFrame:
+    """Mean tone and hits per gauge slot time, scope and entry, kept current as records stream in."""
     st = window_stats_stream(spark, base_dir, "gauge", lateness_hours, **kw)
     return st.select("slot", "as_of", "scope", "label", F.col("avg_tone").alias("tone_avg"), "n_articles")
 
 
 def stream_entity_stats(spark: SparkSession, base_dir: str, lateness_hours: float = DEFAULT_LATENESS_HOURS,
                         **kw) -> DataFrame:
+    """Hits, mean tone and exact distinct domains per ranking slot time and company, kept current."""
     st = window_stats_stream(spark, base_dir, "ranking", lateness_hours, **kw)
     return st.select("slot", "as_of", "scope", "label", "n_articles", "avg_tone", "n_domains", "top_domain")
 

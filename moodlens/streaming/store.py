@@ -74,8 +74,3 @@ def remove_local(folder: str) -> None:
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     if "://" not in local and os.path.isdir(local):
         shutil.rmtree(local)
-
-
-def with_day(df: DataFrame, ts: str, name: str = "day") -> DataFrame:
-    return df.withColumn(name, F.to_date(ts))
-
