@@ -115,3 +115,18 @@ def test_random_patterns_validity_is_checked(spark):
     rnd = random.Random(7)
     good = [f"abc{rnd.randint(0, 99)}" for _ in range(5)]
     assert invalid_patterns(spark, good + ["bad(", "[x"]) == {"bad(", "[x"}
+
+
+def test_join_fallback_equals_inlined_matching(spark):
+    from moodlens.operators.matching import Entry, match_keywords, match_keywords_join
+
+    # Made-up texts and entries for the test.
+    texts = [("1", "kzx30 endeksi yükseldi"), ("2", "merkez bankası faiz kararı"), ("3", None), ("4", "bir çay"),
+             ("5", "kzx-30 ve hisse")]
+    entries = [Entry("k", r"\bkzx.?30\b"), Entry("m", "merkez bankası|merkez bankasi"), Entry("c", r"\bçay\b"),
+               Entry("h", r"\bhisse\b")]
+    df = spark.createDataFrame(texts, "id string, text string")
+    inline = {(r.id, r.label) for r in match_keywords(df, entries, keep=["id"]).collect()}
+    d = spark.createDataFrame([(e.label, e.pattern) for e in entries], "label string, pattern string")
+    joined = {(r.id, r.label) for r in match_keywords_join(df, d).collect()}
+    assert inline == joined == {("1", "k"), ("2", "m"), ("5", "k"), ("5", "h")}
