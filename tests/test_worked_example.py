@@ -129,3 +129,19 @@ def test_rolling_equals_single_runs(spark, base):
     assert {(r.scope, r.current, r.n_articles) for r in at} == {("TR", 2.5, 9), ("G20", None, 1)}
     ranked = [r for r in rows if r.slot == "r" and str(r.as_of) == "2024-03-01 10:00:00"]
     assert [(r.status, r.reason) for r in ranked] == [("skipped", "support")]
+
+
+def test_capped_gauge_and_floor(spark, base):
+    capped = {r.scope: r for r in jobs.gauge_capped_tone(spark, base, AS_OF).collect()}
+    tr = capped["TR"]
+    assert (tr.current, tr.n_articles, tr.n_keywords, tr.n_keywords_total) == (3.5, 10, 2, 4)
+    floor = {r.scope: r for r in jobs.gauge_article_floor(spark, base, AS_OF).collect()}
+    assert (floor["TR"].current, floor["TR"].shown, floor["TR"].current_shown) == (2.5, False, None)
+    assert floor["G20"].shown is False
+
+
+def test_top_entities_have_no_quorum(spark, base):
+    rows = jobs.top_entities(spark, base, AS_OF).collect()
+    assert sorted((r.scope, r.direction, r.rank, r.label) for r in rows) == [
+        ("TR", "positive", 1, "Alfa"), ("TR", "positive", 2, "Delta"), ("TR", "positive", 3, "Beta")
+    ]
