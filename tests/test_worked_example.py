@@ -145,3 +145,14 @@ def test_top_entities_have_no_quorum(spark, base):
     assert sorted((r.scope, r.direction, r.rank, r.label) for r in rows) == [
         ("TR", "positive", 1, "Alfa"), ("TR", "positive", 2, "Delta"), ("TR", "positive", 3, "Beta")
     ]
+
+
+def test_country_scope_ranking_uses_the_lookup_only(spark, base):
+    rows = jobs.country_scope_ranking(spark, base, AS_OF).collect()
+    got = {(r.scope, r.direction): (r.status, r.reason, r["count"]) for r in rows}
+    assert got == {
+        ("TR", "positive"): ("skipped", "support", 1),
+        ("TR", "negative"): ("skipped", "support", 1),
+        ("G20", "positive"): ("skipped", "support", 0),
+        ("G20", "negative"): ("skipped", "support", 0),
+    }
