@@ -156,3 +156,11 @@ def test_country_scope_ranking_uses_the_lookup_only(spark, base):
         ("G20", "positive"): ("skipped", "support", 0),
         ("G20", "negative"): ("skipped", "support", 0),
     }
+
+
+def test_source_share_flags(spark, base):
+    rows = {r.label: r for r in jobs.source_share_flags(spark, base, AS_OF).collect() if r.scope == "TR"}
+    assert set(rows) == {"Alfa", "Beta", "Delta"}
+    assert (rows["Alfa"].main_domain, rows["Alfa"].main_hits, rows["Alfa"].flagged) == ("a.com.tr", 2, True)
+    assert (rows["Delta"].main_domain, rows["Delta"].top_share, rows["Delta"].flagged) == ("a.com.tr", 0.5, False)
+    assert (rows["Beta"].main_domain, rows["Beta"].top_share, rows["Beta"].flagged) == ("b.com.tr", 1.0, True)
