@@ -164,3 +164,11 @@ def test_source_share_flags(spark, base):
     assert (rows["Alfa"].main_domain, rows["Alfa"].main_hits, rows["Alfa"].flagged) == ("a.com.tr", 2, True)
     assert (rows["Delta"].main_domain, rows["Delta"].top_share, rows["Delta"].flagged) == ("a.com.tr", 0.5, False)
     assert (rows["Beta"].main_domain, rows["Beta"].top_share, rows["Beta"].flagged) == ("b.com.tr", 1.0, True)
+
+
+def test_ranking_digest_text(spark, base):
+    rows = jobs.ranking_digest(spark, base, AS_OF, header="Top {direction} ({scope})\n", footer="end", unit="hits").collect()
+    assert [(r.scope, r.direction, r.n_lines) for r in rows] == [("TR", "positive", 3)]
+    assert rows[0].text == (
+        "Top positive (TR)\n1. Alfa: +7.00 (3 hits)\n2. Delta: +1.50 (2 hits)\n3. Beta: +0.00 (2 hits)\n\nend"
+    )
