@@ -172,3 +172,16 @@ def test_ranking_digest_text(spark, base):
     assert rows[0].text == (
         "Top positive (TR)\n1. Alfa: +7.00 (3 hits)\n2. Delta: +1.50 (2 hits)\n3. Beta: +0.00 (2 hits)\n\nend"
     )
+
+
+def test_gauge_run_publishes_record_and_text(spark, base, tmp_path):
+    from moodlens.sources import sinks
+
+    out = str(tmp_path / "reports")
+    jobs.gauge_run(spark, base, AS_OF, out_dir=out)
+    back = sinks.read_reports(spark, out).collect()
+    gauges = {r.scope: r.current for r in back if r.kind == "gauge"}
+    texts = [r.text for r in back if r.kind == "digest"]
+    assert gauges == {"TR": 2.5, "G20": None}
+    assert len(texts) == 1 and "02.03.2024 07:00 UTC" in texts[0] and "+2.50" in texts[0] and "N/A" in texts[0]
+    assert {r.tag for r in back} == {"20240302_0700"}
