@@ -34,31 +34,41 @@ def pair_stats(rows: DataFrame, labels: str = "labels", tone: str = "tone", by=(
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component (smallest label) and size for every node of an undirected edge list (a, b).
+def components(edges: DataFrame) -> DataFrame:
+    """Component (smallest node) of every node of an undirected edge list (a, b); loops and nulls are ignored.
 
-    Min-label propagation with DataFrame joins: each round every node takes the
-    smallest component among itself and its neighbours, until nothing changes.
-    The graph is one node per dictionary entry, so rounds are few and small.
-    Each round's result is checkpointed when a checkpoint folder is configured.
+    Alternating large-star and small-star passes: each node hands its smallest neighbour to its larger, then to
+    its smaller neighbours, until the edges form one star per component. Passes grow with the logarithm of a
+    component's size, not with its diameter, and the loop runs until nothing changes.
     """
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct()
-    und = materialize(und)
-    comp = materialize(und.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        incoming = und.join(comp, und.src == comp.node).select(F.col("dst").alias("node"), F.col("component").alias("c"))
-        new = (
-            comp.select("node", F.col("component").alias("c")).unionByName(incoming)
-            .groupBy("node").agg(F.min("c").alias("component"))
-        )
-        new = materialize(new)
-        changed = new.join(comp.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        comp = new
-        if changed == 0:
+    edges = edges.select("a", "b").where("a <> b").distinct()
+    seen = None
+    while True:
+        edges = materialize(_star(_star(edges, larger=True), larger=False))
+        found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if found == seen:
             break
+        seen = found
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Edges (node, smallest neighbour), handed to each node's larger or smaller neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    if not larger:
+        both = both.where("b < a")
+    low = both.groupBy("a").agg(F.min("b").alias("_low")).select(F.col("a").alias("_a"), F.least("a", "_low").alias("_low"))
+    linked = both.where("b > a") if larger else both
+    handed = linked.join(low, F.col("a") == F.col("_a")).select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    if not larger:
+        handed = handed.unionByName(low.select(F.col("_a").alias("a"), F.col("_low").alias("b")))
+    return handed.where("a <> b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component (smallest label) and size for every node of an undirected edge list (a, b)."""
+    comp = materialize(components(edges))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("label"), "component", "size")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +39,15 @@ def pairs_frame(spark) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result so that later branches read it once.
+    """Cut a result's lineage, so that later branches read it once and survive lost executors.
 
-    Uses the session's reliable checkpoint folder when one is configured, and
-    a memory-and-disk cache otherwise.
+    It goes to the session's checkpoint folder (spark.checkpoint.dir, shared by all executors); a session
+    without one gets a folder in its warehouse.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return df.checkpoint(eager=True)
 
 
 def spread(df: DataFrame) -> DataFrame:
