@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, lines, mixing, quality, simhash
+from moodlens.llm import bpe, embeddings, lines, mixing, quality, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -51,3 +51,14 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *[f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")]
     )
+
+
+def group_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of near-duplicates of each vector under the same label, and the smallest id of its group."""
+    return embeddings.linked_vectors(_read(spark, base_dir, "embeddings"))
+
+
+def count_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and longest-match tokens of each document."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokens.count_tokens(_read(spark, base_dir, "documents"), tokens.read_ranks(file), keep=("doc_id",))
