@@ -41,7 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
     its smaller neighbours, until the edges form one star per component. Passes grow with the logarithm of a
     component's size, not with its diameter, and the loop runs until nothing changes.
     """
-    edges = edges.select("a", "b").where("a <> b").distinct()
+    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
     seen = None
     while True:
         edges = materialize(_star(_star(edges, larger=True), larger=False))
