@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, embeddings, lines, mixing, quality, simhash, tokens
+from moodlens.llm import bpe, embeddings, lines, mixing, pages, perplexity, quality, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -62,3 +62,15 @@ def count_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     """Words and longest-match tokens of each document."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return tokens.count_tokens(_read(spark, base_dir, "documents"), tokens.read_ranks(file), keep=("doc_id",))
+
+
+def extract_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    found = pages.extract(_read(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def judge_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of text labelled as good, and whether it is within its language's limit."""
+    good = _read(spark, base_dir, "labels").where("quality = 1").select("doc_id")
+    return perplexity.judge(_read(spark, base_dir, "documents"), good)
