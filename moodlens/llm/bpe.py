@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -11,17 +10,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from moodlens.llm.columns import Own
 from moodlens.llm.tiles import dealt
-from moodlens.operators.util import materialize
 
 #: Bytes of text whose words share one local word list, and hash shards of the global word table.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARDS = 256
 #: Words a task keeps encoded at a time; beyond that, a word may be encoded again, to the same ids.
 HELD_WORDS = 1 << 20
@@ -41,11 +41,13 @@ def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
     """Cut texts into words, by blocks of documents.
 
     A block gives one row with its ids, their numbers of words, every word as a place in the block's word list, and
-    the shard of each listed word; and for each shard a row with the listed words.
+    the shard of each listed word; and for each shard a row with the listed words. Two runs over the same rows in the
+    same order give the same blocks under the same names; a name also covers the words, so that others never match.
     """
     ids: list = []
     words: list[bytes] = []
     sizes: list[int] = []
+    done = 0
 
     def block() -> pa.RecordBatch:
         place: dict = defaultdict()
@@ -57,7 +59,8 @@ def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
         listed = list(place)
         listed = [listed[i] for i in order.tolist()]
         shard = np.fromiter((zlib.crc32(w) % SHARDS for w in listed), np.int64, len(listed))
-        name = uuid.uuid4().int >> 65
+        place_in_run = TaskContext.get().partitionId() << 32 | done
+        name = xxh64_intdigest(b" ".join([b"%d" % place_in_run, *listed]) + rank[at].tobytes()) >> 1
         rows = [{"block": name, "shard": -1, "ids": list(ids), "data": pack(rank[at]), "sizes": pack(np.array(sizes)),
                  "shards": pack(shard)}]
         by_shard: dict = defaultdict(list)
@@ -77,7 +80,7 @@ def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
             held += len(data)
             if held >= BLOCK_BYTES:
                 yield block()
-                ids, words, sizes, held = [], [], [], 0
+                ids, words, sizes, held, done = [], [], [], 0, done + 1
     if ids:
         yield block()
 
@@ -109,7 +112,11 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
 def joined(table: pa.Table, pieces: list[str], schema: pa.Schema) -> pa.Table:
     """Join the ids of a block's words back to its documents by position, and the pieces to the ids."""
     rows = sorted(table.to_pylist(), key=lambda r: r["shard"])
+    if rows[0]["shard"] != -1:
+        raise ValueError("documents changed their order while they were encoded: encode a stored table")
     shard, words, sizes = (unpack(rows[0][k]) for k in ("shards", "data", "sizes"))
+    if len(np.unique(shard)) != len(rows) - 1:
+        raise ValueError("documents changed their order while they were encoded: encode a stored table")
     starts, lengths, flat, done = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64), [np.zeros(0, np.int64)], 0
     for row in rows[1:]:
         own, length = np.flatnonzero(shard == row["shard"]), unpack(row["sizes"])
@@ -135,7 +142,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "
     The result is that of the tokenizers library on each whole text, without added special tokens, for tokenizers
     that never join characters across ASCII white space and have no decoder. Null is an empty text, which has no tokens.
 
-    Texts are cut into words once. The distinct words of all documents meet in shards by hash, where each is encoded
+    docs must be a stored table or a plain selection from one, as texts are cut into words twice, and a scan repeats
+    its order while a shuffle may not: once for their words, once for the places of these. The distinct words of all documents meet in shards by hash, where each is encoded
     once; their ids go back to the block they came from and are joined by position. The vocabulary, bounded by its
     file, gives the piece of each id. Words and ids travel as compressed lists, so less is shuffled than is read.
     """
@@ -152,7 +160,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "
         T.StructField("block", T.LongType()), T.StructField("shard", T.IntegerType()), T.StructField("data", T.BinaryType()),
         T.StructField("sizes", T.BinaryType()), T.StructField("shards", T.BinaryType()), T.StructField("ids", T.ArrayType(kind)),
     ])
-    cut = materialize(table.mapInArrow(partial(split, schema=to_arrow_schema(blocks)), blocks))
+    cut = table.mapInArrow(partial(split, schema=to_arrow_schema(blocks)), blocks)
     words = dealt(cut.where("shard >= 0").select("block", "shard", "data"), ["shard"])
     found = words.mapInArrow(partial(encoded, tokenizer=tokenizer), "block long, shard int, data binary, sizes binary")
     out = T.StructType([T.StructField(id, kind), T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])

@@ -22,7 +22,7 @@ def test_same_as_the_library(spark, prose, monkeypatch, block_bytes):
     want += [want[3], want[3]]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(3, texts[3], 1)] * 2
     monkeypatch.setattr(bpe, "BLOCK_BYTES", block_bytes)
-    got = bpe.encode(spark.createDataFrame(rows, "doc_id long, text string, tokens int").repartition(3), path)
+    got = bpe.encode(spark.createDataFrame(rows, "doc_id long, text string, tokens int"), path)
     assert sorted((r.doc_id, r.tokens, r.decoded) for r in got.collect()) == sorted(want)
 
 
