@@ -34,53 +34,55 @@ def pack(numbers: np.ndarray) -> bytes:
 
 def unpack(data: bytes) -> np.ndarray:
     found = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(found.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(found.T).view("<i4").ravel()
 
 
-def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Cut texts into words, by blocks of documents.
+def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, places: bool) -> Iterator[pa.RecordBatch]:
+    """Cut texts into words, by blocks of documents, and list the distinct words of each block.
 
-    A block gives one row with its ids, their numbers of words, every word as a place in the block's word list, and
-    the shard of each listed word; and for each shard a row with the listed words. Two runs over the same rows in the
-    same order give the same blocks under the same names; a name also covers the words, so that others never match.
+    With places, a block gives one row: its ids, their numbers of words, every word as a place in the block's list,
+    and the shard of each listed word. Without, it gives a row for each shard, with the listed words.
+    Two runs over the same rows in the same order give the same blocks under the same names; a name also covers the
+    words, so that different blocks never match.
     """
     ids: list = []
-    words: list[bytes] = []
-    sizes: list[int] = []
-    done = 0
+    texts: list[np.ndarray] = []
+    place: dict[bytes, int] = defaultdict()
+    place.default_factory = place.__len__
+    held = done = 0
 
     def block() -> pa.RecordBatch:
-        place: dict = defaultdict()
-        place.default_factory = place.__len__
-        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+        at = np.concatenate(texts)
         order = np.argsort(-np.bincount(at, minlength=len(place)), kind="stable")  # frequent words get small numbers
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
         listed = list(place)
         listed = [listed[i] for i in order.tolist()]
-        shard = np.fromiter((zlib.crc32(w) % SHARDS for w in listed), np.int64, len(listed))
-        place_in_run = TaskContext.get().partitionId() << 32 | done
-        name = xxh64_intdigest(b" ".join([b"%d" % place_in_run, *listed]) + rank[at].tobytes()) >> 1
-        rows = [{"block": name, "shard": -1, "ids": list(ids), "data": pack(rank[at]), "sizes": pack(np.array(sizes)),
-                 "shards": pack(shard)}]
-        by_shard: dict = defaultdict(list)
-        for s, w in zip(shard.tolist(), listed):
-            by_shard[s].append(w)
-        rows += [{"block": name, "shard": s, "data": zstandard.compress(b" ".join(x))} for s, x in by_shard.items()]
+        shard = np.fromiter(map(zlib.crc32, listed), np.uint32, len(listed)) % SHARDS
+        run = b"%d %d " % (TaskContext.get().partitionId(), done)
+        name = xxh64_intdigest(run + b" ".join(listed) + at.tobytes()) >> 1
+        if places:
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            rows = [{"block": name, "shard": -1, "ids": ids, "data": pack(rank[at]), "sizes": pack(np.array(list(map(len, texts)))),
+                     "shards": pack(shard)}]
+        else:
+            by_shard = np.argsort(shard, kind="stable")
+            ends = np.cumsum(np.bincount(shard, minlength=SHARDS)).tolist()
+            by_shard = [listed[i] for i in by_shard.tolist()]
+            rows = [{"block": name, "shard": s, "data": zstandard.compress(b" ".join(by_shard[a:b]))}
+                    for s, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
         return pa.RecordBatch.from_pylist(rows, schema)
 
-    held = 0
     for batch in batches:
         for id, text in zip(batch.column(0), batch.column(1)):
             data = text.as_py() or b""
-            found = data.split()
+            words = data.split()
             ids.append(id.as_py())
-            sizes.append(len(found))
-            words += found
+            texts.append(np.fromiter(map(place.__getitem__, words), np.int32, len(words)))
             held += len(data)
             if held >= BLOCK_BYTES:
                 yield block()
-                ids, words, sizes, held, done = [], [], [], 0, done + 1
+                ids, texts, held, done = [], [], 0, done + 1
+                place.clear()
     if ids:
         yield block()
 
@@ -117,7 +119,7 @@ def joined(table: pa.Table, pieces: list[str], schema: pa.Schema) -> pa.Table:
     shard, words, sizes = (unpack(rows[0][k]) for k in ("shards", "data", "sizes"))
     if len(np.unique(shard)) != len(rows) - 1:
         raise ValueError("documents changed their order while they were encoded: encode a stored table")
-    starts, lengths, flat, done = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64), [np.zeros(0, np.int64)], 0
+    starts, lengths, flat, done = np.zeros(len(shard), np.int32), np.zeros(len(shard), np.int32), [np.zeros(0, np.int32)], 0
     for row in rows[1:]:
         own, length = np.flatnonzero(shard == row["shard"]), unpack(row["sizes"])
         starts[own], lengths[own] = done + np.cumsum(length) - length, length
@@ -125,8 +127,8 @@ def joined(table: pa.Table, pieces: list[str], schema: pa.Schema) -> pa.Table:
         done += len(flat[-1])
     ids = np.concatenate(flat)
     each = lengths[words]
-    ends = np.cumsum(each)
-    tokens = ids[np.repeat(starts[words] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
+    ends = np.cumsum(each, dtype=np.int32)
+    tokens = ids[np.repeat(starts[words] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
     piece = np.array(pieces, object)[ids].tolist()
     text = np.array([" ".join(piece[a : a + n]) for a, n in zip(starts.tolist(), lengths.tolist())], object)
     last = np.cumsum(sizes)
@@ -160,11 +162,11 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "
         T.StructField("block", T.LongType()), T.StructField("shard", T.IntegerType()), T.StructField("data", T.BinaryType()),
         T.StructField("sizes", T.BinaryType()), T.StructField("shards", T.BinaryType()), T.StructField("ids", T.ArrayType(kind)),
     ])
-    cut = table.mapInArrow(partial(split, schema=to_arrow_schema(blocks)), blocks)
-    words = dealt(cut.where("shard >= 0").select("block", "shard", "data"), ["shard"])
+    places, words = (table.mapInArrow(partial(split, schema=to_arrow_schema(blocks), places=x), blocks) for x in (True, False))
+    words = dealt(words.select("block", "shard", "data"), ["shard"])
     found = words.mapInArrow(partial(encoded, tokenizer=tokenizer), "block long, shard int, data binary, sizes binary")
     out = T.StructType([T.StructField(id, kind), T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
     arrow = to_arrow_schema(out)
-    return cut.where("shard < 0").unionByName(found, allowMissingColumns=True).groupBy("block").applyInArrow(
+    return places.unionByName(found, allowMissingColumns=True).groupBy("block").applyInArrow(
         lambda block: joined(block, pieces, arrow), out
     )
