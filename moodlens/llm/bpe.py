@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -89,6 +90,7 @@ def split(batches: Iterator[pa.RecordBatch], schema: pa.Schema, places: bool) ->
 
 def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Replace the words of each row by their token ids, row after row of the same shard."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread a task; more would each keep memory of their own
     coder = Tokenizer.from_str(tokenizer)
     known: dict[bytes, list[int]] = {}
     shard = None
