@@ -77,8 +77,10 @@ class Model:
         chance = np.where(seen, value, self.unknown)
         for table, left, key, context in ((self.two, self.after_one, two, before), (self.three, self.after_two, three, before_two)):
             rest, known = left.join(context)
-            value, seen = table.join(key)
-            chance = np.where(seen, value, np.where(known, rest, 1.0) * chance)
+            chance = np.where(known, rest, 1.0) * chance
+            known = np.flatnonzero(known)  # only known contexts have seen n-grams
+            value, seen = table.join(key[known])
+            chance[known[seen]] = value[seen]
         return float(np.exp(-np.log(chance).mean()))
 
 
