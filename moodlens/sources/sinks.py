@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodlens import schemas
+from moodlens.operators.util import materialize
 
 
 def default_store(spark: SparkSession, name: str) -> str:
@@ -51,10 +53,22 @@ def _report_frame(df: DataFrame) -> DataFrame:
 def write_reports(df: DataFrame, path: str, tag_format: str = "yyyyMMdd_HHmm") -> None:
     """Write report records as JSON partitioned by kind and time tag.
 
-    Only the (kind, tag) partitions present in the batch are replaced (dynamic
-    partition overwrite); NULL fields are written as null, not left out.
+    Records already stored under the same tag stay, but for those of the batch's report times, scopes and
+    directions, so that reports of one time keep each other's records and a repeat changes nothing. NULL fields are
+    written as null, not left out.
     """
-    out = _report_frame(df).withColumn("tag", F.date_format("as_of", tag_format))
+    spark = df.sparkSession
+    out = materialize(_report_frame(df).withColumn("tag", F.date_format("as_of", tag_format)))
+    group = ["tag", "as_of", "scope", "direction"]
+    stored = _stored_reports(spark, path)
+    if stored is not None:
+        same = F.lit(True)
+        for c in group:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        replaced = out.select(*[F.col(c).alias(f"_{c}") for c in group]).distinct()
+        touched = [r.tag for r in out.select("tag").distinct().collect()]  # report times of one batch
+        kept = stored.where(F.col("tag").isin(touched)).join(replaced, same, "left_anti")
+        out = out.unionByName(materialize(kept.select(*out.columns)))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -64,6 +78,15 @@ def write_reports(df: DataFrame, path: str, tag_format: str = "yyyyMMdd_HHmm") -
     )
 
 
+def _stored_reports(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return read_reports(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 REPORT_JSON_SCHEMA = (
     ", ".join(f"{n} {t.simpleString()}" for n, t in schemas.REPORT_FIELDS if n != "kind")
     + ", text string, kind string, tag string"
@@ -84,11 +107,11 @@ def upsert_reports(batch: DataFrame, store: str) -> DataFrame:
     partition overwrite: a failed merge leaves the store unchanged, and
     repeating a merge changes nothing.
     """
-    from moodlens.streaming.store import replace_partitions
+    from moodlens.streaming.store import read_store, replace_partitions
 
     spark = batch.sparkSession
     batch = batch.select(*schemas.REPORT_COLUMNS).withColumn("as_of_day", F.to_date("as_of"))
-    stored = _read_store(spark, store)
+    stored = read_store(spark, store, schemas.REPORTS)
     kept = None
     if stored is not None:
         days = batch.select(F.col("as_of_day").alias("as_of_day")).distinct()
@@ -103,12 +126,3 @@ def upsert_reports(batch: DataFrame, store: str) -> DataFrame:
 
 
 STORE_SCHEMA = T.StructType(list(schemas.REPORTS.fields) + [T.StructField("as_of_day", T.DateType())])
-
-
-def _read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schemas.REPORTS).parquet(store)
-        df.limit(1).collect()
-        return df.select(*schemas.REPORT_COLUMNS)
-    except Exception:
-        return None

@@ -66,10 +66,11 @@ VOLUME = T.StructType(
 
 def article_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Article files arriving in ``folder`` (optionally only names matching ``file_glob``), declared schema."""
+    """Article files arriving in ``folder``, or below the files and folders in it that match ``file_glob``, declared schema."""
     reader = spark.readStream.schema(schemas.ARTICLES)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # As a pattern, the name may be one file as well as a partitioned folder.
+        folder = f"{folder.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

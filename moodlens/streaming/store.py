@@ -12,18 +12,22 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The store's rows, or None when nothing has been written yet."""
+    """The store's rows, or None when it doesn't exist yet. Any other failure to read it is raised.
+
+    A store that can't be read must stop the job: taken for empty, it would be overwritten by the next batch.
+    """
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -51,3 +51,28 @@ def test_write_lookup_replaces_contents(spark, data_dir, scratch):
     a = jobs.refresh_outlets(spark, base, table="lookups_test.outlet_country", path=path).count()
     b = jobs.refresh_outlets(spark, base, table="lookups_test.outlet_country", path=path).count()
     assert a == b == jobs.primary_country(spark, base).count()
+
+
+def test_runs_of_one_time_keep_each_others_reports(spark, data_dir, scratch):
+    base, out = os.path.join(data_dir, "sf0.01"), os.path.join(scratch, "reports")
+    jobs.gauge_run(spark, base, out_dir=out)
+    for scope, direction in [("TR", "positive"), ("TR", "negative"), ("G20", "positive"), ("G20", "negative")] * 2:
+        jobs.ranking_run(spark, base, as_of=jobs.DEFAULT_AS_OF, scope=scope, direction=direction, out_dir=out)
+    rows = sinks.read_reports(spark, out).select("kind", "scope", "direction").collect()
+    kinds = [r.kind for r in rows]
+    assert kinds.count("gauge") == 2 and "digest" in kinds
+    assert {(r.scope, r.direction) for r in rows if r.kind == "ranking"} == {(s, d) for s in ("TR", "G20") for d in ("positive", "negative")}
+
+
+def test_unreadable_store_stops_the_merge(spark, scratch):
+    import pytest
+
+    from moodlens.streaming.store import read_store
+
+    path = os.path.join(scratch, "store")
+    assert read_store(spark, path, "a long") is None
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as file:
+        file.write("not a table; damage made up for this test")
+    with pytest.raises(Exception):
+        read_store(spark, path, "a long").collect()

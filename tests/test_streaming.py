@@ -89,3 +89,14 @@ def test_ingest_keeps_every_row_once(spark, delivered):
     stored = sj.ingest_articles(spark, tables, work=work, source=incoming, file_glob="*.parquet")
     want = jobs.scan_news(spark, tables, "2025-12-31 00:00:00", 24 * 400)
     assert _norm(stored.collect()) == _norm(want.collect())
+
+
+def test_table_may_be_a_folder(spark, data_dir, scratch):
+    import os
+
+    file = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{file}/articles.parquet").write.partitionBy("partition_date").parquet(f"{scratch}/articles.parquet")
+    for name in ("outlets", "suffixes", "companies", "keywords", "gauge_tickers", "match_rules", "timetable"):
+        os.symlink(f"{file}/{name}.parquet", f"{scratch}/{name}.parquet")
+    a, b = (sorted(map(repr, sj.stream_hourly_volume(spark, base).collect())) for base in (file, scratch))
+    assert a == b and a
