@@ -66,11 +66,15 @@ VOLUME = T.StructType(
 
 def article_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Article files arriving in ``folder``, or below the files and folders in it that match ``file_glob``, declared schema."""
+    """Article files arriving in ``folder``, or only files that match ``file_glob`` or lie in the folder of that name."""
     reader = spark.readStream.schema(schemas.ARTICLES)
     if file_glob:
-        # As a pattern, the name may be one file as well as a partitioned folder.
-        folder = f"{folder.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]"
+        place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")
+        files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(place) and files.getFileStatus(place).isDirectory():
+            folder = place.toString()  # a table of many files, perhaps partitioned
+        else:
+            reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
