@@ -19,7 +19,6 @@ from moodlens import config
 from moodlens.functions import text as tx
 from moodlens.functions.match import FoundSql, match_sql, matches, sql_name, sql_string, word
 from moodlens.functions.regex import to_java
-from moodlens.operators.util import spread
 
 
 @dataclass(frozen=True)
@@ -171,7 +170,7 @@ def match_keywords(
     """One row per (row, entry) whose pattern matches the text, however often it occurs."""
     keep = [c for c in (keep or df.columns) if c != text]
     found = FoundSql(text, [e.pattern for e in entries])
-    staged = spread(df).withColumn(found.name, found.expr)
+    staged = df.withColumn(found.name, found.expr)
     return _explode_hits(staged, [(e, match_sql(text, e.pattern, boundary, found)) for e in entries], keep)
 
 
@@ -201,7 +200,7 @@ def match_entities(
     """
     keep = [c for c in (keep or df.columns) if c != text]
     found = FoundSql(text, [e.pattern for e in entries] + [context_pattern])
-    staged = spread(df).withColumn(found.name, found.expr)
+    staged = df.withColumn(found.name, found.expr)
     staged = staged.withColumn("_ctx", F.expr(f"coalesce({match_sql(text, context_pattern, boundary, found)}, false)"))
     conds = [(e, entity_condition_sql(e, text, found, boundary)) for e in entries]
     return _explode_hits(staged, conds, keep)
@@ -217,7 +216,7 @@ def match_plain_and_context(
     """Pattern hits of ambiguous companies, each flagged with whether the context holds."""
     keep = [c for c in (keep or df.columns) if c != text]
     t = F.col(text)
-    staged = spread(df).withColumn("_ctx", F.coalesce(matches(t, context_pattern), F.lit(False)))
+    staged = df.withColumn("_ctx", F.coalesce(matches(t, context_pattern), F.lit(False)))
     items = []
     for e in entries:
         if not e.needs_context:
@@ -233,7 +232,7 @@ def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary:
 
     Each field is lower-cased on its own; a flag is NULL when its field is NULL.
     """
-    lowered = spread(df).select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
+    lowered = df.select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
     items = []
     for e in entries:
         flags = [match_sql(f"_f_{f}", e.pattern, boundary) for f, _, _ in tx.FIELD_FLAGS]

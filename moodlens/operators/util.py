@@ -48,20 +48,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy work when the scan yields too few partitions.
-
-    A large table arrives in thousands of splits and is left alone; a small
-    file with a single row group arrives as one task, and matching it would
-    use one core. Counting partitions only plans the query; it runs no job.
-    A stream's micro-batches are always spread: their size is unknown when
-    the plan is made.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(target)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -23,7 +23,7 @@ from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.matching import entity_condition_sql, match_entities, match_keywords
 from moodlens.operators.prepare import usable, usable_rows
-from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame, spread
+from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame
 from moodlens.plans.setup import Setup
 
 HIT_KEEP = ["record_id", "url", "scope", "tone"]
@@ -176,7 +176,7 @@ def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_en
         rows = with_registered_domain(rows, s.suffix_lookup)
     else:
         rows = rows.withColumn("domain", F.lit(None).cast("string"))
-    rows = spread(rows).withColumn("text", tx.search_text())
+    rows = rows.withColumn("text", tx.search_text())
     pats = ([e.pattern for e in s.gauge_entries] if with_gauge else []) + (
         [e.pattern for e in s.company_entries] + [s.context] if with_entities else []
     )
