@@ -46,7 +46,3 @@ DIGEST_RESERVE = 80
 # Mood bands, from the most negative to the most positive, then "no data".
 BAND_NAMES = ("very negative", "negative", "neutral", "positive", "very positive", "no data")
 DIAL_LIMIT = 10.0
-
-# Dictionaries and schedules are inlined into the plan up to this many entries;
-# bigger ones are matched with a broadcast join instead.
-MAX_INLINE_ENTRIES = 2000

@@ -10,125 +10,42 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.regex import analyze, to_java
 
+#: SQL type of the tests of a pattern.
+TESTS = "array<struct<literal string, regex string>>"
 
-def literals_of(patterns) -> list[str]:
-    """Distinct guard literals of the patterns that have them."""
-    out = set()
-    for p in patterns:
-        for a in analyze(p) or []:
-            out.add(a.literal)
-    return sorted(out)
 
+def tests_of(pattern: str, boundary: str = "ascii") -> list[dict]:
+    """The top-level alternatives of a pattern, each with a literal it cannot do without and its Java regex.
 
-class Found:
-    """The guard literals present in a row, as a column of integer ids.
-
-    Built once per row by one higher-order function over the literal list (a
-    loop in Spark's own compiled code); each per-entry test then scans this
-    short integer array, which allocates nothing. Inlining hundreds of
-    substring tests instead makes a generated method too large to be compiled
-    to machine code, and testing membership of strings allocates a string per
-    element.
+    An unanchored match of ``A|B`` is a match of ``A`` or of ``B``. The regex is None for an alternative that is nothing
+    but its literal; the literal is None where none is certain, and the pattern is then tested as a whole.
     """
+    alts = analyze(pattern)
+    if alts is None:
+        return [{"literal": None, "regex": to_java(pattern, boundary)}]
+    return [
+        {"literal": a.literal, "regex": None if a.pure else to_java(a.pattern, boundary)}
+        for a in sorted(alts, key=lambda a: not a.pure)
+    ]
 
-    def __init__(self, text: Column, patterns):
-        self.literals = literals_of(patterns)
-        self.ids = {lit: i for i, lit in enumerate(self.literals)}
-        lits = F.array(*[F.lit(x) for x in self.literals]) if self.literals else F.array().cast("array<string>")
-        self.expr = F.filter(
-            F.transform(lits, lambda x, i: F.when(text.contains(x), i)), lambda i: i.isNotNull()
-        )
-        self.column: Column | None = None
-
-    def bind(self, name: str) -> "Found":
-        """Refer to the ids through a column of that name from now on."""
-        self.column = F.col(name)
-        return self
-
-    def has(self, literal: str) -> Column:
-        return F.array_contains(self.column, F.lit(self.ids[literal]))
 
+def passes(text: Column, tests: Column) -> Column:
+    """True when the text passes one of the tests; NULL for NULL text. A regex runs only where its literal occurs."""
+    return F.exists(
+        tests, lambda t: (t["literal"].isNull() | text.contains(t["literal"])) & (t["regex"].isNull() | F.rlike(text, t["regex"]))
+    )
 
-def present_literals(text: Column, patterns) -> Found:
-    return Found(text, patterns)
 
-
-def matches(text: Column, pattern: str, boundary: str = "ascii", found: Found | None = None) -> Column:
-    """True when ``pattern`` matches somewhere in ``text``; NULL for NULL text.
-
-    An unanchored match of ``A|B`` is a match of ``A`` or of ``B``, so each
-    top-level alternative is tested on its own: first a substring test for its
-    required literal, then, only if the alternative is more than that literal,
-    its regular expression. A pattern without provable literals is tested as a
-    whole. ``found``, from :func:`present_literals`, answers the substring
-    tests when given.
-    """
-    alts = analyze(pattern)
-    if alts is None:
-        return text.rlike(to_java(pattern, boundary))
-    tests = []
-    for alt in sorted(alts, key=lambda a: not a.pure):
-        t = found.has(alt.literal) if found is not None else text.contains(alt.literal)
-        if not alt.pure:
-            t = t & text.rlike(to_java(alt.pattern, boundary))
-        tests.append(t)
-    return reduce(or_, tests)
+def matches(text: Column, pattern: str, boundary: str = "ascii") -> Column:
+    """True when ``pattern`` matches somewhere in ``text``; NULL for NULL text."""
+    found = []
+    for test in tests_of(pattern, boundary):
+        parts = [text.contains(test["literal"])] * (test["literal"] is not None)
+        parts += [text.rlike(test["regex"])] * (test["regex"] is not None)
+        found.append(reduce(lambda a, b: a & b, parts))
+    return reduce(or_, found)
 
 
 def word(token: str) -> str:
     """Pattern for ``token`` as a whole word."""
     return r"\b" + token + r"\b"
-
-
-# --- the same expressions as SQL text ---------------------------------------------
-#
-# Building hundreds of Column objects costs one round trip to the JVM each. The
-# hot builders instead compose one SQL expression per projection and parse it
-# with a single F.expr call; the plan is the same.
-
-
-def sql_string(value: str | None) -> str:
-    """A Spark SQL string literal (or NULL) for ``value``."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-class FoundSql:
-    """SQL form of :class:`Found`: the ids of guard literals present in a text column."""
-
-    def __init__(self, text: str, patterns, name: str = "_found"):
-        self.literals = literals_of(patterns)
-        self.ids = {lit: i for i, lit in enumerate(self.literals)}
-        self.name = name
-        arr = "array(" + ", ".join(sql_string(x) for x in self.literals) + ")" if self.literals else "array()"
-        t = sql_name(text)
-        self.expr_sql = (
-            f"filter(transform({arr}, (x, i) -> CASE WHEN contains({t}, x) THEN i END), i -> i IS NOT NULL)"
-        )
-
-    @property
-    def expr(self) -> Column:
-        return F.expr(self.expr_sql)
-
-    def has(self, literal: str) -> str:
-        return f"array_contains({sql_name(self.name)}, {self.ids[literal]})"
-
-
-def match_sql(text: str, pattern: str, boundary: str = "ascii", found: FoundSql | None = None) -> str:
-    """SQL boolean expression equal to :func:`matches` for a text column name."""
-    t = sql_name(text)
-    alts = analyze(pattern)
-    if alts is None:
-        return f"({t} RLIKE {sql_string(to_java(pattern, boundary))})"
-    tests = []
-    for alt in sorted(alts, key=lambda a: not a.pure):
-        test = found.has(alt.literal) if found is not None else f"contains({t}, {sql_string(alt.literal)})"
-        if not alt.pure:
-            test = f"({test} AND {t} RLIKE {sql_string(to_java(alt.pattern, boundary))})"
-        tests.append(test)
-    return "(" + " OR ".join(tests) + ")"

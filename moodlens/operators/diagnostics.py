@@ -26,17 +26,24 @@ def _entries_frame(spark, entries: list[Entry]) -> DataFrame:
     return spark.createDataFrame([(e.label, e.origin) for e in entries], "label string, origin string")
 
 
+def _with_counts(entries: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
+    """Entries with their counts; a market term and a company of the same name are apart."""
+    theirs = counts.withColumnsRenamed({"label": "_label", "origin": "_origin"})
+    same = F.col("label").eqNullSafe(F.col("_label")) & F.col("origin").eqNullSafe(F.col("_origin"))
+    return entries.join(theirs, same, how)
+
+
 def coverage_counts(scanned: DataFrame, entries: list[Entry], topic_pattern: str, scope: str) -> DataFrame:
     """Per entry: field matches in the scope, before and after the topic filter (zero rows kept)."""
     rows = scanned.withColumn("_scope", tx.scope()).where(F.col("_scope") == scope).withColumn(
         "_on_topic", topic_condition(topic_pattern)
     )
     hits = field_flags(rows, entries, ["_on_topic"])
-    counts = hits.groupBy("label").agg(
+    counts = hits.groupBy("label", "origin").agg(
         F.count(F.lit(1)).alias("no_filter"), F.count_if(F.col("_on_topic")).alias("with_filter")
     )
     spark = scanned.sparkSession
-    return _entries_frame(spark, entries).join(counts, "label", "left").select(
+    return _with_counts(_entries_frame(spark, entries), counts).select(
         "label",
         "origin",
         F.coalesce("no_filter", F.lit(0)).cast("long").alias("no_filter"),
@@ -76,12 +83,12 @@ def coverage_run(scanned: DataFrame, entries: list[Entry], topic_pattern: str) -
         "_on_topic", topic_condition(topic_pattern)
     )
     hits = field_flags(rows, entries, ["_scope", "_on_topic"])
-    counts = hits.groupBy("_scope", "label").agg(
+    counts = hits.groupBy("_scope", "label", "origin").agg(
         F.count(F.lit(1)).alias("no_filter"), F.count_if(F.col("_on_topic")).alias("with_filter")
     )
     spark = scanned.sparkSession
     ent = _entries_frame(spark, entries)
-    home = ent.join(counts.where(F.col("_scope") == config.HOME_SCOPE), "label", "left").select(
+    home = _with_counts(ent, counts.where(F.col("_scope") == config.HOME_SCOPE)).select(
         F.lit("home").alias("section"),
         "label",
         F.coalesce("no_filter", F.lit(0)).cast("long").alias("no_filter"),
@@ -93,8 +100,7 @@ def coverage_run(scanned: DataFrame, entries: list[Entry], topic_pattern: str) -
         ((F.col("no_filter") > 0) & (F.col("with_filter") == 0)).alias("all_lost"),
     )
     foreign = (
-        ent.where(F.col("origin") == "company")
-        .join(counts.where(F.col("_scope") == config.FOREIGN_SCOPE), "label", "inner")
+        _with_counts(ent.where(F.col("origin") == "company"), counts.where(F.col("_scope") == config.FOREIGN_SCOPE), "inner")
         .where(F.col("with_filter") > 0)
         .select(
             F.lit("foreign").alias("section"),

@@ -14,24 +14,19 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
 
-MAX_SUFFIX_ROWS = 1_000_000
-
 
 class SuffixLookup:
-    """The suffix table split by label count, each part marked for broadcast after a size check.
+    """The suffix table split by label count, one side of a join each; Spark chooses the join by their size.
 
     Built once (one small aggregate over the suffix table) and reused by every
     join, so matching plans are not re-planned around suffix bookkeeping.
     """
 
-    def __init__(self, suffixes: DataFrame, max_rows: int = MAX_SUFFIX_ROWS):
+    def __init__(self, suffixes: DataFrame):
         sfx = suffixes.select(F.col("suffix")).where(F.col("suffix").isNotNull()).distinct()
         sfx = sfx.withColumn("_k", F.size(F.split("suffix", r"\.", -1)))
-        counts = {r["_k"]: r["n"] for r in sfx.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).collect()}
-        self.sides = []
-        for k in sorted(counts):
-            side = sfx.where(F.col("_k") == k).select(F.col("suffix").alias(f"_s{k}"))
-            self.sides.append((k, F.broadcast(side) if counts[k] <= max_rows else side))
+        lengths = sorted(r["_k"] for r in sfx.select("_k").distinct().collect())
+        self.sides = [(k, sfx.where(F.col("_k") == k).select(F.col("suffix").alias(f"_s{k}"))) for k in lengths]
 
 
 def with_registered_domain(

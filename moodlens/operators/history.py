@@ -15,20 +15,11 @@ from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.matching import Entry, match_entities
 from moodlens.operators.outlets import primary_country
 from moodlens.operators.prepare import topic_condition, usable
-from moodlens.operators.util import bounded_broadcast
-
-MAX_LOOKUP_ROWS = 5_000_000
 
 
 def usable_history(articles: DataFrame, topic_pattern: str, limit: float = config.TONE_LIMIT) -> DataFrame:
-    """Rows with a valid record time and a scope that pass the topic filter and the tone limit."""
-    rows = (
-        articles.withColumn("record_time", tx.record_time())
-        .where(F.col("record_time").isNotNull())
-        .withColumn("scope", tx.scope())
-        .withColumn("tone", tx.tone())
-    )
-    return usable(rows, topic_pattern, limit)
+    """Rows with a scope that pass the topic filter and the tone limit; record_time is NULL where it isn't valid."""
+    return usable(articles.withColumns({"record_time": tx.record_time(), "scope": tx.scope(), "tone": tx.tone()}), topic_pattern, limit)
 
 
 def company_hits(rows: DataFrame, entries: list[Entry], context: str, suffixes: DataFrame | None = None,
@@ -41,7 +32,7 @@ def company_hits(rows: DataFrame, entries: list[Entry], context: str, suffixes:
 
 
 def daily_company_tone(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(F.to_date("record_time").alias("day"), "scope", "label").agg(
+    return hits.where("record_time is not null").groupBy(F.to_date("record_time").alias("day"), "scope", "label").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg("tone").alias("avg_tone"),
         F.count_distinct("domain").alias("n_domains"),
@@ -63,7 +54,7 @@ def tone_histogram(rows: DataFrame, limit: float = config.TONE_LIMIT) -> DataFra
     """Rows per (day, scope, one-point bin); the top edge falls in the last bin."""
     top = int(limit) - 1
     b = F.least(F.floor("tone"), F.lit(top)).cast("int")
-    return rows.groupBy(F.to_date("record_time").alias("day"), "scope", b.alias("bin")).agg(
+    return rows.where("record_time is not null").groupBy(F.to_date("record_time").alias("day"), "scope", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -112,16 +103,12 @@ def registered_domain_volume(articles: DataFrame, suffixes: DataFrame, topic_pat
     )
 
 
-def _lookup(outlets: DataFrame) -> DataFrame:
-    return bounded_broadcast(primary_country(outlets), MAX_LOOKUP_ROWS)
-
-
 def outlet_country_volume(articles: DataFrame, suffixes: DataFrame, outlets: DataFrame, topic_pattern: str) -> DataFrame:
     rows = articles.select("url", "themes", tx.record_time().alias("record_time")).where(
         F.col("record_time").isNotNull()
     )
     rows = with_registered_domain(rows, suffixes)
-    lk = _lookup(outlets).select("domain", "countrycode")
+    lk = primary_country(outlets).select("domain", "countrycode")
     joined = rows.join(lk, "domain", "left")
     return joined.groupBy(F.to_date("record_time").alias("day"), "countrycode").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(topic_condition(topic_pattern)).alias("n_on_topic")
@@ -130,7 +117,7 @@ def outlet_country_volume(articles: DataFrame, suffixes: DataFrame, outlets: Dat
 
 def lookup_gaps(articles: DataFrame, suffixes: DataFrame, outlets: DataFrame) -> DataFrame:
     rows = with_registered_domain(articles.select("url", "source"), suffixes).where(F.col("domain").isNotNull())
-    gaps = rows.join(_lookup(outlets).select("domain"), "domain", "left_anti")
+    gaps = rows.join(primary_country(outlets).select("domain"), "domain", "left_anti")
     return gaps.groupBy("domain").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("source").alias("n_sources"),

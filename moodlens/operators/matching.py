@@ -1,23 +1,20 @@
 """Dictionaries and matching: which articles mention which entries.
 
-A dictionary is small configuration (a hundred or so entries). It is read once
-with a size check and inlined into the plan as one guarded match expression per
-entry, so every article is matched inside a single codegen stage with no join
-and no shuffle. A dictionary larger than ``config.MAX_INLINE_ENTRIES`` is
-matched by a broadcast theta join instead.
+A dictionary is configuration. It is read once and becomes one constant of the plan: an array of entries, each with
+its tests. Every article is matched against that array by the same few expressions, with no join and no shuffle,
+whatever the number of entries.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import FoundSql, match_sql, matches, sql_name, sql_string, word
+from moodlens.functions.match import TESTS, passes, tests_of, word
 from moodlens.functions.regex import to_java
 
 
@@ -57,30 +54,21 @@ def with_context_pattern(companies: DataFrame, context_pattern: str) -> DataFram
     )
 
 
-def collect_entries(dictionary: DataFrame, max_entries: int = config.MAX_INLINE_ENTRIES) -> list[Entry] | None:
-    """The entries of a small dictionary, or None when it has more than max_entries."""
-    cols = set(dictionary.columns)
-    sel = [
-        F.col("label"),
-        F.col("pattern"),
-        (F.col("ticker") if "ticker" in cols else F.lit(None).cast("string")).alias("ticker"),
-        (F.coalesce(F.col("needs_context"), F.lit(False)) if "needs_context" in cols else F.lit(False)).alias(
-            "needs_context"
-        ),
-        (F.col("origin") if "origin" in cols else F.lit(None).cast("string")).alias("origin"),
-    ]
-    rows = dictionary.select(*sel).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    return [Entry(r["label"], r["pattern"], r["ticker"], bool(r["needs_context"]), r["origin"]) for r in rows]
+def collect_entries(dictionary: DataFrame) -> list[Entry]:
+    """The entries of a dictionary; columns it lacks count as NULL."""
+    own = set(dictionary.columns)
+    names = ("label", "pattern", "ticker", "needs_context", "origin")
+    rows = dictionary.select(*[F.col(n) if n in own else F.lit(None).alias(n) for n in names]).collect()
+    return [Entry(r.label, r.pattern, r.ticker, bool(r.needs_context), r.origin) for r in rows]
 
 
 _CHECKED: set[str] = set()
 
 
 def _compiles(spark: SparkSession, patterns: list[str]) -> bool:
+    listed = F.from_json(F.lit(json.dumps([to_java(p) for p in patterns])), "array<string>")
     try:
-        spark.range(1).select(*[F.lit("").rlike(to_java(p)).alias(f"p{i}") for i, p in enumerate(patterns)]).collect()
+        spark.range(1).select(F.exists(listed, lambda p: F.rlike(F.lit(""), p))).collect()
         return True
     except Exception:
         return False
@@ -88,7 +76,7 @@ def _compiles(spark: SparkSession, patterns: list[str]) -> bool:
 
 def invalid_patterns(spark: SparkSession, patterns) -> set[str]:
     """Patterns that the matching dialect rejects, found by bisection with tiny Spark jobs."""
-    todo = [p for p in dict.fromkeys(patterns) if p not in _CHECKED]
+    todo = [p for p in dict.fromkeys(patterns) if p is not None and p not in _CHECKED]
     bad: set[str] = set()
     stack = [todo] if todo else []
     while stack:
@@ -105,59 +93,76 @@ def invalid_patterns(spark: SparkSession, patterns) -> set[str]:
 
 def check_entries(spark: SparkSession, entries: list[Entry], context_pattern: str | None = None) -> None:
     """Reject a dictionary with any invalid pattern, naming the entries, before any scan."""
-    pats = [e.pattern for e in entries] + ([context_pattern] if context_pattern else [])
-    pats += [word(e.ticker.lower()) for e in entries if e.needs_context and e.ticker]
-    bad = invalid_patterns(spark, pats)
+    own = {e: word(e.ticker.lower()) for e in entries if e.needs_context and e.ticker}
+    bad = invalid_patterns(spark, [e.pattern for e in entries] + list(own.values()) + [context_pattern])
     if bad:
-        names = sorted({e.label for e in entries if e.pattern in bad})
-        if context_pattern in bad:
-            names.append("<context>")
-        raise ValueError(f"invalid patterns in dictionary: {', '.join(names) or sorted(bad)}")
+        names = sorted({str(e.label) for e in entries if e.pattern in bad or own.get(e) in bad})
+        raise ValueError(f"invalid patterns in dictionary: {', '.join(names + ['<context>'] * (context_pattern in bad))}")
 
 
 def load_dictionary(spark: SparkSession, companies: DataFrame, context_pattern: str) -> DataFrame:
-    """Company entries with their context pattern and whether every pattern compiles."""
-    dictionary = with_context_pattern(companies, context_pattern)
-    rows = dictionary.select("pattern", "context_pattern").limit(config.MAX_INLINE_ENTRIES * 50).collect()
-    pats = [r["pattern"] for r in rows] + [r["context_pattern"] for r in rows if r["context_pattern"]]
-    bad = sorted(invalid_patterns(spark, pats))
-    bad_col = F.array(*[F.lit(p) for p in bad]) if bad else F.array().cast("array<string>")
-    valid = ~F.array_contains(bad_col, F.col("pattern")) & (
-        F.col("context_pattern").isNull() | ~F.array_contains(bad_col, F.col("context_pattern"))
-    )
-    return dictionary.withColumn("valid", F.coalesce(valid, F.lit(True)))
+    """Company entries with their context pattern. A dictionary with an invalid pattern is rejected, naming its entries."""
+    check_entries(spark, collect_entries(companies), context_pattern)
+    return with_context_pattern(companies, context_pattern).withColumn("valid", F.lit(True))
 
 
 # --- matching -----------------------------------------------------------------
 
 
-def _hit_sql(e: Entry, i: int) -> str:
-    return (
-        f"named_struct('entry', {i}, 'label', {sql_string(e.label)}, "
-        f"'ticker', {sql_string(e.ticker)}, 'origin', {sql_string(e.origin)})"
-    )
+#: Characters at the start of a literal by which texts are searched for it.
+HEAD = 4
 
 
-def explode_present(df: DataFrame, items: list[Column], keep: list[str], name: str = "_hit") -> DataFrame:
-    """One row per non-NULL item of ``items``.
+def dictionary_array(entries: list[Entry], context_pattern: str | None = None, boundary: str = "ascii") -> Column:
+    """The entries as one constant: label, ticker, origin, tests, and for ambiguous ones the tests of their context."""
 
-    The array holds one nullable item per dictionary entry; exploding it and
-    dropping NULLs keeps every test inside whole-stage codegen, which a
-    higher-order ``filter`` on the array would not.
-    """
-    return df.select(*keep, F.explode(F.array(*items)).alias(name)).where(F.col(name).isNotNull())
+    def context(e: Entry) -> list[dict] | None:
+        if context_pattern is None or not e.needs_context:
+            return None
+        own = tests_of(word(e.ticker.lower()), boundary) if e.ticker else []
+        return tests_of(context_pattern, boundary) + own
 
+    rows = [
+        {"label": e.label, "ticker": e.ticker, "origin": e.origin, "tests": tests_of(e.pattern, boundary), "context": context(e)}
+        for e in entries if e.pattern is not None
+    ]
+    kind = f"array<struct<label string, ticker string, origin string, tests {TESTS}, context {TESTS}>>"
+    return F.from_json(F.lit(json.dumps(rows)), kind)
 
-def explode_present_sql(df: DataFrame, items: list[str], keep: list[str], name: str = "_hit") -> DataFrame:
-    """As :func:`explode_present`, with the items given as SQL expressions (one parse for all)."""
-    arr = F.expr("array(" + ", ".join(items) + ")")
-    return df.select(*keep, F.explode(arr).alias(name)).where(F.col(name).isNotNull())
 
+def hits_of(text: str, entries: list[Entry], context_pattern: str | None = None, boundary: str = "ascii") -> Column:
+    """The entries found in a text column, as an array; an ambiguous company also needs its context in the same text.
+
+    Context is the shared context pattern or the company's own ticker, lower case, as a whole word. Without
+    context_pattern no entry needs any. The text must be a column of its own: it is read once per test.
+    """
+    text, dictionary = F.col(text), dictionary_array(entries, context_pattern, boundary)
+    at, always = entries_by_head(entries)
+    heads = F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * HEAD}))"), F.lit(1))
+    known = F.array_intersect(heads, F.lit(list(at)).cast("array<string>"))
+    places = F.from_json(F.lit(json.dumps(at)), "map<string, array<int>>")
+    near = F.array_union(F.flatten(F.transform(known, lambda h: places[h])), F.lit(always).cast("array<int>"))
+    return F.filter(
+        F.transform(near, lambda i: F.get(dictionary, i)),
+        lambda e: passes(text, e["tests"]) & (e["context"].isNull() | passes(text, e["context"])),
+    )
 
-def _explode_hits(df: DataFrame, conds: list[tuple[Entry, str]], keep: list[str]) -> DataFrame:
-    items = [f"CASE WHEN {c} THEN {_hit_sql(e, i)} END" for i, (e, c) in enumerate(conds)]
-    hits = explode_present_sql(df, items, keep)
-    return hits.select(*keep, "_hit.label", "_hit.ticker", "_hit.origin")
+
+def entries_by_head(entries: list[Entry]) -> tuple[dict[str, list[int]], list[int]]:
+    """Places of the entries by the first characters of their literals, and of those with a test that has no such head.
+
+    One pass over a text finds the heads in it, and only their entries are then tested, however large the dictionary.
+    """
+    at: dict[str, list[int]] = {}
+    always = []
+    for i, e in enumerate(e for e in entries if e.pattern is not None):
+        heads = {(t["literal"] or "")[:HEAD] for t in tests_of(e.pattern)}
+        if any(len(h) < HEAD for h in heads):
+            always.append(i)
+        else:
+            for h in sorted(heads):
+                at.setdefault(h, []).append(i)
+    return at, always
 
 
 def match_keywords(
@@ -166,22 +171,12 @@ def match_keywords(
     text: str = "text",
     keep: list[str] | None = None,
     boundary: str = "ascii",
+    context_pattern: str | None = None,
 ) -> DataFrame:
     """One row per (row, entry) whose pattern matches the text, however often it occurs."""
     keep = [c for c in (keep or df.columns) if c != text]
-    found = FoundSql(text, [e.pattern for e in entries])
-    staged = df.withColumn(found.name, found.expr)
-    return _explode_hits(staged, [(e, match_sql(text, e.pattern, boundary, found)) for e in entries], keep)
-
-
-def entity_condition_sql(e: Entry, text: str, found: FoundSql | None, boundary: str = "ascii",
-                         context_col: str = "_ctx") -> str:
-    """Pattern match, and for an ambiguous company also the shared context or its ticker as a word."""
-    c = match_sql(text, e.pattern, boundary, found)
-    if e.needs_context:
-        own = match_sql(text, word(e.ticker.lower()), boundary) if e.ticker else "false"
-        c = f"({c} AND ({sql_name(context_col)} OR {own}))"
-    return c
+    hits = df.select(*keep, F.explode(hits_of(text, entries, context_pattern, boundary)).alias("_hit"))
+    return hits.select(*keep, "_hit.label", "_hit.ticker", "_hit.origin")
 
 
 def match_entities(
@@ -192,18 +187,8 @@ def match_entities(
     keep: list[str] | None = None,
     boundary: str = "ascii",
 ) -> DataFrame:
-    """Company hits: the pattern matches, and an ambiguous company also has context.
-
-    Context is the shared context pattern or the company's own ticker, lower
-    case, as a whole word, anywhere in the same text. The shared part is
-    evaluated once per row, not once per company.
-    """
-    keep = [c for c in (keep or df.columns) if c != text]
-    found = FoundSql(text, [e.pattern for e in entries] + [context_pattern])
-    staged = df.withColumn(found.name, found.expr)
-    staged = staged.withColumn("_ctx", F.expr(f"coalesce({match_sql(text, context_pattern, boundary, found)}, false)"))
-    conds = [(e, entity_condition_sql(e, text, found, boundary)) for e in entries]
-    return _explode_hits(staged, conds, keep)
+    """Company hits: the pattern matches, and an ambiguous company also has context."""
+    return match_keywords(df, entries, text, keep, boundary, context_pattern)
 
 
 def match_plain_and_context(
@@ -215,16 +200,9 @@ def match_plain_and_context(
 ) -> DataFrame:
     """Pattern hits of ambiguous companies, each flagged with whether the context holds."""
     keep = [c for c in (keep or df.columns) if c != text]
-    t = F.col(text)
-    staged = df.withColumn("_ctx", F.coalesce(matches(t, context_pattern), F.lit(False)))
-    items = []
-    for e in entries:
-        if not e.needs_context:
-            continue
-        own = F.coalesce(matches(t, word(e.ticker.lower())), F.lit(False)) if e.ticker else F.lit(False)
-        s = F.struct(F.lit(e.label).alias("label"), (F.col("_ctx") | own).alias("with_context"))
-        items.append(F.when(matches(t, e.pattern), s))
-    return explode_present(staged, items, keep).select(*keep, "_hit.label", "_hit.with_context")
+    ambiguous = dictionary_array([e for e in entries if e.needs_context], context_pattern)
+    hits = df.select(*keep, text, F.explode(F.filter(ambiguous, lambda e: passes(F.col(text), e["tests"]))).alias("_hit"))
+    return hits.select(*keep, "_hit.label", passes(F.col(text), F.col("_hit.context")).alias("with_context"))
 
 
 def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary: str = "ascii") -> DataFrame:
@@ -233,39 +211,21 @@ def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary:
     Each field is lower-cased on its own; a flag is NULL when its field is NULL.
     """
     lowered = df.select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
-    items = []
-    for e in entries:
-        flags = [match_sql(f"_f_{f}", e.pattern, boundary) for f, _, _ in tx.FIELD_FLAGS]
-        found = " OR ".join(f"coalesce({x}, false)" for x in flags)
-        fields = ", ".join(f"'{name}', {x}" for x, (_, name, _) in zip(flags, tx.FIELD_FLAGS))
-        items.append(
-            f"CASE WHEN {found} THEN named_struct('label', {sql_string(e.label)}, "
-            f"'origin', {sql_string(e.origin)}, {fields}) END"
-        )
+
+    def flagged(e: Column) -> Column:
+        flags = [passes(F.col(f"_f_{f}"), e["tests"]).alias(name) for f, name, _ in tx.FIELD_FLAGS]
+        return F.struct(e["label"].alias("label"), e["origin"].alias("origin"), *flags)
+
     names = [name for _, name, _ in tx.FIELD_FLAGS]
-    return explode_present_sql(lowered, items, keep, "_m").select(
-        *keep, "_m.label", "_m.origin", *[f"_m.{n}" for n in names]
-    )
+    all_flags = F.transform(dictionary_array(entries, boundary=boundary), flagged)
+    found = F.filter(all_flags, lambda m: F.greatest(*[m[n] for n in names]))
+    return lowered.select(*keep, F.explode(found).alias("_m")).select(*keep, "_m.label", "_m.origin", *[f"_m.{n}" for n in names])
 
 
 def match_any_field(articles: DataFrame, entries: list[Entry]) -> DataFrame:
     return field_flags(articles, entries, ["record_id"]).drop("origin")
 
 
-# --- join plan for dictionaries too large to inline --------------------------
-
-
-@F.pandas_udf(T.StringType())
-def _java_patterns(p):
-    return p.map(to_java)
-
-
-def match_keywords_join(df: DataFrame, dictionary: DataFrame, text: str = "text") -> DataFrame:
-    """Broadcast theta join of rows and a large dictionary on a regex match."""
-    d = dictionary.select("label", _java_patterns("pattern").alias("_jp"))
-    return df.join(F.broadcast(d), F.expr(f"regexp_like({text}, _jp)")).drop("_jp")
-
-
 # --- dictionary audit ---------------------------------------------------------
 
 

@@ -6,16 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a side for broadcast only after checking it holds at most max_rows rows.
-
-    Beyond the bound the side is returned as is and the planner falls back to a
-    shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def round2(c: Column) -> Column:
     """Round to 2 decimals, half to even on the scaled binary value; no negative zero."""
     return F.rint(c * 100) / 100 + F.lit(0.0)

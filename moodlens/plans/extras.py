@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from moodlens import config
 from moodlens.functions import text as tx
-from moodlens.functions.match import FoundSql, match_sql, matches
+from moodlens.functions.match import passes
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.graph import pair_stats
-from moodlens.operators.history import _lookup
-from moodlens.operators.matching import explode_present, match_entities, match_plain_and_context
+from moodlens.operators.outlets import primary_country
+from moodlens.operators.matching import dictionary_array, hits_of, match_entities, match_plain_and_context
 from moodlens.operators.prepare import topic_condition, usable_rows, window_condition
 from moodlens.operators.util import scopes_frame
-from moodlens.plans.reports import _hit_array_sql, ranking_grid
+from moodlens.plans.reports import ranking_grid
 from moodlens.plans.setup import Setup
 from moodlens.sources.tables import prune_dates
 
@@ -38,14 +38,12 @@ def cross_field_matches(s: Setup) -> DataFrame:
     lowered = s.articles.select(
         tx.search_text().alias("_text"), *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS]
     )
-    items = []
-    for e in s.gauge_entries:
-        in_text = F.coalesce(matches(F.col("_text"), e.pattern), F.lit(False))
-        in_field = F.lit(False)
-        for f, _, _ in tx.FIELD_FLAGS:
-            in_field = in_field | F.coalesce(matches(F.col(f"_f_{f}"), e.pattern), F.lit(False))
-        items.append(F.when(in_text | in_field, F.struct(F.lit(e.label).alias("label"), in_text.alias("t"), in_field.alias("f"))))
-    hits = explode_present(lowered, items, [], "_m").select("_m.*")
+
+    def flagged(e):
+        in_field = F.greatest(*[F.coalesce(passes(F.col(f"_f_{f}"), e["tests"]), F.lit(False)) for f, _, _ in tx.FIELD_FLAGS])
+        return F.struct(e["label"].alias("label"), passes(F.col("_text"), e["tests"]).alias("t"), in_field.alias("f"))
+
+    hits = lowered.select(F.explode(F.transform(dictionary_array(s.gauge_entries), flagged)).alias("_m")).select("_m.*")
     counts = hits.groupBy("label").agg(
         F.count_if("t").alias("n_text"), F.count_if("f").alias("n_field"), F.count_if(F.col("t") & ~F.col("f")).alias("n_cross")
     )
@@ -56,14 +54,10 @@ def cross_field_matches(s: Setup) -> DataFrame:
 
 
 def _gauge_labelled(s: Setup, as_of) -> DataFrame:
-    """Window rows with one nullable label per gauge entry and their number of hits."""
-    rows = usable_rows(s.articles, s.topic, as_of)
-    found = FoundSql("text", [e.pattern for e in s.gauge_entries])
-    rows = rows.withColumn(found.name, found.expr)
-    conds = [match_sql("text", e.pattern, found=found) for e in s.gauge_entries]
-    n_hits = F.expr(" + ".join(f"CASE WHEN {c} THEN 1 ELSE 0 END" for c in conds) or "0")
-    return rows.select("record_id", "url", "scope", "tone", _hit_array_sql(s.gauge_entries, conds).alias("labels"),
-                       n_hits.alias("n_hit"))
+    """Window rows with the labels of the gauge entries they hit."""
+    return usable_rows(s.articles, s.topic, as_of).select(
+        "record_id", "url", "scope", "tone", hits_of("text", s.gauge_entries)["label"].alias("labels")
+    )
 
 
 def keyword_overlap(s: Setup, as_of) -> DataFrame:
@@ -73,7 +67,7 @@ def keyword_overlap(s: Setup, as_of) -> DataFrame:
 
 def distinct_article_count(s: Setup, as_of) -> DataFrame:
     """Hits counted by the gauge against the distinct rows, record ids and urls behind them."""
-    hit_rows = _gauge_labelled(s, as_of).where(F.col("n_hit") > 0)
+    hit_rows = _gauge_labelled(s, as_of).withColumn("n_hit", F.size("labels")).where("n_hit > 0")
     agg = hit_rows.groupBy("scope").agg(
         F.sum("n_hit").cast("long").alias("n_hits"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -96,7 +90,7 @@ def country_scope_ranking(s: Setup, as_of, home: str = config.HOME_COUNTRY,
         .where(topic_condition(s.topic))
     )
     rows = with_registered_domain(rows, s.suffix_lookup)
-    lk = _lookup(s.outlets).select("domain", "countrycode")
+    lk = primary_country(s.outlets).select("domain", "countrycode")
     cc = F.col("countrycode")
     scoped = rows.join(lk, "domain", "inner").withColumn(
         "scope",

@@ -175,10 +175,10 @@ def gauge_value(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     return rp.gauge_value_at(load_setup(spark, base_dir), as_of, min_articles)
 
 
-def gauge_capped_tone(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def gauge_capped_tone(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, limit: float = config.TONE_LIMIT) -> DataFrame:
     """The gauge with tones beyond the limit capped instead of dropped."""
     utc(spark)
-    return rp.gauge_value_at(load_setup(spark, base_dir), as_of, cap=True)
+    return rp.gauge_value_at(load_setup(spark, base_dir), as_of, cap=True, limit=limit)
 
 
 def gauge_article_floor(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -548,7 +548,7 @@ def comention_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of companies hit by the same article, with counts and tone."""
     utc(spark)
     s = load_setup(spark, base_dir)
-    rows = rp.matched_rows(s, s.articles, with_gauge=False)
+    rows = rp.matched_rows(s, s.articles, with_gauge=False, with_domain=False)
     return gr.pair_stats(rows.withColumnRenamed("e_hits", "labels"))
 
 
@@ -624,10 +624,11 @@ def distinct_article_count(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return ex.distinct_article_count(load_setup(spark, base_dir), as_of)
 
 
-def country_scope_ranking(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def country_scope_ranking(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, home: str = config.HOME_COUNTRY,
+                          foreign=config.FOREIGN_COUNTRIES) -> DataFrame:
     """Rankings with scope from the outlet country of the registered domain."""
     utc(spark)
-    return ex.country_scope_ranking(load_setup(spark, base_dir), as_of)
+    return ex.country_scope_ranking(load_setup(spark, base_dir), as_of, home, foreign)
 
 
 # --- report store ------------------------------------------------------------------------

@@ -1,27 +1,24 @@
 """Gauge and ranking reports, for one report time or for every scheduled time of a range.
 
-A single run reads the two partition dates of its window. A range is done in
-one pass: each usable article row is matched once, then counted in every
-scheduled window that contains it (at most seven for six daily slots), and one
-aggregation produces the statistics of all windows of both report kinds. Each
-window keeps its own two-date partition range, so every window's rows equal a
-single run at that time.
+A single run reads the partition dates of its window. A range is done in one pass: each usable article row is matched
+once, its hits are added up by hour of the record time, and the hours are then added up in every scheduled window that
+contains them. Record times are compared as text and each window keeps its own partition dates, so every window's rows
+equal a single run at that time.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens import config, schemas
 from moodlens.functions import text as tx
-from moodlens.functions.match import FoundSql, match_sql, sql_string
 from moodlens.operators import gauge as gg
 from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
-from moodlens.operators.matching import entity_condition_sql, match_entities, match_keywords
+from moodlens.operators.matching import hits_of, match_entities, match_keywords
 from moodlens.operators.prepare import usable, usable_rows
 from moodlens.operators.util import literal_rows, materialize, pairs_frame, scopes_frame
 from moodlens.plans.setup import Setup
@@ -42,8 +39,10 @@ def keyword_stats_at(s: Setup, as_of, hours: int = config.WINDOW_HOURS, cap: boo
     return gg.keyword_stats(gauge_hits(s, as_of, hours, cap))
 
 
-def gauge_value_at(s: Setup, as_of, min_articles: int = config.GAUGE_MIN_ARTICLES, cap: bool = False) -> DataFrame:
-    return gg.gauge_value(keyword_stats_at(s, as_of, cap=cap), scopes_frame(s.spark), min_articles=min_articles)
+def gauge_value_at(s: Setup, as_of, min_articles: int = config.GAUGE_MIN_ARTICLES, cap: bool = False,
+                   limit: float = config.TONE_LIMIT) -> DataFrame:
+    stats = gg.keyword_stats(gauge_hits(s, as_of, cap=cap, limit=limit))
+    return gg.gauge_value(stats, scopes_frame(s.spark), min_articles=min_articles)
 
 
 def gauge_report(s: Setup, as_of) -> DataFrame:
@@ -88,23 +87,15 @@ def ranking_report(s: Setup, as_of, scope: str | None = None, direction: str | N
 
 
 def schedule_rows(s: Setup) -> list[dict]:
-    """The report timetable: a small configuration table, read with a size check."""
-    rows = s.timetable.limit(config.MAX_INLINE_ENTRIES + 1).collect()
-    if len(rows) > config.MAX_INLINE_ENTRIES:
-        raise ValueError("timetable too large")
-    return [r.asDict() for r in rows]
+    """The report timetable, a configuration table."""
+    return [r.asDict() for r in s.timetable.collect()]
 
 
-def days_between(first_day, last_day) -> list[date]:
-    d0, d1 = tx.to_timestamp(first_day).date(), tx.to_timestamp(last_day).date()
-    return [d0 + timedelta(days=i) for i in range((d1 - d0).days + 1)]
-
-
-def _window_candidates(slots: list[dict], rt: Column) -> Column:
-    """(slot, kind, scope, direction, as_of) of every slot time on the record's day and the next."""
+def _window_candidates(slots: list[dict], rt: Column, hours: int) -> Column:
+    """(slot, kind, scope, direction, as_of) of every slot time from the record's day to the last day within hours."""
     day = F.to_date(rt).cast("timestamp")
     items = []
-    for offset in (0, 1):
+    for offset in range(-(-hours // 24) + 1):
         for sl in slots:
             as_of = day + F.make_dt_interval(F.lit(offset), F.lit(int(sl["hour"])))
             items.append(
@@ -119,32 +110,12 @@ def _window_candidates(slots: list[dict], rt: Column) -> Column:
     return F.array(*items)
 
 
-def in_windows(rows: DataFrame, slots: list[dict], first_day=None, last_day=None,
-               hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
-    """Each row once per scheduled window containing it, with the window's partition range.
-
-    ``rows`` needs record_time (and partition_date with ``use_partitions``). A
-    window at as_of holds the rows with record time in [as_of - hours, as_of]
-    and, with ``use_partitions``, partition_date between the dates of those two
-    ends. Without a day range every window is kept.
-    """
-    rt = F.col("record_time")
+def in_windows(rows: DataFrame, slots: list[dict], hours: int = config.WINDOW_HOURS) -> DataFrame:
+    """Each row once per scheduled window whose time span holds its record_time; for streams, which have no day range."""
+    w, rt = F.col("_w"), F.col("record_time")
     span = F.make_dt_interval(F.lit(0), F.lit(hours))
-    w = F.col("_w")
-    lo = w["as_of"] - span
-    cond = (rt >= lo) & (rt <= w["as_of"])
-    if use_partitions:
-        cond = cond & F.col("partition_date").between(F.to_date(lo), F.to_date(w["as_of"]))
-    if first_day is not None and last_day is not None:
-        cond = cond & F.to_date(w["as_of"]).between(
-            F.lit(tx.to_timestamp(first_day).date()), F.lit(tx.to_timestamp(last_day).date())
-        )
-    return (
-        rows.withColumn("_w", F.explode(_window_candidates(slots, rt)))
-        .where(cond)
-        .select("*", "_w.*")
-        .drop("_w")
-    )
+    found = rows.withColumn("_w", F.explode(_window_candidates(slots, rt, hours)))
+    return found.where((rt >= w["as_of"] - span) & (rt <= w["as_of"])).select("*", "_w.*").drop("_w")
 
 
 def range_prune(articles: DataFrame, first_day, last_day, hours: int = config.WINDOW_HOURS) -> DataFrame:
@@ -154,97 +125,114 @@ def range_prune(articles: DataFrame, first_day, last_day, hours: int = config.WI
     return articles.where(F.col("partition_date").between(F.lit(d0.date()), F.lit(d1)))
 
 
-def _hit_array(entries, conds) -> Column:
-    """One nullable label per entry: the label where the entry matched, else NULL."""
-    return F.array(*[F.when(c, F.lit(e.label)) for e, c in zip(entries, conds)])
-
-
-def _hit_array_sql(entries, conds: list[str]) -> Column:
-    """As :func:`_hit_array`, from SQL conditions, parsed in one call."""
-    items = ", ".join(f"CASE WHEN {c} THEN {sql_string(e.label)} END" for e, c in zip(entries, conds))
-    return F.expr(f"array({items})")
-
-
 def matched_rows(s: Setup, articles: DataFrame, with_gauge: bool = True, with_entities: bool = True,
-                 limit: float = config.TONE_LIMIT) -> DataFrame:
-    """Usable rows with the labels of their gauge hits and company hits, matched once."""
-    rows = articles.withColumn("record_time", tx.record_time()).withColumn("scope", tx.scope()).withColumn(
-        "tone", tx.tone()
-    )
-    rows = usable(rows.where(F.col("record_time").isNotNull()), s.topic, limit)
-    if with_entities:
+                 limit: float = config.TONE_LIMIT, with_domain: bool = True) -> DataFrame:
+    """Usable rows with the labels of their gauge hits (g_hits) and company hits (e_hits), matched once."""
+    rows = usable(articles.withColumns({"record_time": tx.record_time(), "scope": tx.scope(), "tone": tx.tone()}), s.topic, limit)
+    if with_entities and with_domain:
         rows = with_registered_domain(rows, s.suffix_lookup)
     else:
         rows = rows.withColumn("domain", F.lit(None).cast("string"))
     rows = rows.withColumn("text", tx.search_text())
-    pats = ([e.pattern for e in s.gauge_entries] if with_gauge else []) + (
-        [e.pattern for e in s.company_entries] + [s.context] if with_entities else []
-    )
-    found = FoundSql("text", pats)
-    rows = rows.withColumn(found.name, found.expr)
     cols = ["record_id", "partition_date", "record_time", "url", "scope", "tone", "domain"]
     if with_gauge:
-        conds = [match_sql("text", e.pattern, found=found) for e in s.gauge_entries]
-        cols.append(_hit_array_sql(s.gauge_entries, conds).alias("g_hits"))
+        cols.append(hits_of("text", s.gauge_entries)["label"].alias("g_hits"))
     if with_entities:
-        rows = rows.withColumn("_ctx", F.expr(f"coalesce({match_sql('text', s.context, found=found)}, false)"))
-        conds = [entity_condition_sql(e, "text", found) for e in s.company_entries]
-        cols.append(_hit_array_sql(s.company_entries, conds).alias("e_hits"))
+        cols.append(hits_of("text", s.company_entries, s.context)["label"].alias("e_hits"))
     return rows.select(*cols)
 
 
-def window_hits(s: Setup, articles: DataFrame, slots: list[dict], first_day=None, last_day=None,
-                hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
+def _slot_hits(s: Setup, articles: DataFrame, slots: list[dict]) -> tuple[DataFrame, Column, Column]:
+    """Matched rows for the report kinds of the slots, and their gauge and company labels (none for an absent kind)."""
+    kinds = {sl["kind"] for sl in slots}
+    none = F.array().cast("array<string>")
+    rows = matched_rows(s, articles, with_gauge="gauge" in kinds, with_entities="ranking" in kinds)
+    return rows, F.col("g_hits") if "gauge" in kinds else none, F.col("e_hits") if "ranking" in kinds else none
+
+
+def window_hits(s: Setup, articles: DataFrame, slots: list[dict], hours: int = config.WINDOW_HOURS) -> DataFrame:
     """One row per (scheduled window, usable row, hit label): slot, kind, as_of, scope, tone, domain, label.
 
     Rows of ranking windows are kept only in the slot's own scope. No
     aggregation happens here, so a stream can use it as it is.
     """
-    kinds = {sl["kind"] for sl in slots}
-    rows = matched_rows(s, articles, with_gauge="gauge" in kinds, with_entities="ranking" in kinds)
-    win = in_windows(rows, slots, first_day, last_day, hours, use_partitions)
+    rows, gauge, ranking = _slot_hits(s, articles, slots)
+    win = in_windows(rows.where(F.size(gauge) + F.size(ranking) > 0), slots, hours)
     win = win.where((F.col("kind") != "ranking") | (F.col("scope") == F.col("slot_scope")))
-    g = F.col("g_hits") if "gauge" in kinds else F.array().cast("array<string>")
-    e = F.col("e_hits") if "ranking" in kinds else F.array().cast("array<string>")
     return win.select(
         "slot", "kind", "as_of", "scope", "tone",
         F.when(F.col("kind") == "ranking", F.col("domain")).alias("domain"),
-        F.explode(F.when(F.col("kind") == "gauge", g).otherwise(e)).alias("label"),
-    ).where(F.col("label").isNotNull())
+        F.explode(F.when(F.col("kind") == "gauge", gauge).otherwise(ranking)).alias("label"),
+    )
+
+
+def hourly_hits(s: Setup, articles: DataFrame, slots: list[dict], use_partitions: bool = True) -> DataFrame:
+    """Hits added up by hour: (kind, day, hour, scope, label, domain) with their number and total tone.
+
+    `day` is the partition date, or the record's own without partitions. `hour` is text that lies between the same
+    full hours as the record times it stands for. Records exactly on the hour are apart, as windows include both ends.
+    """
+    rows, gauge, ranking = _slot_hits(s, articles, slots)
+    stamp, full = tx.stamp(), F.lit("0000")
+    hour, rest = F.substring(stamp, 1, 10), F.substring(stamp, 11, 4)
+    hour = F.when(rest < full, hour).when(rest == full, stamp).otherwise(F.concat(hour, F.lit("~")))
+
+    def of_kind(kind: str, labels: Column, domain: Column) -> Column:
+        return F.transform(labels, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("label"), domain.alias("domain")))
+
+    hits = F.concat(of_kind("gauge", gauge, F.lit(None).cast("string")), of_kind("ranking", ranking, F.col("domain")))
+    day = F.col("partition_date") if use_partitions else F.to_date("record_time")
+    return rows.select(day.alias("day"), hour.alias("hour"), "scope", "tone", F.explode(hits).alias("_h")).groupBy(
+        "_h.kind", "day", "hour", "scope", "_h.label", "_h.domain"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("tone").alias("total"))
+
+
+def scheduled(s: Setup, slots: list[dict], first_day, last_day) -> DataFrame:
+    """Every slot on every day of the range: slot, kind, slot_scope, slot_direction, as_of."""
+    rows = [(sl["slot"], int(sl["hour"]), sl["kind"], sl.get("scope"), sl.get("direction")) for sl in slots]
+    table = literal_rows(s.spark, rows, "slot string, hour int, kind string, slot_scope string, slot_direction string")
+    days = F.sequence(*[F.lit(tx.to_timestamp(d).date()) for d in (first_day, last_day)])
+    as_of = F.col("day").cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("hour"))
+    return table.withColumn("day", F.explode(days)).withColumn("as_of", as_of).drop("day", "hour")
 
 
 def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
                  hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
     """Statistics of every scheduled window of the range, for both report kinds.
 
-    Keys: slot, kind, as_of, scope, label. Gauge windows carry tone_avg and
+    Keys: slot, kind, as_of, scope, label. Gauge windows carry avg_tone and
     n_articles; ranking windows (only the slot's scope) also distinct domains
     and the largest domain.
     """
     slots = slots if slots is not None else schedule_rows(s)
     source = range_prune(s.articles, first_day, last_day, hours) if use_partitions else s.articles
-    hits = window_hits(s, source, slots, first_day, last_day, hours, use_partitions)
-    return hits.groupBy("slot", "kind", "as_of", "scope", "label").agg(
-        F.count(F.lit(1)).alias("n_articles"),
-        F.avg("tone").alias("avg_tone"),
-        F.count_distinct("domain").alias("n_domains"),
-        F.max("domain").alias("top_domain"),
+    start = F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours))
+    windows = scheduled(s, slots, first_day, last_day).select(
+        "slot", "kind", "slot_scope", "as_of", F.explode(F.sequence(F.to_date(start), F.to_date("as_of"))).alias("day"),
+        F.date_format(start, tx.STAMP_FORMAT).alias("from"), F.date_format("as_of", tx.STAMP_FORMAT).alias("to"),
+    )
+    return (
+        hourly_hits(s, source, slots, use_partitions).join(windows, ["kind", "day"])
+        .where(F.col("hour").between(F.col("from"), F.col("to")))
+        .where((F.col("kind") != "ranking") | (F.col("scope") == F.col("slot_scope")))
+        .groupBy("slot", "kind", "as_of", "scope", "label")
+        .agg(
+            F.sum("n").alias("n_articles"),
+            (F.sum("total") / F.sum("n")).alias("avg_tone"),
+            F.count_distinct("domain").alias("n_domains"),
+            F.max("domain").alias("top_domain"),
+        )
     )
 
 
 def slot_grid(s: Setup, slots: list[dict], first_day, last_day) -> tuple[DataFrame, DataFrame]:
     """All (slot, as_of, scope) of gauge slots and (slot, as_of, scope, direction) of ranking slots."""
-    g_rows, r_rows = [], []
-    for d in days_between(first_day, last_day):
-        for sl in slots:
-            as_of = datetime(d.year, d.month, d.day) + timedelta(hours=int(sl["hour"]))
-            if sl["kind"] == "gauge":
-                g_rows += [(sl["slot"], as_of, sc) for sc in config.SCOPES]
-            elif sl["kind"] == "ranking":
-                r_rows.append((sl["slot"], as_of, sl["scope"], sl["direction"]))
-    gauge_grid = literal_rows(s.spark, g_rows, "slot string, as_of timestamp, scope string")
-    rank_grid = literal_rows(s.spark, r_rows, "slot string, as_of timestamp, scope string, direction string")
-    return gauge_grid, rank_grid
+    every = scheduled(s, slots, first_day, last_day)
+    scopes = F.explode(F.array(*[F.lit(x) for x in config.SCOPES])).alias("scope")
+    ranking = every.where("kind = 'ranking'").select(
+        "slot", "as_of", F.col("slot_scope").alias("scope"), F.col("slot_direction").alias("direction")
+    )
+    return every.where("kind = 'gauge'").select("slot", "as_of", scopes), ranking
 
 
 def _report_columns(df: DataFrame) -> DataFrame:
@@ -288,11 +276,7 @@ def hourly_gauge(s: Setup, first_day, last_day, hours: int = config.WINDOW_HOURS
     """The trailing gauge of both scopes at every whole hour of the range."""
     slots = [{"slot": f"h{h:02d}", "hour": h, "kind": "gauge"} for h in range(24)]
     stats = window_stats(s, first_day, last_day, slots, hours)
-    grid_rows = [
-        (f"h{h:02d}", datetime(d.year, d.month, d.day) + timedelta(hours=h), sc)
-        for d in days_between(first_day, last_day) for h in range(24) for sc in config.SCOPES
-    ]
-    grid = literal_rows(s.spark, grid_rows, "slot string, as_of timestamp, scope string")
+    grid, _ = slot_grid(s, slots, first_day, last_day)
     kw = stats.select("slot", "as_of", "scope", "label", F.col("avg_tone").alias("tone_avg"), "n_articles")
     value = gg.gauge_value(kw, grid, by=["slot", "as_of"])
     return value.select("as_of", "scope", "current", "n_articles", "n_keywords", "n_keywords_total")

@@ -37,23 +37,14 @@ class Setup:
         return self._suffix_lookup
 
 
-def _entries(df: DataFrame) -> list:
-    entries = mt.collect_entries(df)
-    if entries is None:
-        raise ValueError(
-            f"dictionary has more than {config.MAX_INLINE_ENTRIES} entries; match it with match_keywords_join"
-        )
-    return entries
-
-
 def load_setup(spark: SparkSession, base_dir: str) -> Setup:
     """Read the tables of ``base_dir`` and check every dictionary pattern."""
     t = Tables(spark, base_dir)
     rules = rule_patterns(t.match_rules)
     topic, context = rules[config.TOPIC_RULE], rules[config.CONTEXT_RULE]
     gauge_dict = mt.gauge_dictionary(t.keywords, t.companies, t.gauge_tickers)
-    gauge_entries = _entries(gauge_dict)
-    company_entries = _entries(t.companies)
+    gauge_entries = mt.collect_entries(gauge_dict)
+    company_entries = mt.collect_entries(t.companies)
     mt.check_entries(spark, gauge_entries + company_entries, context)
     mt.check_entries(spark, [mt.Entry("<topic>", topic)])
     return Setup(

@@ -98,7 +98,7 @@ def work_dir(spark: SparkSession, name: str, source: str) -> str:
 
 def _stats_stream(s, stream: DataFrame, slots: list[dict], lateness_hours: float,
                   hours: int = config.WINDOW_HOURS, day_marks: bool = False) -> DataFrame:
-    hits = rp.window_hits(s, stream, slots, hours=hours, use_partitions=False)
+    hits = rp.window_hits(s, stream, slots, hours)
     rows = hits.select("slot", "kind", "as_of", "scope", "label", "tone", "domain")
     if day_marks:
         rt = tx.record_time()

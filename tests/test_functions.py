@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
-from moodlens.functions.match import matches, present_literals
+from moodlens.functions.match import matches
+from moodlens.operators.matching import Entry, hits_of, load_dictionary, match_keywords
 from moodlens.functions.regex import analyze, to_java
 
 
@@ -55,14 +56,12 @@ def test_literal_analysis():
 def test_guarded_match_equals_plain_regex(spark, texts):
     patterns = [r"\bkzx\b", r"kzx.?30", r"ab|\bçı", r"a\b", r"x-3|\bİ"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    found = present_literals(F.col("s"), patterns)
-    staged = df.withColumn("_found", found.expr)
-    found.bind("_found")
+    entries = [Entry(str(i), p) for i, p in enumerate(patterns)]
     cols = []
     for i, p in enumerate(patterns):
-        cols += [matches(F.col("s"), p).alias(f"g{i}"), matches(F.col("s"), p, found=found).alias(f"f{i}"),
+        cols += [matches(F.col("s"), p).alias(f"g{i}"), F.array_contains(hits_of("s", entries)["label"], str(i)).alias(f"f{i}"),
                  F.col("s").rlike(to_java(p)).alias(f"r{i}")]
-    for row in staged.select(*cols).collect():
+    for row in df.select(*cols).collect():
         for i in range(len(patterns)):
             assert row[f"g{i}"] == row[f"r{i}"] == row[f"f{i}"]
 
@@ -117,16 +116,20 @@ def test_random_patterns_validity_is_checked(spark):
     assert invalid_patterns(spark, good + ["bad(", "[x"]) == {"bad(", "[x"}
 
 
-def test_join_fallback_equals_inlined_matching(spark):
-    from moodlens.operators.matching import Entry, match_keywords, match_keywords_join
-
+def test_a_large_dictionary_is_matched_like_a_small_one(spark):
     # Made-up texts and entries for the test.
     texts = [("1", "kzx30 endeksi yükseldi"), ("2", "merkez bankası faiz kararı"), ("3", None), ("4", "bir çay"),
-             ("5", "kzx-30 ve hisse")]
+             ("5", "kzx-30 ve hisse"), ("6", "firma04711 ve firma00001")]
     entries = [Entry("k", r"\bkzx.?30\b"), Entry("m", "merkez bankası|merkez bankasi"), Entry("c", r"\bçay\b"),
-               Entry("h", r"\bhisse\b")]
+               Entry("h", r"\bhisse\b")] + [Entry(f"f{i}", rf"\bfirma{i:05d}\b|firma-{i:05d}") for i in range(5000)]
     df = spark.createDataFrame(texts, "id string, text string")
-    inline = {(r.id, r.label) for r in match_keywords(df, entries, keep=["id"]).collect()}
-    d = spark.createDataFrame([(e.label, e.pattern) for e in entries], "label string, pattern string")
-    joined = {(r.id, r.label) for r in match_keywords_join(df, d).collect()}
-    assert inline == joined == {("1", "k"), ("2", "m"), ("5", "k"), ("5", "h")}
+    found = {(r.id, r.label) for r in match_keywords(df, entries, keep=["id"]).collect()}
+    assert found == {("1", "k"), ("2", "m"), ("5", "k"), ("5", "h"), ("6", "f4711"), ("6", "f1")}
+
+
+def test_an_invalid_dictionary_is_rejected_by_entry(spark):
+    rows = [("Alfa", "ALFA", "alfa", False), ("Beta", "BETA", "beta(", False), ("Gama", "G(", "gama", True)]
+    table = spark.createDataFrame(rows, "label string, ticker string, pattern string, needs_context boolean")
+    with pytest.raises(ValueError, match="Beta, Gama$"):
+        load_dictionary(spark, table, "borsa")
+    assert [r.valid for r in load_dictionary(spark, table.where("label = 'Alfa'"), "borsa").collect()] == [True]

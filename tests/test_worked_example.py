@@ -185,3 +185,26 @@ def test_gauge_run_publishes_record_and_text(spark, base, tmp_path):
     assert gauges == {"TR": 2.5, "G20": None}
     assert len(texts) == 1 and "02.03.2024 07:00 UTC" in texts[0] and "+2.50" in texts[0] and "N/A" in texts[0]
     assert {r.tag for r in back} == {"20240302_0700"}
+
+
+def test_range_windows_equal_single_runs_for_odd_times_and_long_windows(spark, base, tmp_path):
+    import datetime as dt
+
+    from moodlens.plans import reports as rp
+    from moodlens.plans.setup import load_setup
+
+    # Made-up records: a minute that doesn't exist, full hours at both window ends, and a late delivery.
+    rows = [article(f"{t}-{i}", "a.com.tr", "ECON_X", "Alfabank", None, str(i)) for i, t in enumerate([
+        "20240301076100", "20240301070000", "20240302070000", "20240302070001", "20240229080000", "20240229065959"])]
+    rows.append(article("20240301090000-9", "a.com.tr", "ECON_X", "Alfabank", None, "9", partition_date=dt.date(2024, 3, 4)))
+    s = load_setup(spark, base)
+    s.articles = spark.createDataFrame(rows, s.articles.schema)
+    for hours in (24, 48):
+        ranged = rp.window_stats(s, "2024-03-01", "2024-03-04", hours=hours).where("kind = 'gauge'")
+        got = {(r.as_of.day, r.scope, r.label): (r.n_articles, round(r.avg_tone, 9)) for r in ranged.collect()}
+        want = {
+            (day, r.scope, r.label): (r.n_articles, round(r.tone_avg, 9))
+            for day in (1, 2, 3, 4) for r in rp.keyword_stats_at(s, f"2024-03-0{day} 07:00:00", hours).collect()
+        }
+        assert got == want
+    assert want[2, "TR", "Alfa"][0] == 4
