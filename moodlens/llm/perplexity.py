@@ -1,13 +1,13 @@
-"""How well trusted text predicts a document: perplexity under a Kneser-Ney trigram model."""
+"""How well trusted text predicts a document: perplexity under a Kneser-Ney model of word pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,6 +16,9 @@ from moodlens.operators.util import materialize
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 HELD_WORDS = 1 << 20
+CHUNK = 1 << 21
+#: Stands before the first and after the last word of a text, so that every symbol is predicted once and predicts once.
+EDGE = 1
 
 
 class Hashes(dict):
@@ -28,142 +31,125 @@ class Hashes(dict):
         return found
 
 
-def ngrams(words: list[bytes], hashes: Hashes) -> tuple[np.ndarray, ...]:
-    """For each word the hashes of itself, of it with one and with two words before, and of those before alone."""
-    one = np.concatenate([np.zeros(2, np.uint64), np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))])
-    two = np.concatenate([np.zeros(1, np.uint64), (one[:-1] * FACTOR ^ (one[:-1] >> np.uint64(29))) * FACTOR + one[1:]])
-    three = (two[1:-1] * FACTOR ^ (two[1:-1] >> np.uint64(31))) * FACTOR + one[2:]
-    return one[2:], two[2:], three, one[1:-1], two[1:-1]
-
-
-@dataclass
-class Table:
-    """Values of hashed n-grams, sorted by hash."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, value: str) -> Table:
-        found = rows.select(F.col(key), F.col(value).cast("float")).toArrow()
-        keys, values = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
-
-    def join(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The value of each key, and whether there is one."""
-        if not len(self.keys):
-            return np.ones(len(keys)), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.values[at].astype(np.float64), self.keys[at] == keys
-
-
-@dataclass
-class Model:
-    """Probabilities of seen n-grams, and what each context leaves to the next shorter n-grams."""
-
-    three: Table
-    two: Table
-    one: Table
-    after_two: Table
-    after_one: Table
-    unknown: float
-
-    def perplexity(self, words: list[bytes], hashes: Hashes) -> float | None:
-        if not words:
-            return None
-        one, two, three, before, before_two = ngrams(words, hashes)
-        value, seen = self.one.join(one)
-        chance = np.where(seen, value, self.unknown)
-        for table, left, key, context in ((self.two, self.after_one, two, before), (self.three, self.after_two, three, before_two)):
-            rest, known = left.join(context)
-            chance = np.where(known, rest, 1.0) * chance
-            known = np.flatnonzero(known)  # only known contexts have seen n-grams
-            value, seen = table.join(key[known])
-            chance[known[seen]] = value[seen]
-        return float(np.exp(-np.log(chance).mean()))
-
-
-def discount(counts: DataFrame) -> tuple[float, float, float]:
-    """What modified Kneser-Ney takes off n-grams seen once, twice and more often, from how many there are of each."""
+def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some million symbols at a time: each with the one before it, the hash of both, and its document.
+
+    Batches hold texts as bytes and a number for each. Texts without words are left out.
+    """
+    hashes, held, size = Hashes(), [], 0
+
+    def joined() -> tuple[np.ndarray, ...]:
+        word, before, doc = map(np.concatenate, zip(*held))
+        return word, before, (before * FACTOR ^ (before >> np.uint64(29))) * FACTOR + word, doc
+
+    for batch in batches:
+        for data, doc in zip(batch.column(0), batch.column(1).to_pylist()):
+            words = (data.as_py() or b"").lower().split()
+            if not words:
+                continue
+            found = np.fromiter(chain(map(hashes.__getitem__, words), (EDGE,)), np.uint64, len(words) + 1)
+            held.append((found, np.roll(found, 1), np.full(len(found), doc, np.int64)))
+            size += len(found)
+            if size >= CHUNK:
+                yield joined()
+                held, size = [], 0
+    if held:
+        yield joined()
+
+
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of each chunk, with how often they occur."""
+    for word, before, pair, _ in symbols(batches):
+        keys, first, n = np.unique(pair, return_index=True, return_counts=True)
+        columns = [x.view(np.int64) for x in (keys, before[first], word[first])]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, n)], ["pair", "before", "word", "n"])
+
+
+def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the different words and pairs of each chunk, the documents that hold them, once for each occurrence."""
+    for word, _, pair, doc in symbols(batches):
+        for keys, single in ((word, True), (pair, False)):
+            order = np.argsort(keys)
+            keys = keys[order]
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            docs = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(keys)], pa.int32()), pa.array(doc[order]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[starts].view(np.int64)), pa.array(np.full(len(starts), single)), docs], ["key", "single", "docs"]
+            )
+
+
+def discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney takes off a count n, from how many counts of 1, 2, 3 and 4 there are."""
     seen = dict(map(tuple, counts.where("n <= 4").groupBy("n").count().collect()))
     n = [seen.get(k, 0) for k in range(5)]
     share = n[1] / (n[1] + 2 * n[2]) if n[1] else 0.5
     off = [k - (k + 1) * share * n[k + 1] / n[k] if n[k] else 0.5 * k for k in (1, 2, 3)]
-    return tuple(min(max(x, 0.1), k - 0.05) for x, k in zip(off, (1, 2, 3)))
+    d = [min(max(x, 0.1), k - 0.05) for x, k in zip(off, (1, 2, 3))]
+    return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
 
 
-def smoothed(counts: DataFrame, key: str, context: str | None, shorter: DataFrame | None, unknown: float) -> tuple[DataFrame, DataFrame]:
-    """Interpolated probabilities p of n-grams with counts n, and the share `rest` each context leaves to shorter ones.
+def train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """Interpolated modified Kneser-Ney model of texts (data as bytes, doc), as weights that add up.
 
-    Counts, contexts and shorter n-grams are joined on their hashes, which spreads every n-gram on its own.
+    Returns (key, weight) for every word and pair in the texts, and the logarithm of the chance of an unknown word.
+    The log-likelihood of a text is that logarithm for each symbol, plus the weights of its words and of its pairs:
+    a word weighs what it is likelier than an unknown one, and what it leaves to pairs not seen after it; a pair
+    weighs what it is likelier than its words tell.
     """
-    d = discount(counts)
-    off = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-    group = F.col(context) if context else F.lit(0)
-    contexts = counts.groupBy(group.alias("context")).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("rest"))
-    joined = counts.join(contexts, group == F.col("context"))
-    if shorter is None:
-        base = F.lit(unknown)
-    else:
-        joined, base = joined.join(shorter.select(F.col("key").alias("short"), F.col("p").alias("base")), F.col("tail") == F.col("short")), F.col("base")
-    found = joined.select(F.col(key).alias("key"), ((F.col("n") - off) / F.col("total") + F.col("rest") * base).alias("p"))
-    return materialize(found), contexts
-
-
-def train(trusted: DataFrame, text: str = "text") -> Model:
-    """Interpolated modified Kneser-Ney trigram model of the texts, which must be a bounded sample: the model is broadcast."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in batches:
-            for data in batch.column(0):
-                found = ngrams((data.as_py() or b"").lower().split(), hashes)
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["one", "two", "three", "before", "before_two"])
-
-    rows = trusted.select(F.col(text).cast("binary")).mapInArrow(counted, "one long, two long, three long, before long, before_two long")
-    three = materialize(rows.groupBy("one", "two", "three", "before", "before_two").agg(F.count(F.lit(1)).alias("n")))
-    # Shorter n-grams count the different words found before them, not how often they occur.
-    two = materialize(three.groupBy("one", "two", "before").agg(F.count(F.lit(1)).alias("n")))
-    one = materialize(two.groupBy("one").agg(F.count(F.lit(1)).alias("n")))
-    spread = 1 / (one.count() + 1)
-    p_one, rest = smoothed(one, "one", None, None, spread)
-    left = rest.first()
-    p_two, after_one = smoothed(two.withColumn("tail", F.col("one")), "two", "before", p_one, spread)
-    p_three, after_two = smoothed(three.withColumn("tail", F.col("two")), "three", "before_two", p_two, spread)
-    return Model(
-        Table.of(p_three, "key", "p"), Table.of(p_two, "key", "p"), Table.of(p_one, "key", "p"),
-        Table.of(after_two, "context", "rest"), Table.of(after_one, "context", "rest"), (left["rest"] if left else 1.0) * spread,
+    pairs = materialize(texts.mapInArrow(counted, "pair long, before long, word long, n long").groupBy("pair").agg(
+        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")
+    ))
+    # A word by itself counts the different words found before it, not how often it occurs.
+    words = materialize(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    off = discount(words)
+    size, total, left = words.agg(F.count(F.lit(1)), F.sum("n"), F.sum(off)).first()
+    unknown = left / total / (size + 1) if size else 1.0
+    taken = discount(pairs)
+    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
+    known = materialize(words.join(after, F.col("word") == F.col("before")).select(
+        F.col("word").alias("key"), ((F.col("n") - off) / F.lit(total) + F.lit(unknown)).alias("chance"), "left", "total"
+    ))
+    more = (
+        pairs.join(known.select(F.col("key").alias("before"), "left"), "before")
+        .join(known.select(F.col("key").alias("word"), "chance"), "word")
+        .select(F.col("pair").alias("key"), F.log1p((F.col("n") - taken) / (F.col("left") * F.col("chance"))).alias("weight"))
     )
+    alone = known.select("key", F.log(F.col("chance") / F.lit(unknown) * F.col("left") / F.col("total")).alias("weight"))
+    return alone.unionByName(more), float(np.log(unknown))
+
+
+def score(texts: DataFrame, weights: DataFrame, unknown: float) -> DataFrame:
+    """Perplexity of each text (data as bytes, doc) with words, as (doc, perplexity); equal docs are equal texts.
+
+    Words and pairs are joined with their weights by hash. Each task first gathers the documents of a word or pair, so that
+    a frequent one is a few long rows and not one for each occurrence.
+    """
+    found = texts.mapInArrow(listed, "key long, single boolean, docs array<long>").join(weights, "key", "left")
+    each = found.where("single or weight is not null").select(F.explode("docs").alias("doc"), "single", "weight")
+    mean = F.sum("weight") / F.count_if("single")
+    return each.groupBy("doc").agg(F.exp(-F.coalesce(mean, F.lit(0.0)) - F.lit(unknown)).alias("perplexity"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", id: str = "doc_id", lang: str = "lang",
-          sample: int = 2000, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
+          held_out: int = 10, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
     """Perplexity of each whole text under a model of trusted text, and whether it is low enough for its language.
 
     One row per row of docs: id, lang, perplexity (null without words) and kept. trusted_ids has one column, ids of
-    documents known to be good. The model is trained on at most `sample` of them, picked by hash; that bounds its size,
-    and so it goes to every task, where the n-grams of a text are joined with it. The limit of a language is the
-    `quantile` of all its other trusted documents, times `slack`; a language without any takes that of all languages.
-    Texts without words aren't kept; null is a language of its own.
+    documents known to be good. One in `held_out` of them, picked by hash, sets the limits; the model is trained on all
+    others. The limit of a language is the `quantile` of its held-out documents, times `slack`; a language without any
+    takes that of all languages, and without any at all every text with words is kept. Texts without words aren't kept;
+    null is a language of its own.
     """
     own = Own(docs)
+    rows = own.df.select(
+        own[id].alias("id"), own[lang].alias("lang"), own[text].cast("binary").alias("data"), F.xxhash64(own[id], own[text]).alias("doc")
+    )
     good = trusted_ids.toDF("good").where("good is not null").distinct()
-    rows = own.df.select(own[id].alias("id"), own[lang].alias("lang"), own[text].alias("text"))
-    picked = materialize(good.orderBy(F.xxhash64("good")).limit(sample))
-    model = train(rows.join(picked, F.col("id") == F.col("good"), "left_semi"))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in batches:
-            found = [model.perplexity((x.as_py() or b"").lower().split(), hashes) for x in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64())], ["id", "lang", "perplexity"])
-
-    kinds = {c: rows.schema[c].dataType.simpleString() for c in ("id", "lang")}
-    scores = materialize(rows.select(F.col("text").cast("binary"), "id", "lang").mapInArrow(
-        scored, f"id {kinds['id']}, lang {kinds['lang']}, perplexity double"
-    ))
-    others = scores.join(good.join(picked, "good", "left_anti"), F.col("id") == F.col("good"), "left_semi")
+    out = F.pmod(F.xxhash64("good"), F.lit(held_out)) == 0
+    texts = rows.select("data", "doc")
+    weights, unknown = train(rows.join(good.where(~out), F.col("id") == F.col("good"), "left_semi").select("data", "doc"))
+    scores = materialize(rows.select("id", "lang", "doc").join(score(texts, weights, unknown), "doc", "left"))
+    others = scores.join(good.where(out), F.col("id") == F.col("good"), "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("most")
     limits = others.groupBy(F.col("lang").alias("of")).agg(limit)
     overall = others.agg(limit).first()[0]

@@ -2,19 +2,18 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodlens.llm import perplexity
 
 
 def brute(texts):
-    """Interpolated modified Kneser-Ney by its textbook formulas; returns the chance of a word after two others."""
-    grams = {3: Counter(), 2: Counter(), 1: Counter()}
+    """Interpolated modified Kneser-Ney by its textbook formulas; returns the chance of a word after another."""
+    grams = {2: Counter()}
     for t in texts:
-        words = ["", "", *t.lower().split()]
-        grams[3].update(tuple(words[i : i + 3]) for i in range(len(words) - 2))
-    for n in (2, 1):
-        for gram in grams[n + 1]:
-            grams[n][gram[1:]] += 1
+        words = ["", *t.lower().split(), ""]
+        grams[2].update(zip(words, words[1:]))
+    grams[1] = Counter(gram[1:] for gram in grams[2])
     off, after = {}, {n: defaultdict(list) for n in grams}
     for n, counts in grams.items():
         seen = Counter(counts.values())
@@ -38,12 +37,15 @@ def brute(texts):
 
 def test_matches_the_formulas(spark, prose):
     texts = [" ".join(prose(i % 7, 30).split()[i % 5 :]) + " the end of it the end" for i in range(30)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    model, chance = perplexity.train(docs), brute(texts)
-    for text in [texts[3], "the end of the end", "never seen words at all", "the", prose(3, 20) + " unseen the end"]:
-        words = ["", "", *text.split()]
-        want = math.exp(-sum(math.log(chance(tuple(words[i : i + 3]))) for i in range(len(words) - 2)) / (len(words) - 2))
-        assert model.perplexity(text.encode().split(), perplexity.Hashes()) == pytest.approx(want, rel=1e-4)
+    table = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc long, text string").select(F.col("text").cast("binary"), "doc")
+    asked = [texts[3], "the end of the end", "never seen words at all", "the", prose(3, 20) + " unseen the end", "", None]
+    chance = brute(texts)
+    got = dict(map(tuple, perplexity.score(table(asked), *perplexity.train(table(texts))).collect()))
+    assert set(got) == set(range(5))
+    for i, value in got.items():
+        words = ["", *asked[i].split(), ""]
+        want = math.exp(-sum(math.log(chance(pair)) for pair in zip(words, words[1:])) / (len(words) - 1))
+        assert value == pytest.approx(want, rel=1e-6)
 
 
 def test_keeps_good_text(spark, prose):
@@ -52,7 +54,7 @@ def test_keeps_good_text(spark, prose):
     rows += [(700, None, "a", 1.0), (701, " ", "b", 1.0), (702, prose(1), "b", 1.0), (702, prose(1), "b", 1.0), (None, "x " * 90000, "a", 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, perplexity double")
     good = spark.createDataFrame([(i,) for i in [*range(150), 3, None]], "doc_id long")
-    got = perplexity.judge(docs, good, sample=100).collect()
+    got = perplexity.judge(docs, good).collect()
     assert len(got) == len(rows)
     kept = {r.doc_id: r.kept for r in got}
     assert all(kept[i] for i in range(200)) and not any(kept[500 + i] for i in range(9)) and kept[702] and not kept[700] and not kept[701]
