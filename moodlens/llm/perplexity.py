@@ -96,8 +96,8 @@ def train(texts: DataFrame) -> tuple[DataFrame, float]:
     a word weighs what it is likelier than an unknown one, and what it leaves to pairs not seen after it; a pair
     weighs what it is likelier than its words tell.
     """
-    pairs = materialize(texts.mapInArrow(counted, "pair long, before long, word long, n long").groupBy("pair").agg(
-        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")
+    pairs = materialize(texts.mapInArrow(counted, "pair long, before long, word long, n long").groupBy("pair", "before", "word").agg(
+        F.sum("n").alias("n")
     ))
     # A word by itself counts the different words found before it, not how often it occurs.
     words = materialize(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
