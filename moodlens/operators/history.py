@@ -69,7 +69,7 @@ def company_first_seen(hits: DataFrame) -> DataFrame:
     )
 
 
-def organization_items(rows: DataFrame) -> DataFrame:
+def organization_items(rows: DataFrame, keep=()) -> DataFrame:
     """One row per non-empty ';' item of organizations, with its name and a first-in-row flag.
 
     The name is the text before the last comma when only digits follow it.
@@ -80,7 +80,7 @@ def organization_items(rows: DataFrame) -> DataFrame:
     flagged = F.transform(
         names, lambda x, i: F.struct(x.alias("name"), (F.array_position(names, x) == i + 1).alias("first"))
     )
-    return rows.select(F.explode(flagged).alias("_i")).select("_i.name", "_i.first")
+    return rows.select(*keep, F.explode(flagged).alias("_i")).select(*keep, "_i.name", "_i.first")
 
 
 def organization_mentions(articles: DataFrame, topic_pattern: str) -> DataFrame:
