@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,20 @@ from moodlens.llm.tiles import dealt, tiled
 from moodlens.operators.graph import components
 from moodlens.operators.util import materialize
 
-TABLES, KEY_BITS = 16, 8
 TILE = 2048
 ROWS = 512
+#: Share of code bits in which vectors at cosine 0.93 differ, and the share of such pairs that may miss each other.
+APART, MISSED = 0.12, 0.001
+
+
+def tables_for(n: int) -> tuple[int, int]:
+    """Number of Hamming tables for n vectors, and the bits of a table's key.
+
+    Keys of 8 bits at least grow with the logarithm of n, so that a key has about TILE vectors at most and the work doesn't
+    grow with the square of n. Longer keys agree less often, which more tables make up for.
+    """
+    bits = max(8, math.ceil(math.log2(max(n, 1) / TILE)))
+    return math.ceil(math.log(MISSED) / math.log(1 - (1 - APART) ** bits)), bits
 
 
 def rotations(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -48,16 +60,17 @@ def unit(vectors: list, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def compared(table: pa.Table, least: float) -> pa.Table:
+def compared(table: pa.Table, least: float, width: int) -> pa.Table:
     """Links in one tile: to each vector the number of links it adds, and pairs that connect what is linked.
 
-    A pair may share keys in several tables and tiles; it counts in the first table, and in its home tile.
+    A pair may share keys in several tables and tiles; it counts in the first table, and in its home tile. A code holds
+    the keys of all tables, `width` bytes each.
     """
     out: dict[str, list] = {"a": [], "b": [], "links": []}
     n = table.num_rows
     if n > 1:
         keys, copies = table.column("own").to_pylist(), table.column("copies").to_numpy()
-        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(n, TABLES)
+        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(n, -1, width)
         part, home, at = (table.column(c).to_numpy() for c in ("part", "home", "at"))
         vectors = table.column("vector").to_pylist()
         vectors = unit(vectors, len(vectors[0]))
@@ -69,7 +82,7 @@ def compared(table: pa.Table, least: float) -> pa.Table:
             i += start
             new = (part[i] != part[j]) | home[i]
             for t in range(at[0]):
-                new &= codes[i, t] != codes[j, t]
+                new &= (codes[i, t] != codes[j, t]).any(axis=1)
             i, j = i[new], j[new]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
@@ -93,10 +106,11 @@ def linked_vectors(rows: DataFrame, vector: str = "embedding", id: str = "vec_id
     (whether that is its own). Vectors that are null, zero or hold a null, NaN or infinity link with nothing, nor
     does a null `within`; vectors of different lengths aren't compared. Repeated rows are vectors of their own.
 
-    Equal vectors become one first. Each gets a 128-bit code by iterative quantisation, fitted on at most `sample`
-    vectors, and enters 16 Hamming tables by a byte of the code each. Vectors that meet in a table are compared by their true
-    cosine. A pair at cosine 0.93 differs in about 12% of its bits and so meets with a chance over 99.8%; closer
-    pairs meet more surely. Counts and a spanning forest of links leave a task, not all pairs.
+    Equal vectors become one first. Each gets a binary code by iterative quantisation, fitted on at most `sample`
+    vectors, and enters Hamming tables by a piece of the code each: 16 tables and 8 bits up to half a million vectors,
+    more and longer ones beyond. Vectors that meet in a table are compared by their true cosine. A pair at cosine 0.93
+    differs in about 12% of its bits and so meets with a chance of about 99.9%; closer pairs meet more surely. Counts and a
+    spanning forest of links leave a task, not all pairs.
     """
     own = Own(rows)
     values = own[vector].cast("array<double>")
@@ -110,24 +124,26 @@ def linked_vectors(rows: DataFrame, vector: str = "embedding", id: str = "vec_id
     fit = [r[0] for r in classes.orderBy("key").limit(sample).select("vector").collect()]
     if fit:
         width = classes.agg(F.max(F.size("vector"))).first()[0]
-        mean, turned = rotations(unit(fit, width), TABLES * KEY_BITS)
+        tables, bits = tables_for(classes.count())
+        size = -(-bits // 8)
+        mean, turned = rotations(unit(fit, width), tables * bits)
 
         def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
                     signs = (unit(batch.column("vector").to_pylist(), width) - mean) @ turned >= 0
-                    codes = [x.tobytes() for x in np.packbits(signs, axis=1)]
+                    codes = [x.tobytes() for x in np.packbits(signs.reshape(len(batch), tables, bits), axis=2)]
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], [*batch.schema.names, "code"])
 
         kind = classes.schema["group"].dataType.simpleString()
         codes = classes.select("key", "group", "copies", "vector").mapInArrow(
             coded, f"own string, group {kind}, copies long, vector array<double>, code binary"
         )
-        places = F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("at")
-        met = codes.select("*", F.size("vector").alias("width"), places).withColumn("byte", F.substring("code", F.col("at") + 1, F.lit(1)))
-        groups = ["group", "width", "at", "byte"]
+        places = F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("at")
+        met = codes.select("*", F.size("vector").alias("width"), places).withColumn("piece", F.substring("code", F.col("at") * size + 1, F.lit(size)))
+        groups = ["group", "width", "at", "piece"]
         found = materialize(tiled(met, groups, "own", TILE).groupBy(*groups, "tile").applyInArrow(
-            lambda tile: compared(tile, least), "a string, b string, links long"
+            lambda tile: compared(tile, least, size), "a string, b string, links long"
         ))
     else:
         found = rows.sparkSession.createDataFrame([], "a string, b string, links long")

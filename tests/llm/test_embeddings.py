@@ -4,9 +4,18 @@ import pytest
 from moodlens.llm import embeddings
 
 
-@pytest.mark.parametrize("tile", [2048, 7])
-def test_matches_brute_force(spark, monkeypatch, tile):
+def test_keys_grow_with_the_vectors():
+    assert embeddings.tables_for(0) == embeddings.tables_for(500_000) == (16, 8)
+    tables, bits = embeddings.tables_for(10**9)
+    assert 10**9 / 2**bits <= embeddings.TILE and tables < 100
+
+
+@pytest.mark.parametrize("tile, like", [(2048, 1), (7, 1), (2048, 8_000_000)])
+def test_matches_brute_force(spark, monkeypatch, tile, like):
+    """Also with small tiles, and with the longer keys that `like` vectors would get."""
+    layout = embeddings.tables_for(like)
     monkeypatch.setattr(embeddings, "TILE", tile)
+    monkeypatch.setattr(embeddings, "tables_for", lambda n: layout)
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 24))
     rows = [(i, (base[i % 40] + rng.standard_normal(24) * 0.15 * (i % 3)).tolist(), i % 2) for i in range(240)]
