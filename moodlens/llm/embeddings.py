@@ -70,7 +70,8 @@ def compared(table: pa.Table, least: float, width: int) -> pa.Table:
     n = table.num_rows
     if n > 1:
         keys, copies = table.column("own").to_pylist(), table.column("copies").to_numpy()
-        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(n, -1, width)
+        pieces = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(n, -1, width)
+        codes = np.pad(pieces, ((0, 0), (0, 0), (0, 8 - width))).view(np.uint64)[:, :, 0]  # one number for each key
         part, home, at = (table.column(c).to_numpy() for c in ("part", "home", "at"))
         vectors = table.column("vector").to_pylist()
         vectors = unit(vectors, len(vectors[0]))
@@ -82,7 +83,7 @@ def compared(table: pa.Table, least: float, width: int) -> pa.Table:
             i += start
             new = (part[i] != part[j]) | home[i]
             for t in range(at[0]):
-                new &= (codes[i, t] != codes[j, t]).any(axis=1)
+                new &= codes[i, t] != codes[j, t]
             i, j = i[new], j[new]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
