@@ -16,11 +16,11 @@ def repeated_runs(docs: DataFrame, text: str = "text", id: str = "doc_id", min_w
     Returns (doc, first, last): the hash of id and text, and a range of line numbers from 0. Earlier means in a
     document with a smaller id (null first; texts of one id by their hash), or further up in the same document.
 
-    Winnowing: from each line on, the lines that begin within min_words words form a window, and its smallest line
-    hash is its fingerprint. A repeated run of min_words holds a whole window, so both copies share a fingerprint and
-    nothing of that length is missed. Every window is joined to the earliest one with the same fingerprint and lines,
-    never to all others; the match then grows up and down as long as the lines of the two documents agree. Lines
-    without words are skipped.
+    Windows are the shortest runs of min_words that start with a line, and the shortest that end with one. In a repeated
+    run, the window that starts with its first line also repeats, and so does each that ends with a line further down:
+    together they hold every line of the run. So it is enough to join each window to the earliest one with the same
+    lines, never to all others; the match then grows up and down as long as the lines of the two documents agree.
+    Lines without words are skipped.
     """
     own = Own(docs)
     doc = F.xxhash64(own[id], own[text]).alias("doc")
@@ -34,20 +34,23 @@ def repeated_runs(docs: DataFrame, text: str = "text", id: str = "doc_id", min_w
         {"at": F.row_number().over(down), "before": F.sum("words").over(down) - F.col("words")}
     )
     ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy("doc").orderBy(F.col("before") + F.col("words")).rangeBetween(1 - min_words, 0)
+    content = lambda lines: F.xxhash64(F.collect_list("hash").over(lines))
+    # Other windows that end with a line are also the shortest from their first line, and so are there already.
+    further = F.sum("words").over(behind) - F.col("words") >= min_words
     numbered = materialize(
         numbered.withColumns(
             {
-                "mark": F.min("hash").over(ahead),
-                "content": F.xxhash64(F.collect_list("hash").over(ahead)),
-                "whole": F.sum("words").over(ahead) >= min_words,
+                "starting": F.when(F.sum("words").over(ahead) >= min_words, content(ahead)),
+                "ending": F.when(further, content(behind)),
             }
         )
     )
-    windows = numbered.where("whole").select("id", "doc", "at", "mark", "content")
+    windows = numbered.select("id", "doc", "at", F.explode(F.array_compact(F.array("starting", "ending"))).alias("content"))
     place = F.struct("id", "doc", "at")
-    firsts = windows.groupBy("mark", "content").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = windows.groupBy("content").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = (
-        windows.join(firsts, ["mark", "content"]).where(place != F.col("source"))
+        windows.join(firsts, "content").where(place != F.col("source"))
         .select("doc", F.col("source.doc").alias("from"), (F.col("at") - F.col("source.at")).alias("shift")).distinct()
     )
     theirs = numbered.select(F.col("doc").alias("from"), F.col("at").alias("there"), F.col("hash").alias("same"))

@@ -1,3 +1,5 @@
+import random
+
 from moodlens.llm.lines import drop_repeated_lines
 
 
@@ -39,5 +41,24 @@ def test_matches_brute_force(spark, prose):
     assert sorted(x for x in found if x[1] is not None) == brute(rows) and (50, None) in found
 
 
+def test_copies_of_edited_copies(spark, prose):
+    """A run repeats as a whole, though its first line also occurs earlier with another ending."""
+    a, b, c = prose(1, 60), prose(2, 10), prose(3, 10)
+    rows = [(1, f"{a}\n{b}"), (2, f"{a}\n{c}"), (3, f"{a}\n{c}")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, f"{a}\n{b}"), (2, c), (3, "")]
+
+
+def test_matches_brute_force_on_shuffled_lines(spark, prose):
+    """Documents dealt from a few lines of all lengths, so that most runs have several partners."""
+    rng = random.Random(5)
+    pool = [prose(k, words) for k, words in enumerate([3, 8, 15, 24, 30, 49, 50, 60])]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(1, 7))] for _ in range(60)]
+    texts += [[*rng.choice(texts)[: rng.randint(1, 7)], rng.choice(pool)] for _ in range(60)]
+    rows = [(i, "\n".join(t)) for i, t in enumerate(texts)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == brute(rows)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
