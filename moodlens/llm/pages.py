@@ -23,6 +23,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without readable text.
 SILENT = frozenset("head script style template noscript svg math iframe object button select textarea form title".split())
+#: Elements that may stand in a head; the start of any other ends it, as does text.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: An open element that a start of these ends.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 ENDS_P = frozenset(
@@ -63,6 +65,8 @@ class Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.in_head():
+            self.handle_endtag("head")
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
@@ -96,7 +100,12 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if self.silent:
             return
         if not self.text or not self.linked and not "".join(self.text).strip():

@@ -28,6 +28,14 @@ def test_whole_pages(spark):
     assert pages.extract(spark.createDataFrame([], "html string")).count() == 0
 
 
+def test_head_without_end():
+    """The end of a head may be left out, and so may the start of the body."""
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>No</noscript><style>p{}</style>\n"
+    for start in ("<body>", "<body><div>", "<div>", "<p>", "", "</head><body>"):
+        assert [x[0] for x in pages.blocks(f"{head}{start}One.<p>Two.")] == ["One.", "Two."], start
+    assert [x[0] for x in pages.blocks("<head><noscript><img src=x><body><p>One.")] == ["One."]
+
+
 def test_articles_of_the_test_data(spark, data_dir):
     """In the test data, the main text of a page is its article element."""
     import html
