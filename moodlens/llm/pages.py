@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -22,7 +23,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without readable text.
-SILENT = frozenset("head script style template noscript svg math iframe object button select textarea form title".split())
+SILENT = frozenset("head script style template noscript svg math iframe object button select datalist textarea title".split())
 #: Elements that may stand in a head; the start of any other ends it, as does text.
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 #: An open element that a start of these ends.
@@ -44,7 +45,7 @@ HINTS = {
     "main": "article content main post entry story body text prose",
 }
 HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
-TAG_HINTS = {"nav": "menu", "aside": "side", "footer": "bottom", "header": "top", "article": "main", "main": "main"}
+TAG_HINTS = {"nav": "menu", "aside": "side", "footer": "bottom", "header": "top", "article": "main", "main": "main", "form": "form"}
 
 
 class Blocks(HTMLParser):
@@ -116,11 +117,22 @@ class Blocks(HTMLParser):
 
 
 def blocks(html: str) -> list[tuple[str, int, tuple]]:
+    """The text blocks of a page.
+
+    A form that holds most of a page's text is the frame of the page, as some web frameworks write it, and nothing to
+    fill in; it is left out of the open elements.
+    """
     parser = Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.found
+    total, held = sum(len(text) for text, _, _ in parser.found), Counter()
+    for text, _, around in parser.found:
+        held.update({id(x): len(text) for x in around if x[0] == "form"})
+    frames = {form for form, size in held.items() if 2 * size > total}
+    if not frames:
+        return parser.found
+    return [(text, linked, tuple(x for x in around if id(x) not in frames)) for text, linked, around in parser.found]
 
 
 @cache
@@ -236,7 +248,8 @@ def main_text(html: str, field: Field) -> str:
 def extract(pages: DataFrame, html: str = "html", examples: list[str] | None = None) -> DataFrame:
     """Adds the main text of each page as `text`, replacing a column of that name.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments go. Blocks of
+    Menus, headers, footers, sidebars, notices, adverts, scripts, styles and reader comments go, and so do forms to fill
+    in, but not a text that a form only surrounds. Blocks of
     text keep their order, one to a line, with character references decoded and white space inside a block made one
     space. Null and empty pages have an empty text. The field learns from `examples`, pages whose elements are
     marked `main` or `off`, by default those in labelled_pages.html; it decides by the elements around a block and

@@ -36,6 +36,26 @@ def test_head_without_end():
     assert [x[0] for x in pages.blocks("<head><noscript><img src=x><body><p>One.")] == ["One."]
 
 
+def test_forms():
+    """Forms to fill in go; a text inside a form that spans the page, or its column, stays."""
+    field = pages.Field([pages.labelled(x) for x in pages.example_pages()])
+    story = "<h1>Rain at last</h1><p>After nine dry weeks it rained all night, and the wells are full again.</p><p>Farmers danced.</p>" \
+        "<p>The mayor lifted the ban on watering gardens, though only for the mornings and not on Sundays.</p>"
+    want = [x for x in re.split(r"<[^>]*>", story) if x]
+    top, end = '<div id="nav"><a href="/">Home</a></div>', '<div class="footer"><p>All rights reserved.</p></div>'
+    sign_up = '<form action="/join"><p>Join our list and get the news by mail every week.</p><label>Address</label><input name="a">' \
+        "<select><option>Daily<option>Weekly</select><textarea>Hello</textarea><button>Send</button></form>"
+    for body in (
+        f'<form id="form1">{top}<div id="content">{story}</div>{end}</form>',
+        f"<form>{top}<div><div>{story}</div></div>{end}</form>",
+        f"{top}<form><article>{story}</article></form>{end}",
+        f"{top}<article>{story}{sign_up}</article>{end}",
+        f"{top}<article>{story}</article>{sign_up}{end}",
+        f'<form id="form1">{top}<div class="content">{story}</div><div class="newsletter"><p>Join our list.</p></div>{end}</form>',
+    ):
+        assert pages.main_text(f"<html><head></head><body>{body}</body></html>", field).split("\n") == want, body
+
+
 def test_articles_of_the_test_data(spark, data_dir):
     """In the test data, the main text of a page is its article element."""
     import html
