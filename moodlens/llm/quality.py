@@ -1,4 +1,4 @@
-"""Quality rules on whole texts: length, symbols, and how much of a text repeats itself."""
+"""Quality rules on whole texts: length, and how much of a text repeats itself."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from moodlens.llm.columns import Own
 #: Largest share of a text's word characters that may lie in repeated n-grams, by n, and in repeated lines.
 NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 LINE_SHARE = 0.20
-#: Most symbols per word; menus, tables and markup have more.
-SYMBOL_SHARE = 0.10
 MIN_WORDS = 20
 BASE_NGRAM, BASE_SHARE = 8, 0.30
 
@@ -107,8 +105,9 @@ def quality(docs: DataFrame, text: str = "text", keep: tuple | None = None) -> D
     Returns the columns in keep (all by default) and a struct `quality`: the counts, base_failed (too few words, or
     over 30% of the words in 8-word windows that occur twice or more) and kept. A document is kept unless base_failed,
     or unless repetition coverage is too high: characters in later occurrences of repeated n-grams of 5 to 10 words
-    (rolling hashes), or in lines equal to an earlier one, above the shares set above; or if it is full of symbols. Null counts as an empty text,
-    which fails for its length. An existing column `quality` is replaced.
+    (rolling hashes), or in lines equal to an earlier one, above the shares set above. Symbols are counted but not
+    judged: clean tables and code have as many as junk. Null counts as an empty text, which fails for its length. An
+    existing column `quality` is replaced.
     """
     own = Own(docs)
     names = [c for c in keep or docs.columns if c != "quality"]
@@ -117,7 +116,6 @@ def quality(docs: DataFrame, text: str = "text", keep: tuple | None = None) -> D
     q = F.col("quality")
     base = (q.n_words < MIN_WORDS) | (100 * q.n_repeat_words > int(100 * BASE_SHARE) * q.n_words)
     unfit = q.dup_line_chars > LINE_SHARE * q.word_chars
-    unfit = unfit | (q.n_symbols > SYMBOL_SHARE * q.n_words)
     for i, share in enumerate(NGRAM_SHARE.values()):
         unfit = unfit | (q.dup_ngram_chars[i] > share * q.word_chars)
     judged = found.withColumn("quality", q.withField("base_failed", base).withField("kept", ~base & ~unfit))

@@ -35,5 +35,15 @@ def test_ngram_coverage(spark, prose):
     assert measured.dup_ngram_chars == [once, once, 0, 0, 0, 0]
 
 
+def test_technical_text_is_kept(spark):
+    """Tables, code and price lists are full of symbols and yet clean."""
+    names = "bolt nut washer screw hinge nail hook bracket rivet clamp".split()
+    table = "| part | size | price |\n| --- | --- | --- |\n" + "\n".join(f"| {x} | {k} mm | ${k + 3}.50 |" for k, x in enumerate(names))
+    code = "\n".join(f"if (*{x} & {k}) {{ #{x} <{k}> }}" for k, x in enumerate(names))
+    prices = "\n".join(f"* {x}: ${k}.20, {k + 5}% off" for k, x in enumerate(names))
+    got = quality(spark.createDataFrame([(table,), (code,), (prices,)], "text string")).collect()
+    assert [r.text for r in got if not r.quality.kept] == []
+
+
 def test_empty_table(spark):
     assert quality(spark.createDataFrame([], "text string")).count() == 0
