@@ -8,8 +8,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from pyspark.sql import SparkSession
 
-from moodlens import schemas
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,24 +37,3 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="case-", dir="/tmp")
-
-
-def write_tables(spark, folder, tables: dict):
-    """Write small tables as <name>.parquet files with the declared schemas."""
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
-    return folder
-
-
-ARTICLE_KEYS = schemas.ARTICLE_COLUMNS
-
-
-def article(record_id, source="a.com.tr", themes="ECON_X", organizations=None, extras=None, tone="1",
-            url=None, persons=None, names=None, partition_date=None):
-    """One article row; partition_date defaults to the record's own date."""
-    import datetime as dt
-
-    pd = partition_date or dt.date(int(record_id[:4]), int(record_id[4:6]), int(record_id[6:8]))
-    tone_raw = None if tone is None else f"{tone},0,0"
-    url = url if url is not None else (f"https://www.{source}/{record_id}" if source else None)
-    return (record_id, pd, url, source, themes, persons, organizations, names, extras, tone_raw)

@@ -8,7 +8,7 @@ worked out by hand from the rules.
 import math
 
 import pytest
-from conftest import article, write_tables
+from article_tables import article, write_tables
 
 from moodlens.plans import jobs
 
