@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import bpe, embeddings, lines, mixing, pages, perplexity, quality, simhash, tokens
+from moodlens.llm import alignment, bpe, embeddings, lines, mixing, packing, pages, perplexity, quality, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -74,3 +74,19 @@ def judge_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of each document under a model of text labelled as good, and whether it is within its language's limit."""
     good = _read(spark, base_dir, "labels").where("quality = 1").select("doc_id")
     return perplexity.judge(_read(spark, base_dir, "documents"), good)
+
+
+def align_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are in all documents."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.align(_read(spark, base_dir, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "n_overlaps")
+
+
+def pack_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each document, or of its pieces, in training sequences of 2,048 tokens."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_read(spark, base_dir, "documents"), file)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
