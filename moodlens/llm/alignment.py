@@ -46,7 +46,7 @@ def merged(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(vals, first) if len(first) else vals
 
 
-def product(a: Csr, b: Csr, n_cols: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def product(a: Csr, b: Csr, n_cols: int, most: int = PRODUCT) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The matrix product a * b by Gustavson's rule, as (rows, cols, vals), some rows at a time.
 
     Row i of the result is the sum of the rows of b that row i of a names, each times a's value there.
@@ -55,7 +55,7 @@ def product(a: Csr, b: Csr, n_cols: int) -> Iterator[tuple[np.ndarray, np.ndarra
     before = np.concatenate([[0], np.cumsum(size)])
     by_row, start = before[a.starts], 0
     while start < len(a.starts) - 1:
-        stop = max(np.searchsorted(by_row, by_row[start] + PRODUCT, side="right") - 1, start + 1)
+        stop = max(np.searchsorted(by_row, by_row[start] + most, side="right") - 1, start + 1)
         own = slice(a.starts[start], a.starts[stop])
         each, begins = size[own], b.starts[a.cols[own]]
         taken = np.arange(each.sum()) + np.repeat(begins - (np.cumsum(each) - each), each)
@@ -117,7 +117,8 @@ def ids_of(byte_file: str, piece_file: bytes) -> int:
     return max(len(byte_coder(byte_file).pieces), len(piece_coder(piece_file).pieces))
 
 
-def aligned(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def aligned(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: bytes, schema: pa.Schema,
+            block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Align the texts of the second column, block by block; the first column names the document."""
     one, two = byte_coder(byte_file), piece_coder(piece_file)
     n_ids = ids_of(byte_file, piece_file)
@@ -160,10 +161,10 @@ def aligned(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: bytes
             ids.append(id.as_py())
             waiting.append(text)
             step_bytes += len(text)
-            if step_bytes >= STEP_BYTES:
+            if step_bytes >= min(STEP_BYTES, block_bytes):
                 steps.append(step(waiting))
                 held, waiting, step_bytes = held + step_bytes, [], 0
-            if held >= BLOCK_BYTES:
+            if held >= block_bytes:
                 yield block()
                 ids, steps, held, done = [], [], 0, done + 1
     if waiting:
@@ -216,7 +217,8 @@ def weighed(block: pa.Table, found: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array(row["ids"], schema.field(0).type), *map(pa.array, columns.values())], schema=schema)
 
 
-def align(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text", id: str = "doc_id") -> DataFrame:
+def align(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text", id: str = "doc_id",
+          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Align a byte-level tokenizer (a) with a sentence-piece one (b) on every whole text; one row per row of docs.
 
     Both encode the text after one space, without special tokens. Offsets at which tokens of both end cut the text
@@ -246,7 +248,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text",
         T.StructField("block", T.LongType()), T.StructField("ids", T.ArrayType(kind)), T.StructField("pairs", T.ArrayType(T.LongType())),
         T.StructField("holders", T.ArrayType(T.LongType())), *[T.StructField(n, T.BinaryType()) for n in KEPT]])
     blocks = materialize(table.mapInArrow(
-        partial(aligned, byte_file=files[0], piece_file=files[1], schema=to_arrow_schema(kept)), kept))
+        partial(aligned, byte_file=files[0], piece_file=files[1], schema=to_arrow_schema(kept), block_bytes=block_bytes), kept))
     listed = blocks.select("block", "holders", F.posexplode("pairs").alias("place", "pair")).select(
         "block", "place", "pair", F.get("holders", F.col("place")).alias("n"))
     counts = materialize(listed.groupBy("pair").agg(F.sum("n").alias("count")))

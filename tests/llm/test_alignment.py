@@ -42,17 +42,25 @@ def brute(texts, folder):
             for (parts, over), doc in zip(docs, links)]
 
 
-@pytest.mark.parametrize("sizes", [(1 << 19, 4 << 20, 1 << 21), (50, 200, 7)])
-def test_same_as_comparing_all_tokens(spark, prose, monkeypatch, sizes):
-    for name, size in zip(("STEP_BYTES", "BLOCK_BYTES", "PRODUCT"), sizes):
-        monkeypatch.setattr(alignment, name, size)
+@pytest.mark.parametrize("most", [1, 10, 1 << 21])
+def test_matrix_product(most):
+    rng = np.random.default_rng(most)
+    a, b = rng.integers(0, 3, (9, 7)), rng.integers(0, 3, (7, 5))
+    got = np.zeros((9, 5), int)
+    for rows, cols, vals in alignment.product(*(alignment.csr(*np.nonzero(m), m[np.nonzero(m)], len(m)) for m in (a, b)), 5, most):
+        got[rows, cols] += vals
+    assert (got == a @ b).all()
+
+
+@pytest.mark.parametrize("block_bytes", [4 << 20, 200])
+def test_same_as_comparing_all_tokens(spark, prose, block_bytes):
     texts = [prose(i, 30) for i in range(12)] + [
         "", None, " ", "  two  spaces ", "\n\n\tx", "It's naïve — 漢字 かな 🙂👩‍👩‍👧 İstanbul", "<|endoftext|> <s> </s> <unk>", "▁x ▁", "a\u0000b",
         "a" * 999, "xyz" * 400, " " * 333, "the cat sat on the mat", "the cat sat on the mat"]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     folder = os.environ["TOKENIZER_DIR"]
     got = alignment.align(spark.createDataFrame(rows + [rows[0]], "doc_id long, text string, n_a string").repartition(3),
-                          f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").collect()
+                          f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", block_bytes=block_bytes).collect()
     want = brute([t or "" for t in texts + [texts[0]]], folder)
     assert len(got) == len(want)
     for row in got:
