@@ -129,9 +129,8 @@ def aligned(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: bytes
     def step(texts: list[str]) -> dict:
         """Align some documents, laid one after the other."""
         a, b = [one.ids(" " + t) if t else [] for t in texts], two.ids(texts)
-        for i, t in enumerate(texts):
-            whole = (" " + t).encode()
-            if not t or any(b"".join(map(c.pieces.__getitem__, x)) != whole for c, x in ((one, a[i]), (two, b[i]))):
+        for i, t in enumerate(texts):  # byte-level tokens always give their text back
+            if not t or b"".join(map(two.pieces.__getitem__, b[i])) != (" " + t).encode():
                 a[i], b[i] = [], []
         n_a, n_b = (np.array(list(map(len, x)), np.int64) for x in (a, b))
         a, b = flat(a), flat(b)

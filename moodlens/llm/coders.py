@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -65,4 +66,4 @@ piece_coder = lru_cache(2)(PieceCoder)
 
 def flat(lists: list[list[int]]) -> np.ndarray:
     """Lists of ids one after the other."""
-    return np.fromiter((i for x in lists for i in x), np.int64, sum(map(len, lists)))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
