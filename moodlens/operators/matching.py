@@ -136,16 +136,22 @@ def hits_of(text: str, entries: list[Entry], context_pattern: str | None = None,
     Context is the shared context pattern or the company's own ticker, lower case, as a whole word. Without
     context_pattern no entry needs any. The text must be a column of its own: it is read once per test.
     """
-    text, dictionary = F.col(text), dictionary_array(entries, context_pattern, boundary)
+    text = F.col(text)
+    return F.filter(
+        near(text, entries, context_pattern, boundary),
+        lambda e: passes(text, e["tests"]) & (e["context"].isNull() | passes(text, e["context"])),
+    )
+
+
+def near(text: Column, entries: list[Entry], context_pattern: str | None = None, boundary: str = "ascii") -> Column:
+    """The entries that a text may hold, as it has the first characters of one of their literals; all others can't match."""
+    dictionary = dictionary_array(entries, context_pattern, boundary)
     at, always = entries_by_head(entries)
     heads = F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * HEAD}))"), F.lit(1))
     known = F.array_intersect(heads, F.lit(list(at)).cast("array<string>"))
     places = F.from_json(F.lit(json.dumps(at)), "map<string, array<int>>")
-    near = F.array_union(F.flatten(F.transform(known, lambda h: places[h])), F.lit(always).cast("array<int>"))
-    return F.filter(
-        F.transform(near, lambda i: F.get(dictionary, i)),
-        lambda e: passes(text, e["tests"]) & (e["context"].isNull() | passes(text, e["context"])),
-    )
+    found = F.array_union(F.flatten(F.transform(known, lambda h: places[h])), F.lit(always).cast("array<int>"))
+    return F.transform(found, lambda i: F.get(dictionary, i))
 
 
 def entries_by_head(entries: list[Entry]) -> tuple[dict[str, list[int]], list[int]]:
@@ -208,17 +214,18 @@ def match_plain_and_context(
 def field_flags(df: DataFrame, entries: list[Entry], keep: list[str], boundary: str = "ascii") -> DataFrame:
     """One row per (row, entry) matching within at least one single field, with a flag per field.
 
-    Each field is lower-cased on its own; a flag is NULL when its field is NULL.
+    Each field is lower-cased on its own; a flag is NULL when its field is NULL. What matches a field leaves its first
+    characters in the joined text, too: one search there finds the few entries to test field by field.
     """
-    lowered = df.select(*keep, *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
+    lowered = df.select(*keep, tx.search_text().alias("_text"), *[tx.lower_text(f).alias(f"_f_{f}") for f, _, _ in tx.FIELD_FLAGS])
+    lowered = lowered.withColumn("_near", near(F.col("_text"), entries, boundary=boundary))
 
     def flagged(e: Column) -> Column:
         flags = [passes(F.col(f"_f_{f}"), e["tests"]).alias(name) for f, name, _ in tx.FIELD_FLAGS]
         return F.struct(e["label"].alias("label"), e["origin"].alias("origin"), *flags)
 
     names = [name for _, name, _ in tx.FIELD_FLAGS]
-    all_flags = F.transform(dictionary_array(entries, boundary=boundary), flagged)
-    found = F.filter(all_flags, lambda m: F.greatest(*[m[n] for n in names]))
+    found = F.filter(F.transform("_near", flagged), lambda m: F.greatest(*[m[n] for n in names]))
     return lowered.select(*keep, F.explode(found).alias("_m")).select(*keep, "_m.label", "_m.origin", *[f"_m.{n}" for n in names])
 
 

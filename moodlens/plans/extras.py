@@ -12,7 +12,7 @@ from moodlens.operators import ranking as rk
 from moodlens.operators.domains import with_registered_domain
 from moodlens.operators.graph import pair_stats
 from moodlens.operators.outlets import primary_country
-from moodlens.operators.matching import dictionary_array, hits_of, match_entities, match_plain_and_context
+from moodlens.operators.matching import hits_of, match_entities, match_plain_and_context, near
 from moodlens.operators.prepare import topic_condition, usable_rows, window_condition
 from moodlens.operators.util import scopes_frame
 from moodlens.plans.reports import ranking_grid
@@ -43,7 +43,7 @@ def cross_field_matches(s: Setup) -> DataFrame:
         in_field = F.greatest(*[F.coalesce(passes(F.col(f"_f_{f}"), e["tests"]), F.lit(False)) for f, _, _ in tx.FIELD_FLAGS])
         return F.struct(e["label"].alias("label"), passes(F.col("_text"), e["tests"]).alias("t"), in_field.alias("f"))
 
-    hits = lowered.select(F.explode(F.transform(dictionary_array(s.gauge_entries), flagged)).alias("_m")).select("_m.*")
+    hits = lowered.select(F.explode(F.transform(near(F.col("_text"), s.gauge_entries), flagged)).alias("_m")).select("_m.*")
     counts = hits.groupBy("label").agg(
         F.count_if("t").alias("n_text"), F.count_if("f").alias("n_field"), F.count_if(F.col("t") & ~F.col("f")).alias("n_cross")
     )

@@ -26,6 +26,7 @@ from moodlens.operators import history as hs
 from moodlens.operators import outlets as ol
 from moodlens.operators import quality as ql
 from moodlens.operators.util import materialize, pairs_frame
+from moodlens.plans import archive as ar
 from moodlens.plans import extras as ex
 from moodlens.plans import reports as rp
 from moodlens.plans.setup import load_setup
@@ -243,7 +244,7 @@ def ranking_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, scope:
     rows = materialize(rows)
     stamped = rows.withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("ranking"))
     texts = dgt.ranking_digest(rows).withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("digest"))
-    sk.write_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
+    sk.merge_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
     return rows
 
 
@@ -259,7 +260,7 @@ def gauge_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir:
     rows = materialize(rows)
     stamped = rows.withColumn("as_of", F.lit(tx.to_timestamp(as_of))).withColumn("kind", F.lit("gauge"))
     texts = dgt.gauge_digest(stamped, by=["as_of"]).withColumn("kind", F.lit("digest"))
-    sk.write_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
+    sk.merge_reports(stamped.unionByName(texts, allowMissingColumns=True), out_dir or sk.default_store(spark, "moodlens/reports"))
     return rows
 
 
@@ -661,6 +662,16 @@ def write_reports(spark: SparkSession, base_dir: str, first_day=None, last_day=N
     return sk.read_reports(spark, path)
 
 
+def archive_reports(spark: SparkSession, base_dir: str, first_day=None, last_day=None, out_dir: str | None = None) -> DataFrame:
+    """Save the full document behind every scheduled report of a range; returns the archive's entries, one row each."""
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    first_day, last_day = _range(s, first_day, last_day)
+    path = out_dir or sk.default_store(spark, "moodlens/archive")
+    sk.write_archive(ar.documents(s, first_day, last_day), path)
+    return ar.entries(sk.read_archive(spark, path))
+
+
 def upsert_reports(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Store the first part of the range, then merge a batch overlapping it and covering the rest."""
     import uuid

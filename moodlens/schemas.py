@@ -75,3 +75,14 @@ REPORT_FIELDS = (
 )
 REPORTS = T.StructType([T.StructField(n, t) for n, t in REPORT_FIELDS])
 REPORT_COLUMNS = tuple(n for n, _ in REPORT_FIELDS)
+
+# The full document behind one report: what it was computed with, its totals and outcome, and the statistics of every
+# keyword or company. A gauge document covers both scopes, so its own scope is null.
+DOCUMENTS = """
+    kind string, as_of timestamp, scope string, direction string,
+    parameters struct<hours int, tone_limit double, min_articles int, quorum int, length int>,
+    totals struct<n_articles bigint, n_labels bigint>,
+    gauges array<struct<scope string, current double, n_articles bigint, n_keywords bigint, n_keywords_total bigint, band int, dial double>>,
+    status string, reason string, count bigint,
+    entries array<struct<scope string, label string, n_articles bigint, avg_tone double, n_domains bigint, top_domain string, rank int>>
+"""

@@ -7,6 +7,8 @@ that a rerun after a failure gives the same result instead of duplicates.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,29 +55,38 @@ def _report_frame(df: DataFrame) -> DataFrame:
 def write_reports(df: DataFrame, path: str, tag_format: str = "yyyyMMdd_HHmm") -> None:
     """Write report records as JSON partitioned by kind and time tag.
 
-    Records already stored under the same tag stay, but for those of the batch's report times, scopes and
-    directions, so that reports of one time keep each other's records and a repeat changes nothing. NULL fields are
-    written as null, not left out.
+    A batch replaces exactly the (kind, tag) partitions it contains and leaves all others, so a repeat changes nothing.
+    NULL fields are written as null, not left out.
+    """
+    _write_partitions(_report_frame(df).withColumn("tag", F.date_format("as_of", tag_format)), path, "kind", "tag")
+
+
+def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+    writer.partitionBy(*by).json(path)
+
+
+def merge_reports(df: DataFrame, path: str) -> None:
+    """Write one run's report records and post texts, keeping those of other runs for the same time.
+
+    Stored records of the batch's report times go where kind, scope and direction are those of a new record. A ranking
+    also replaces its own post text; if it was skipped this time, the old text is withdrawn (written as null).
     """
     spark = df.sparkSession
-    out = materialize(_report_frame(df).withColumn("tag", F.date_format("as_of", tag_format)))
-    group = ["tag", "as_of", "scope", "direction"]
+    out = materialize(_report_frame(df).withColumn("tag", F.date_format("as_of", "yyyyMMdd_HHmm")))
     stored = _stored_reports(spark, path)
     if stored is not None:
-        same = F.lit(True)
-        for c in group:
-            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-        replaced = out.select(*[F.col(c).alias(f"_{c}") for c in group]).distinct()
-        touched = [r.tag for r in out.select("tag").distinct().collect()]  # report times of one batch
-        kept = stored.where(F.col("tag").isin(touched)).join(replaced, same, "left_anti")
-        out = out.unionByName(materialize(kept.select(*out.columns)))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("kind", "tag")
-        .json(path)
-    )
+        keys = ["kind", "tag", "as_of", "scope", "direction"]
+        replaced = out.select(*keys)
+        texts = replaced.where("kind = 'ranking'").withColumn("kind", F.lit("digest"))
+        replaced = replaced.unionByName(texts).distinct().toDF(*[f"_{k}" for k in keys])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        near = stored.join(replaced.select("_kind", "_tag"), (F.col("kind") == F.col("_kind")) & (F.col("tag") == F.col("_tag")), "left_semi")
+        kept = near.join(replaced, same, "left_anti")
+        fresh = out.where("kind = 'digest'").select(*keys).distinct().toDF(*[f"_{k}" for k in keys])
+        withdrawn = near.where("kind = 'digest'").join(replaced, same, "left_semi").join(fresh, same, "left_anti")
+        out = materialize(out.unionByName(kept).unionByName(withdrawn.withColumn("text", F.lit(None).cast("string"))))
+    _write_partitions(out, path, "kind", "tag")
 
 
 def _stored_reports(spark: SparkSession, path: str) -> DataFrame | None:
@@ -94,11 +105,26 @@ REPORT_JSON_SCHEMA = (
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Everything in a report folder, with the declared schema."""
-    df = spark.read.schema(REPORT_JSON_SCHEMA).json(path)
+    """Everything in a report folder, with the declared schema; withdrawn post texts are left out."""
+    df = spark.read.schema(REPORT_JSON_SCHEMA).json(path).where("kind <> 'digest' or text is not null")
     return df.select("kind", "tag", *[n for n in schemas.REPORT_COLUMNS if n != "kind"], "text")
 
 
+def write_archive(documents: DataFrame, path: str) -> None:
+    """Write one JSON document per row, each in a folder of its own by kind, scope, direction and minute.
+
+    Saving a document replaces only that document. NULL fields are written as null.
+    """
+    named = documents.withColumns({
+        "document": F.concat_ws("_", "kind", "scope", "direction"), "minute": F.date_format("as_of", "yyyyMMdd_HHmm")})
+    _write_partitions(named.repartition("document", "minute"), path, "document", "minute")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All documents of an archive, one row each."""
+    return spark.read.schema(schemas.DOCUMENTS).json(path).drop("document", "minute")
+
+
 def upsert_reports(batch: DataFrame, store: str) -> DataFrame:
     """Merge a batch into a report store, replacing each (slot, as_of) group as a whole.
 
