@@ -9,6 +9,8 @@ is given. Range jobs default to every partition date present in the table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ from moodlens.operators.util import materialize, pairs_frame
 from moodlens.plans import archive as ar
 from moodlens.plans import extras as ex
 from moodlens.plans import reports as rp
+from moodlens.plans import totals as tt
 from moodlens.plans.setup import load_setup
 from moodlens.sources import sinks as sk
+from moodlens.sources import snapshots
 from moodlens.sources import tables as tb
 
 DEFAULT_AS_OF = "2025-09-15 07:00:00"
@@ -672,6 +676,15 @@ def archive_reports(spark: SparkSession, base_dir: str, first_day=None, last_day
     return ar.entries(sk.read_archive(spark, path))
 
 
+def update_report_totals(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the hourly totals behind all gauges and rankings up to date; reads only new or changed delivery dates."""
+    utc(spark)
+    s = load_setup(spark, base_dir)
+    store = store or sk.default_store(spark, f"moodlens/totals_{hashlib.sha1(base_dir.encode()).hexdigest()[:12]}")
+    tt.update(s, store)
+    return snapshots.read(spark, store, tt.TOTALS)
+
+
 def upsert_reports(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Store the first part of the range, then merge a batch overlapping it and covering the rest."""
     import uuid

@@ -197,22 +197,24 @@ def scheduled(s: Setup, slots: list[dict], first_day, last_day) -> DataFrame:
 
 
 def window_stats(s: Setup, first_day, last_day, slots: list[dict] | None = None,
-                 hours: int = config.WINDOW_HOURS, use_partitions: bool = True) -> DataFrame:
+                 hours: int = config.WINDOW_HOURS, use_partitions: bool = True, hits: DataFrame | None = None) -> DataFrame:
     """Statistics of every scheduled window of the range, for both report kinds.
 
     Keys: slot, kind, as_of, scope, label. Gauge windows carry avg_tone and
     n_articles; ranking windows (only the slot's scope) also distinct domains
-    and the largest domain.
+    and the largest domain. With ``hits``, in the form of ``hourly_hits``, no article is read.
     """
     slots = slots if slots is not None else schedule_rows(s)
-    source = range_prune(s.articles, first_day, last_day, hours) if use_partitions else s.articles
+    if hits is None:
+        source = range_prune(s.articles, first_day, last_day, hours) if use_partitions else s.articles
+        hits = hourly_hits(s, source, slots, use_partitions)
     start = F.col("as_of") - F.make_dt_interval(F.lit(0), F.lit(hours))
     windows = scheduled(s, slots, first_day, last_day).select(
         "slot", "kind", "slot_scope", "as_of", F.explode(F.sequence(F.to_date(start), F.to_date("as_of"))).alias("day"),
         F.date_format(start, tx.STAMP_FORMAT).alias("from"), F.date_format("as_of", tx.STAMP_FORMAT).alias("to"),
     )
     return (
-        hourly_hits(s, source, slots, use_partitions).join(windows, ["kind", "day"])
+        hits.join(windows, ["kind", "day"])
         .where(F.col("hour").between(F.col("from"), F.col("to")))
         .where((F.col("kind") != "ranking") | (F.col("scope") == F.col("slot_scope")))
         .groupBy("slot", "kind", "as_of", "scope", "label")

@@ -13,10 +13,10 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodlens import schemas
 from moodlens.operators.util import materialize
+from moodlens.sources import snapshots
 
 
 def default_store(spark: SparkSession, name: str) -> str:
@@ -128,27 +128,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def upsert_reports(batch: DataFrame, store: str) -> DataFrame:
     """Merge a batch into a report store, replacing each (slot, as_of) group as a whole.
 
-    The store is partitioned by ``as_of_day``. The stored groups to keep and
-    the batch are staged in a new folder, then swapped in with a dynamic
-    partition overwrite: a failed merge leaves the store unchanged, and
-    repeating a merge changes nothing.
+    The store is kept by day; only the batch's days are read and written. They change all at once: a failed merge leaves
+    the store unchanged, and repeating a merge changes nothing.
     """
-    from moodlens.streaming.store import read_store, replace_partitions
-
-    spark = batch.sparkSession
-    batch = batch.select(*schemas.REPORT_COLUMNS).withColumn("as_of_day", F.to_date("as_of"))
-    stored = read_store(spark, store, schemas.REPORTS)
-    kept = None
-    if stored is not None:
-        days = batch.select(F.col("as_of_day").alias("as_of_day")).distinct()
-        batch_keys = batch.select(F.col("slot").alias("slot"), F.col("as_of").alias("as_of")).distinct()
-        kept = (
-            stored.withColumn("as_of_day", F.to_date("as_of"))
-            .join(days, "as_of_day", "left_semi")
-            .join(batch_keys, ["slot", "as_of"], "left_anti")
-        )
-    replace_partitions([kept, batch], store, "as_of_day", STORE_SCHEMA)
-    return spark.read.schema(schemas.REPORTS).parquet(store).select(*schemas.REPORT_COLUMNS)
-
-
-STORE_SCHEMA = T.StructType(list(schemas.REPORTS.fields) + [T.StructField("as_of_day", T.DateType())])
+    snapshots.merge(batch.select(*schemas.REPORT_COLUMNS), store, ["slot", "as_of"], F.to_date("as_of"), schemas.REPORTS)
+    return snapshots.read(batch.sparkSession, store, schemas.REPORTS)

@@ -3,23 +3,24 @@
 Window statistics reuse the batch range plan row for row: every usable record
 is matched once and counted in each scheduled window that contains it, by
 record time only. The aggregation is stateful, with a watermark on the
-window's report time, and runs in update mode: each micro-batch emits the
-complete new values of the groups it changed, and ``foreachBatch`` replaces
-them by key in a store. Replaying a batch after a failure rewrites the same
-values, so with the query checkpoint the result is exactly-once, and the store
-is complete after the last batch even though finite input never closes its
-newest windows.
+window's report time. Each window's rows are appended once, when the watermark
+has passed its report time, and never change afterwards.
 
 Rows whose report time falls behind the watermark (the newest report time seen
 minus ``lateness`` plus the window length) are dropped by Spark, so only
 records older than the newest record time minus ``lateness`` can be lost.
+
+A stream that goes on keeps its newest windows open. At the end of finite input
+``close`` closes those of the days seen so far: a closing mark, read as a small
+stream of its own, moves the watermark to the end of the last day. Records that
+arrive later for these days count as late; the windows of later days stay open.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,40 +29,18 @@ from pyspark.sql import types as T
 from moodlens import config, schemas
 from moodlens.functions import text as tx
 from moodlens.operators.prepare import topic_condition
+from moodlens.operators.util import materialize
 from moodlens.plans import reports as rp
 from moodlens.plans.setup import load_setup
-from moodlens.sources import sinks
-from moodlens.streaming.store import read_store, upsert
+from moodlens.sources import sinks, snapshots
+from moodlens.streaming.store import read_store
 
 DEFAULT_LATENESS_HOURS = 6
 
-STATS = T.StructType(
-    [
-        T.StructField("slot", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("as_of", T.TimestampType()),
-        T.StructField("scope", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("n_articles", T.LongType()),
-        T.StructField("avg_tone", T.DoubleType()),
-        T.StructField("n_domains", T.LongType()),
-        T.StructField("top_domain", T.StringType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
 STATS_KEYS = ["slot", "kind", "as_of", "scope", "label"]
-DAY_MARK = "_day"
+STATS = "slot string, kind string, as_of timestamp, scope string, label string, n_articles bigint, avg_tone double, n_domains bigint, top_domain string"
 
-VOLUME = T.StructType(
-    [
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("scope", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_on_topic", T.LongType()),
-        T.StructField("n_usable", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
+VOLUME = "hour timestamp, scope string, n_rows bigint, n_on_topic bigint, n_usable bigint"
 
 
 def article_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -80,6 +59,12 @@ def article_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
+def arrived(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """The files that article_stream would read, as a table."""
+    reader = spark.read.schema(schemas.ARTICLES)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}" if file_glob else folder)
+
+
 def work_dir(spark: SparkSession, name: str, source: str) -> str:
     """A folder for a stream's store and checkpoint, under the session's shared checkpoint folder.
 
@@ -96,22 +81,23 @@ def work_dir(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(root, "streams", f"{name}_{tag}")
 
 
-def _stats_stream(s, stream: DataFrame, slots: list[dict], lateness_hours: float,
-                  hours: int = config.WINDOW_HOURS, day_marks: bool = False) -> DataFrame:
-    hits = rp.window_hits(s, stream, slots, hours)
-    rows = hits.select("slot", "kind", "as_of", "scope", "label", "tone", "domain")
-    if day_marks:
-        rt = tx.record_time()
-        marks = stream.select(rt.alias("_rt")).where(F.col("_rt").isNotNull()).select(
-            F.lit(DAY_MARK).alias("slot"), F.lit(DAY_MARK).alias("kind"),
-            (F.to_date("_rt").cast("timestamp") + F.make_dt_interval(F.lit(1))).alias("as_of"),
-            F.lit(None).cast("string").alias("scope"), F.lit(None).cast("string").alias("label"),
-            F.lit(None).cast("double").alias("tone"), F.lit(None).cast("string").alias("domain"),
-        )
-        rows = rows.unionByName(marks)
+def _stats_stream(s, stream: DataFrame, slots: list[dict], lateness_hours: float, marks: str,
+                  hours: int = config.WINDOW_HOURS, with_days: bool = False) -> DataFrame:
+    """Statistics of each window once it has closed; with_days, also a row without a label for each day's first and last slot."""
+    rows = rp.window_hits(s, stream, slots, hours).select(*STATS_KEYS, "tone", "domain")
+    if with_days:
+        ends = sorted(slots, key=lambda sl: int(sl["hour"]))
+        day = F.to_date(tx.record_time()).cast("timestamp")
+        named = [F.struct(F.lit(sl["slot"]).alias("slot"), F.lit(sl["kind"]).alias("kind"),
+                          (day + F.make_dt_interval(F.lit(0), F.lit(int(sl["hour"])))).alias("as_of")) for sl in (ends[0], ends[-1])]
+        seen = stream.select(F.explode(F.array(*named)).alias("_s")).select("_s.*").where("as_of is not null")
+        rows = rows.unionByName(seen, allowMissingColumns=True)
+    closing = s.spark.readStream.schema("slot string, as_of timestamp").parquet(marks)
     delay = int((lateness_hours + hours) * 3600)
     return (
-        rows.withWatermark("as_of", f"{delay} seconds")
+        rows.unionByName(closing, allowMissingColumns=True)
+        .withWatermark("as_of", f"{delay} seconds")
+        .where(F.col("kind").isNotNull() | F.col("as_of").isNull())  # names as_of, so that marks pass the watermark first
         .groupBy(*STATS_KEYS)
         .agg(
             F.count(F.lit(1)).alias("n_articles"),
@@ -119,13 +105,34 @@ def _stats_stream(s, stream: DataFrame, slots: list[dict], lateness_hours: float
             F.size(F.collect_set("domain")).cast("long").alias("n_domains"),
             F.max("domain").alias("top_domain"),
         )
-        .withColumn("day", F.to_date("as_of"))
     )
 
 
-def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "update") -> None:
+def _mark(spark: SparkSession, marks: str, as_of) -> None:
+    """Add a closing mark: the watermark moves as if a window of this report time had been seen."""
+    spark.createDataFrame([(None, as_of)], "slot string, as_of timestamp").coalesce(1).write.mode("append").parquet(marks)
+
+
+def _append_closed(spark: SparkSession, start, marks: str, articles: DataFrame, lateness_hours: float, close: bool,
+                   hours: int = config.WINDOW_HOURS) -> None:
+    """Run a stream of closed windows to the end of its input; with close, also close the windows of the days it spans.
+
+    start: starts the query, with the same checkpoint each time.
+    """
+    if read_store(spark, marks, "as_of timestamp") is None:
+        _mark(spark, marks, datetime(1970, 1, 1))  # a stream needs its folder
+    start().awaitTermination()
+    if close:
+        last = articles.agg(F.max(tx.record_time())).first()[0]
+        if last is not None:
+            end = datetime(last.year, last.month, last.day) + timedelta(days=1)
+            _mark(spark, marks, end + timedelta(hours=lateness_hours + hours))
+            start().awaitTermination()
+
+
+def _run(query_df: DataFrame, checkpoint: str, on_batch) -> None:
     q = (
-        query_df.writeStream.outputMode(output_mode)
+        query_df.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -137,34 +144,36 @@ def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "upd
 def window_stats_stream(spark: SparkSession, base_dir: str, kind: str,
                         lateness_hours: float = DEFAULT_LATENESS_HOURS, work: str | None = None,
                         source: str | None = None, file_glob: str | None = "articles.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the window statistics stream for one report kind to the end of its input; return the store."""
+                        max_files_per_trigger: int | None = None, close: bool = True) -> DataFrame:
+    """Append the statistics of each closed window of one report kind; returns all appended so far."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     s = load_setup(spark, base_dir)
     slots = [sl for sl in rp.schedule_rows(s) if sl["kind"] == kind]
     source = source or base_dir
     work = work or work_dir(spark, f"{kind}_stats", source)
-    store = os.path.join(work, "store")
-    stream = article_stream(spark, source, file_glob, max_files_per_trigger)
+    store, marks = os.path.join(work, "closed"), os.path.join(work, "marks")
 
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch, store, STATS_KEYS, "day", STATS)
+    def start():
+        stream = article_stream(spark, source, file_glob, max_files_per_trigger)
+        return (
+            _stats_stream(s, stream, slots, lateness_hours, marks).writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True).start(store)
+        )
 
-    _run(_stats_stream(s, stream, slots, lateness_hours), os.path.join(work, "checkpoint"), on_batch)
-    out = read_store(spark, store, STATS)
-    return out if out is not None else spark.createDataFrame([], STATS)
+    _append_closed(spark, start, marks, arrived(spark, source, file_glob), lateness_hours, close)
+    return spark.read.schema(STATS).parquet(store)
 
 
 def stream_keyword_stats(spark: SparkSession, base_dir: str, lateness_hours: float = DEFAULT_LATENESS_HOURS,
                          **kw) -> DataFrame:
-    """Mean tone and hits per gauge slot time, scope and entry, kept current as records stream in."""
+    """Mean tone and hits per gauge slot time, scope and entry, appended once the window has closed."""
     st = window_stats_stream(spark, base_dir, "gauge", lateness_hours, **kw)
     return st.select("slot", "as_of", "scope", "label", F.col("avg_tone").alias("tone_avg"), "n_articles")
 
 
 def stream_entity_stats(spark: SparkSession, base_dir: str, lateness_hours: float = DEFAULT_LATENESS_HOURS,
                         **kw) -> DataFrame:
-    """Hits, mean tone and exact distinct domains per ranking slot time and company, kept current."""
+    """Hits, mean tone and exact distinct domains per ranking slot time and company, appended once the window has closed."""
     st = window_stats_stream(spark, base_dir, "ranking", lateness_hours, **kw)
     return st.select("slot", "as_of", "scope", "label", "n_articles", "avg_tone", "n_domains", "top_domain")
 
@@ -191,75 +200,55 @@ def stream_hourly_volume(spark: SparkSession, base_dir: str, lateness_hours: flo
         .groupBy(F.window("record_time", "1 hour").alias("w"), "scope")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("_on").alias("n_on_topic"), F.count_if("_ok").alias("n_usable"))
         .select(F.col("w.start").alias("hour"), "scope", "n_rows", "n_on_topic", "n_usable")
-        .withColumn("day", F.to_date("hour"))
     )
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch, store, ["hour", "scope"], "day", VOLUME)
+        snapshots.merge(batch, store, ["hour", "scope"], F.to_date("hour"), VOLUME)
 
     _run(agg, os.path.join(work, "checkpoint"), on_batch)
-    out = read_store(spark, store, VOLUME)
-    out = out if out is not None else spark.createDataFrame([], VOLUME)
-    return out.drop("day")
-
-
-def _reports_for(s, stats: DataFrame, slots: list[dict], pairs: DataFrame) -> DataFrame:
-    """Report records of the given (slot, as_of) pairs from stored window statistics."""
-    spark = s.spark
-    by_slot = {sl["slot"]: sl for sl in slots}
-    rows_g, rows_r = [], []
-    for r in pairs.collect():
-        sl = by_slot.get(r["slot"])
-        if sl is None:
-            continue
-        if sl["kind"] == "gauge":
-            rows_g += [(r["slot"], r["as_of"], sc) for sc in config.SCOPES]
-        else:
-            rows_r.append((r["slot"], r["as_of"], sl["scope"], sl["direction"]))
-    g_grid = spark.createDataFrame(rows_g, "slot string, as_of timestamp, scope string")
-    r_grid = spark.createDataFrame(rows_r, "slot string, as_of timestamp, scope string, direction string")
-    st = stats.join(pairs, ["slot", "as_of"], "left_semi").drop("day")
-    return rp.gauge_records(st, g_grid).unionByName(rp.ranking_records(st, r_grid))
+    return snapshots.read(spark, store, VOLUME)
 
 
 def stream_reports(spark: SparkSession, base_dir: str, lateness_hours: float = DEFAULT_LATENESS_HOURS,
                    work: str | None = None, source: str | None = None, file_glob: str | None = "articles.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Scheduled gauges and rankings kept current as records arrive; returns the report store.
+                   max_files_per_trigger: int | None = None, close: bool = True) -> DataFrame:
+    """Scheduled gauges and rankings, each appended once its window has closed; returns all reports so far.
 
-    Each micro-batch updates the window statistics store, then recomputes the
-    reports of the windows it touched, plus every scheduled window of the
-    days seen so far that has no report yet (a window without hits still gets
-    its gauge rows and skip rows), and replaces them by (slot, as_of).
+    A micro-batch brings the complete statistics of the windows it closed, and with them every report time between the
+    last one reported and the newest one closed: times without hits get their gauge and skip rows, too. The reports go to a
+    partition of their own for each batch, so a batch that is repeated after a failure writes the same ones again.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     s = load_setup(spark, base_dir)
     slots = rp.schedule_rows(s)
     source = source or base_dir
     work = work or work_dir(spark, "reports", source)
-    stats_path, reports_path = os.path.join(work, "stats"), os.path.join(work, "reports")
-    stream = article_stream(spark, source, file_glob, max_files_per_trigger)
+    store, marks = os.path.join(work, "reports"), os.path.join(work, "marks")
+    kept = T.StructType([*schemas.REPORTS.fields, T.StructField("batch", T.LongType())])
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert(batch, stats_path, STATS_KEYS, "day", STATS)
-        stats = read_store(spark, stats_path, STATS)
-        if stats is None:
-            return
-        span = stats.where(F.col("kind") == DAY_MARK).agg(F.min("as_of"), F.max("as_of")).first()
-        if span[0] is None:
+        closed = materialize(batch)
+        first, last = closed.agg(F.min("as_of"), F.max("as_of")).first()
+        if last is None:
             return
-        first, last = (span[0] - timedelta(days=1)).date(), (span[1] - timedelta(days=1)).date()
-        g_all, r_all = rp.slot_grid(s, slots, first, last)
-        every = g_all.select("slot", "as_of").distinct().unionByName(r_all.select("slot", "as_of"))
-        done = read_store(spark, reports_path, schemas.REPORTS)
-        missing = every if done is None else every.join(done.select("slot", "as_of").distinct(), ["slot", "as_of"], "left_anti")
-        touched = batch.where(F.col("kind") != DAY_MARK).select("slot", "as_of").distinct().join(every, ["slot", "as_of"], "left_semi")
-        pairs = touched.unionByName(missing).distinct()
-        recs = _reports_for(s, stats.where(F.col("kind") != DAY_MARK), slots, pairs)
-        sinks.upsert_reports(recs, reports_path)
-
-    _run(_stats_stream(s, stream, slots, lateness_hours, day_marks=True), os.path.join(work, "checkpoint"), on_batch)
-    out = read_store(spark, reports_path, schemas.REPORTS)
+        done = read_store(spark, store, kept)
+        before = done and done.where(F.col("batch") < epoch_id).agg(F.max("as_of")).first()[0]
+        due = (F.col("as_of") > before if before else F.col("as_of") >= first) & (F.col("as_of") <= last)
+        gauge_grid, rank_grid = (grid.where(due) for grid in rp.slot_grid(s, slots, before or first, last))
+        stats = closed.where("label is not null")
+        reports = rp.gauge_records(stats, gauge_grid).unionByName(rp.ranking_records(stats, rank_grid))
+        reports.withColumn("batch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store)
+
+    def start():
+        stream = article_stream(spark, source, file_glob, max_files_per_trigger)
+        return (
+            _stats_stream(s, stream, slots, lateness_hours, marks, with_days=True).writeStream.outputMode("append")
+            .foreachBatch(on_batch).option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True).start()
+        )
+
+    _append_closed(spark, start, marks, arrived(spark, source, file_glob), lateness_hours, close)
+    out = read_store(spark, store, kept)
     return out.select(*schemas.REPORT_COLUMNS) if out is not None else spark.createDataFrame([], schemas.REPORTS)
 
 

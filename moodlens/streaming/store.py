@@ -1,24 +1,13 @@
-"""Keyed stores for streaming results: replace rows by key, partition by partition.
-
-A micro-batch of an update-mode aggregation holds the complete new value of
-every group it changed. Writing such a batch replaces those keys and leaves all
-others, so replaying a batch after a failure gives the same store: the writes
-are idempotent, which together with the query's checkpoint makes the output
-exactly-once.
-"""
+"""Reading what streams have written."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The store's rows, or None when it doesn't exist yet. Any other failure to read it is raised.
 
     A store that can't be read must stop the job: taken for empty, it would be overwritten by the next batch.
@@ -29,52 +18,3 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-
-
-def upsert(batch: DataFrame, path: str, keys: list[str], part: str, schema: T.StructType) -> None:
-    """Replace the rows of ``batch``'s keys in the store at ``path``, partitioned by ``part``.
-
-    Only partitions present in the batch are read and rewritten: the stored
-    rows to keep and then the batch are written to a staging folder of this
-    call, and a dynamic partition overwrite swaps those partitions in.
-    """
-    spark = batch.sparkSession
-    cols = [f.name for f in schema.fields]
-    batch = batch.select(*cols)
-    stored = read_store(spark, path, schema)
-    kept = None
-    if stored is not None:
-        parts = batch.select(F.col(part).alias(part)).distinct()
-        batch_keys = batch.select(*[F.col(k).alias(k) for k in keys]).distinct()
-        kept = stored.join(parts, part, "left_semi").join(batch_keys, keys, "left_anti").select(*cols)
-    replace_partitions([kept, batch], path, part, schema)
-
-
-def replace_partitions(parts: list, path: str, part: str, schema: T.StructType) -> None:
-    """Write the union of ``parts`` over their partitions of ``path``, leaving other partitions.
-
-    The pieces are written one after the other to a fresh staging folder, so
-    the store is read completely before any of its files change.
-    """
-    parts = [p for p in parts if p is not None]
-    spark = parts[0].sparkSession
-    staging = path.rstrip("/") + f"._staging_{uuid.uuid4().hex}"
-    for i, piece in enumerate(parts):
-        piece.select(*[f.name for f in schema.fields]).write.mode("overwrite" if i == 0 else "append").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
-    remove_local(staging)
-
-
-def remove_local(folder: str) -> None:
-    """Remove a staging folder this module created, when it is on the local file system."""
-    import shutil
-
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" not in local and os.path.isdir(local):
-        shutil.rmtree(local)

@@ -46,16 +46,39 @@ def _deliver(root, part, incoming):
             shutil.copy(os.path.join(root, part, f), os.path.join(incoming, f"{part}-{f}"))
 
 
-def test_stream_reports_resume_equals_batch(spark, delivered):
+def record_days(s):
+    """First and last day of the record times."""
+    ends = s.articles.agg(F.min("record_id"), F.max("record_id")).first()
+    return [f"{x[:4]}-{x[4:6]}-{x[6:8]}" for x in ends]
+
+
+def test_each_report_is_appended_once_across_a_restart(spark, delivered):
+    """Stopped between two deliveries, with files one by one; closed reports never change, and together equal one batch run."""
     root, tables = delivered
     incoming, work = os.path.join(root, "incoming_reports"), os.path.join(root, "work_reports")
+    run = lambda **more: sj.stream_reports(spark, tables, 24 * 5, work=work, source=incoming, file_glob="*.parquet", **more)
     _deliver(root, "first", incoming)
-    sj.stream_reports(spark, tables, LATE, work=work, source=incoming, file_glob="*.parquet", max_files_per_trigger=1)
+    early = _norm(run(max_files_per_trigger=1, close=False).collect())
     _deliver(root, "second", incoming)
-    got = sj.stream_reports(spark, tables, LATE, work=work, source=incoming, file_glob="*.parquet", max_files_per_trigger=1)
+    got = run()
+    everything = _norm(got.collect())
+    assert early and set(early) < set(everything) and len(set(everything)) == len(everything)
+    assert _norm(run().collect()) == everything
+    s = load_setup(spark, tables)
+    want = rp.rolling_reports(s, *record_days(s), use_partitions=False)
+    assert everything == _norm(want.select(*got.columns).collect())
+
+
+@pytest.mark.parametrize("kind", ["gauge", "ranking"])
+def test_statistics_of_closed_windows(spark, delivered, kind):
+    root, tables = delivered
+    work = os.path.join(root, f"work_{kind}")
+    job = sj.stream_keyword_stats if kind == "gauge" else sj.stream_entity_stats
+    assert job(spark, tables, LATE, work=work, close=False).count() == 0
+    got = job(spark, tables, LATE, work=work)
     s = load_setup(spark, tables)
-    span = got.agg(F.min(F.to_date("as_of")), F.max(F.to_date("as_of"))).first()
-    want = rp.rolling_reports(s, span[0], span[1], use_partitions=False)
+    slots = [sl for sl in rp.schedule_rows(s) if sl["kind"] == kind]
+    want = rp.window_stats(s, *record_days(s), slots, use_partitions=False).withColumn("tone_avg", F.col("avg_tone"))
     assert _norm(got.collect()) == _norm(want.select(*got.columns).collect())
 
 
