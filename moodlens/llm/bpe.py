@@ -24,8 +24,10 @@ from moodlens.llm.tiles import dealt
 #: Bytes of text whose words share one local word list, and hash shards of the global word table.
 BLOCK_BYTES = 8 << 20
 SHARDS = 256
-#: Words a task keeps encoded at a time; beyond that, a word may be encoded again, to the same ids.
-HELD_WORDS = 1 << 20
+#: Bytes of encoded words a task keeps at a time, about; beyond that, a word may be encoded again, to the same ids.
+HELD_BYTES = 64 << 20
+#: What a word takes in memory besides its letters.
+WORD_BYTES = 250
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -93,14 +95,15 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread a task; more would each keep memory of their own
     coder = Tokenizer.from_str(tokenizer)
     known: dict[bytes, list[int]] = {}
-    shard = None
+    shard, held = None, 0
     for batch in batches:
         columns = {"ids": [], "sizes": []}
         for s, data in zip(batch.column("shard").to_pylist(), batch.column("data")):
-            if s != shard or len(known) > HELD_WORDS:
-                shard, known = s, {}
+            if s != shard or held > HELD_BYTES:
+                shard, known, held = s, {}, 0
             words = zstandard.decompress(data.as_py()).split()
             new = [w for w in words if w not in known]
+            held += sum(map(len, new)) + WORD_BYTES * len(new)
             for at in range(0, len(new), 10_000):
                 part = new[at : at + 10_000]
                 found = coder.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -113,8 +116,8 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
              pa.array(columns["sizes"], pa.binary())], ["block", "shard", "data", "sizes"])
 
 
-def joined(table: pa.Table, pieces: list[str], schema: pa.Schema) -> pa.Table:
-    """Join the ids of a block's words back to its documents by position, and the pieces to the ids."""
+def joined(table: pa.Table, pieces: list[str] | None, schema: pa.Schema) -> pa.Table:
+    """Join the ids of a block's words back to its documents by position, and the pieces, if given, to the ids."""
     rows = sorted(table.to_pylist(), key=lambda r: r["shard"])
     if rows[0]["shard"] != -1:
         raise ValueError("documents changed their order while they were encoded: encode a stored table")
@@ -131,17 +134,20 @@ def joined(table: pa.Table, pieces: list[str], schema: pa.Schema) -> pa.Table:
     each = lengths[words]
     ends = np.cumsum(each, dtype=np.int32)
     tokens = ids[np.repeat(starts[words] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
-    piece = np.array(pieces, object)[ids].tolist()
-    text = np.array([" ".join(piece[a : a + n]) for a, n in zip(starts.tolist(), lengths.tolist())], object)
     last = np.cumsum(sizes)
     ends = np.concatenate([[0], ends])
-    decoded = [" ".join(filter(None, text[words[a:b]].tolist())) for a, b in zip((last - sizes).tolist(), last.tolist())]
-    tokens = pa.ListArray.from_arrays(pa.array(ends[np.concatenate([[0], last])], pa.int32()), pa.array(tokens, pa.int32()))
-    return pa.Table.from_arrays([pa.array(rows[0]["ids"], schema.field(0).type), tokens, pa.array(decoded, pa.string())], schema=schema)
+    columns = [pa.array(rows[0]["ids"], schema.field(0).type),
+               pa.ListArray.from_arrays(pa.array(ends[np.concatenate([[0], last])], pa.int32()), pa.array(tokens, pa.int32()))]
+    if pieces:
+        piece = np.array(pieces, object)[ids].tolist()
+        text = np.array([" ".join(piece[a : a + n]) for a, n in zip(starts.tolist(), lengths.tolist())], object)
+        columns.append(pa.array(
+            [" ".join(filter(None, text[words[a:b]].tolist())) for a, b in zip((last - sizes).tolist(), last.tolist())], pa.string()))
+    return pa.Table.from_arrays(columns, schema=schema)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "doc_id") -> DataFrame:
-    """Token ids of every whole text and the text they decode to: (id, tokens, decoded), one row per row of docs.
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "doc_id", decode: bool = True) -> DataFrame:
+    """Token ids of every whole text and, with decode, the text they decode to: (id, tokens, decoded), one row per row of docs.
 
     The result is that of the tokenizers library on each whole text, without added special tokens, for tokenizers
     that never join characters across ASCII white space and have no decoder. Null is an empty text, which has no tokens.
@@ -156,7 +162,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     coder = Tokenizer.from_str(tokenizer)
-    pieces = [coder.id_to_token(i) for i in range(coder.get_vocab_size(with_added_tokens=True))]
+    pieces = [coder.id_to_token(i) for i in range(coder.get_vocab_size(with_added_tokens=True))] if decode else None
     own = Own(docs)
     table = own.df.select(own[id].alias("id"), own[text].cast("binary").alias("data"))
     kind = table.schema["id"].dataType
@@ -167,7 +173,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", id: str = "
     places, words = (table.mapInArrow(partial(split, schema=to_arrow_schema(blocks), places=x), blocks) for x in (True, False))
     words = dealt(words.select("block", "shard", "data"), ["shard"])
     found = words.mapInArrow(partial(encoded, tokenizer=tokenizer), "block long, shard int, data binary, sizes binary")
-    out = T.StructType([T.StructField(id, kind), T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    out = T.StructType([T.StructField(id, kind), T.StructField("tokens", T.ArrayType(T.IntegerType())),
+                        *[T.StructField("decoded", T.StringType())] * decode])
     arrow = to_arrow_schema(out)
     return places.unionByName(found, allowMissingColumns=True).groupBy("block").applyInArrow(
         lambda block: joined(block, pieces, arrow), out

@@ -16,11 +16,13 @@ def repeated_runs(docs: DataFrame, text: str = "text", id: str = "doc_id", min_w
     Returns (doc, first, last): the hash of id and text, and a range of line numbers from 0. Earlier means in a
     document with a smaller id (null first; texts of one id by their hash), or further up in the same document.
 
-    Windows are the shortest runs of min_words that start with a line, and the shortest that end with one. In a repeated
-    run, the window that starts with its first line also repeats, and so does each that ends with a line further down:
-    together they hold every line of the run. So it is enough to join each window to the earliest one with the same
-    lines, never to all others; the match then grows up and down as long as the lines of the two documents agree.
-    Lines without words are skipped.
+    Winnowing: windows are the shortest runs of min_words that start with a line, and the shortest that end with one. The line
+    with the smallest hash marks a window; equal windows have the same mark, so only marks found at several places are
+    followed up. From its mark a window extends up and down to its own ends, and repeats if the earliest such
+    window with the same lines is another one. In a repeated run, the window that starts with its first line repeats,
+    and so does each that ends with a line further down: together they hold every line of the run, and
+    overlapping ones are joined. So no line is ever compared with all its partners, and work grows with the
+    number of lines, also in a text of equal ones. Lines without words are skipped.
     """
     own = Own(docs)
     doc = F.xxhash64(own[id], own[text]).alias("doc")
@@ -30,40 +32,36 @@ def repeated_runs(docs: DataFrame, text: str = "text", id: str = "doc_id", min_w
     lines = lines.select("doc", "id", "line", F.xxhash64("text").alias("hash"), word_count(F.col("text")).alias("words"))
     lines = lines.where("words > 0").dropDuplicates(["doc", "line"])
     down = Window.partitionBy("doc").orderBy("line")
-    numbered = lines.withColumns(
-        {"at": F.row_number().over(down), "before": F.sum("words").over(down) - F.col("words")}
-    )
+    lines = lines.withColumn("before", F.sum("words").over(down) - F.col("words"))
     ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
     behind = Window.partitionBy("doc").orderBy(F.col("before") + F.col("words")).rangeBetween(1 - min_words, 0)
-    content = lambda lines: F.xxhash64(F.collect_list("hash").over(lines))
-    # Other windows that end with a line are also the shortest from their first line, and so are there already.
-    further = F.sum("words").over(behind) - F.col("words") >= min_words
-    numbered = materialize(
-        numbered.withColumns(
-            {
-                "starting": F.when(F.sum("words").over(ahead) >= min_words, content(ahead)),
-                "ending": F.when(further, content(behind)),
-            }
-        )
-    )
-    windows = numbered.select("id", "doc", "at", F.explode(F.array_compact(F.array("starting", "ending"))).alias("content"))
-    place = F.struct("id", "doc", "at")
-    firsts = windows.groupBy("content").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = (
-        windows.join(firsts, "content").where(place != F.col("source"))
-        .select("doc", F.col("source.doc").alias("from"), (F.col("at") - F.col("source.at")).alias("shift")).distinct()
-    )
-    theirs = numbered.select(F.col("doc").alias("from"), F.col("at").alias("there"), F.col("hash").alias("same"))
-    equal = (
-        pairs.join(numbered.select("doc", "at", "line", "hash", "words"), "doc")
-        .withColumn("there", F.col("at") - F.col("shift"))
-        .join(theirs, ["from", "there"]).where("hash = same")
-    )
-    along = Window.partitionBy("doc", "from", "shift").orderBy("at")
-    runs = equal.withColumn("run", F.col("at") - F.row_number().over(along)).groupBy("doc", "from", "shift", "run").agg(
-        F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words")
+    both = down.rowsBetween(0, 1)
+
+    def window(of: Window) -> F.Column:
+        return F.struct(
+            F.min(F.struct("hash", "line")).over(of).alias("mark"), F.xxhash64(F.collect_list("hash").over(of)).alias("content"),
+            F.min("line").over(of).alias("first"), F.max("line").over(of).alias("last"))
+
+    windows = F.array(
+        F.when(F.sum("words").over(ahead) >= min_words, window(ahead)),
+        # Other windows that end with a line are also the shortest from their first line, and so are there already.
+        F.when(F.sum("words").over(behind) - F.col("words") >= min_words, window(behind)),
+        # Two lines that are long enough by themselves: as one run, they hold what lies between them.
+        F.when((F.min("words").over(both) >= min_words) & (F.count("line").over(both) == 2), window(both)),
     )
-    return runs.where(F.col("words") >= min_words).select("doc", "first", "last").distinct()
+    found = lines.select("id", "doc", windows.alias("windows")).select("id", "doc", F.explode(F.array_compact("windows")).alias("w"))
+    marks = materialize(found.groupBy("doc", "id", "w.mark").agg(F.collect_set(F.struct("w.content", "w.first", "w.last")).alias("windows")))
+    marks = marks.select("id", "doc", F.col("mark.hash").alias("mark"), "windows")
+    repeated = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    extended = marks.join(repeated, "mark").select("id", "doc", F.inline("windows"))
+    place = F.struct("id", "doc", "first")
+    sources = extended.groupBy("content").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = extended.join(sources, "content").where(place != F.col("source")).select("doc", "first", "last")
+    along = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    return apart.withColumn("run", F.sum("apart").over(along)).groupBy("doc", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id", min_words: int = 50) -> DataFrame:
@@ -78,10 +76,11 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id",
     )
     rows = own.df.withColumn("_doc", F.xxhash64(own[id], own[text])).join(runs, F.col("_doc") == F.col("doc"), "left")
     lines = F.split(own[text], "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i <= r["last"])))
+    gone = F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get("lines", i))
     hit = F.col("runs").isNotNull()
-    return rows.withColumn("kept", F.when(hit, kept)).select(
+    return rows.withColumn("lines", F.when(hit, lines)).withColumn("kept", F.when(hit, kept)).select(
         *[F.when(hit, F.array_join("kept", "\n")).otherwise(own[text]).alias(n) if n == text else own[n].alias(n)
           for n in own.names if n != "removed_lines"],
-        F.when(hit, F.size(lines) - F.size("kept")).otherwise(0).cast("long").alias("removed_lines"),
+        F.when(hit, F.size("lines") - F.size("kept")).otherwise(0).cast("long").alias("removed_lines"),
     )

@@ -60,5 +60,20 @@ def test_matches_brute_force_on_shuffled_lines(spark, prose):
     assert sorted((r.doc_id, r.text) for r in got) == brute(rows)
 
 
+def test_blank_lines_between_long_ones(spark, prose):
+    """A blank line goes only where the lines around it repeat as one run."""
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, f"{a}\n{b}"), (2, c), (3, f"{a}\n\n{b}\n\n{c}\n")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == brute(rows)
+
+
+def test_a_text_of_many_equal_lines(spark):
+    """Work grows with the lines, not with their pairs."""
+    text = "one | two | three\n" * 100_000
+    row = drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.removed_lines == 99_999 and row.text == "one | two | three\n"
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
