@@ -35,21 +35,29 @@ def repeated_runs(docs: DataFrame, text: str = "text", id: str = "doc_id", min_w
     lines = lines.withColumn("before", F.sum("words").over(down) - F.col("words"))
     ahead = Window.partitionBy("doc").orderBy("before").rangeBetween(0, min_words - 1)
     behind = Window.partitionBy("doc").orderBy(F.col("before") + F.col("words")).rangeBetween(1 - min_words, 0)
-    both = down.rowsBetween(0, 1)
+    line = F.struct("hash", "line", "before", "words")
+    lines = lines.select(
+        "id", "doc", "words", F.collect_list(line).over(ahead).alias("ahead"), F.collect_list(line).over(behind).alias("behind"),
+        F.array(line, F.lead(line).over(down)).alias("both"))
 
-    def window(of: Window) -> F.Column:
+    def size(of: str) -> F.Column:
+        last, first = F.element_at(of, -1), F.get(of, F.lit(0))
+        return last["before"] + last["words"] - first["before"]
+
+    def window(of: str) -> F.Column:
+        mark = F.array_min(of)
         return F.struct(
-            F.min(F.struct("hash", "line")).over(of).alias("mark"), F.xxhash64(F.collect_list("hash").over(of)).alias("content"),
-            F.min("line").over(of).alias("first"), F.max("line").over(of).alias("last"))
+            F.struct(mark["hash"], mark["line"]).alias("mark"), F.xxhash64(F.col(of)["hash"]).alias("content"),
+            F.get(of, F.lit(0))["line"].alias("first"), F.element_at(of, -1)["line"].alias("last"))
 
     windows = F.array(
-        F.when(F.sum("words").over(ahead) >= min_words, window(ahead)),
+        F.when(size("ahead") >= min_words, window("ahead")),
         # Other windows that end with a line are also the shortest from their first line, and so are there already.
-        F.when(F.sum("words").over(behind) - F.col("words") >= min_words, window(behind)),
+        F.when(size("behind") - F.col("words") >= min_words, window("behind")),
         # Two lines that are long enough by themselves: as one run, they hold what lies between them.
-        F.when((F.min("words").over(both) >= min_words) & (F.count("line").over(both) == 2), window(both)),
+        F.when((F.col("words") >= min_words) & (F.element_at("both", -1)["words"] >= min_words), window("both")),
     )
-    found = lines.select("id", "doc", windows.alias("windows")).select("id", "doc", F.explode(F.array_compact("windows")).alias("w"))
+    found = lines.select("id", "doc", F.explode(F.array_compact(windows)).alias("w"))
     marks = materialize(found.groupBy("doc", "id", "w.mark").agg(F.collect_set(F.struct("w.content", "w.first", "w.last")).alias("windows")))
     marks = marks.select("id", "doc", F.col("mark.hash").alias("mark"), "windows")
     repeated = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
