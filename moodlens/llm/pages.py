@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from html.parser import HTMLParser
 from importlib.resources import files
 
@@ -48,21 +48,49 @@ HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()
 TAG_HINTS = {"nav": "menu", "aside": "side", "footer": "bottom", "header": "top", "article": "main", "main": "main", "form": "form"}
 
 
+#: The start of a tag. After the last ">" of a page it has no end, and the rest of the page is no text.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
+#: Attributes up to this length have their hints remembered.
+SHORT = 200
+
+
+class Element:
+    """An element that isn't part of a line, with a link to the one around it."""
+
+    __slots__ = ("tag", "marks", "parent", "main", "size", "nearest", "unwanted", "in_main")
+
+    def __init__(self, tag: str, marks: str, parent: Element | None, main: bool):
+        self.tag, self.marks, self.parent, self.main, self.size = tag, marks, parent, main, 0
+        self.nearest = self.unwanted = frozenset()
+        self.in_main = False
+
+
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page: (text, characters in links, open elements)."""
+    """Collects the text blocks of a page: (text, characters in links, innermost element around it).
+
+    Takes time and memory in proportion to the page, however deep its elements lie and whatever end tags are missing:
+    `where` has the places of the open elements by tag, `firm` those of the elements that end the search for a
+    paragraph to close, and `lines` those of all that aren't part of a line.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple]] = []
-        self.open: list[tuple[str, str]] = []
+        self.found: list[tuple[str, int, Element]] = []
+        self.elements = [Element("none", "", None, False)]
+        self.open: list[tuple[str, Element]] = []
+        self.where: dict[str, list[int]] = defaultdict(list)
+        self.firm: list[int] = []
+        self.lines: list[int] = []
         self.text: list[str] = []
         self.linked = self.silent = self.links = 0
-        self.around: tuple = ()
+
+    def inner(self) -> Element:
+        return self.open[-1][1] if self.open else self.elements[0]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((text, self.linked, self.around))
+            self.found.append((text, self.linked, self.inner()))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -72,34 +100,64 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.end_block()
-            shut = CLOSES.get(tag, ()) + (("p",) if tag in ENDS_P else ())
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in shut:
-                    self.cut(at)
-                elif self.open[at][0] not in INLINE and self.open[at][0] != "p":
+            self.close_before(tag)
+        if tag in VOID:
+            return
+        element, at = self.inner(), len(self.open)
+        if tag not in INLINE:
+            marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            label = [k == "main" for k, _ in attrs if k in ("main", "off")]
+            element = Element(tag, marks, element, label[-1] if label else element.main)
+            self.elements.append(element)
+            self.lines.append(at)
+            if tag != "p":
+                self.firm.append(at)
+        self.where[tag].append(at)
+        self.open.append((tag, element))
+        self.silent += tag in SILENT
+        self.links += tag == "a"
+
+    def close_before(self, tag: str) -> None:
+        """Close the open elements that the start of this one ends."""
+        shut = CLOSES.get(tag, ()) + (("p",) if tag in ENDS_P else ())
+        first, barrier = len(self.open), -1
+        for at in reversed(self.firm):
+            if self.open[at][0] not in shut:
+                barrier = at
+                break
+            first = at
+        if "p" in shut:
+            for at in reversed(self.where["p"]):
+                if at < barrier:
                     break
-        if tag not in VOID:
-            marks = " ".join(f"{v}" for k, v in attrs if k in ("class", "id", "role") and v)
-            marks += "".join(f" ={k}" for k, _ in attrs if k in ("main", "off"))
-            self.open.append((tag, marks))
-            self.silent += tag in SILENT
-            self.links += tag == "a"
+                first = min(first, at)
+        self.cut(first)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.cut(at)
-                break
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                break
+        places = self.where.get(tag)
+        if places and (tag not in INLINE or not self.lines or places[-1] > self.lines[-1]):
+            self.cut(places[-1])
 
     def cut(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        while len(self.open) > at:
+            tag, _ = self.open.pop()
+            self.where[tag].pop()
+            for places in (self.firm, self.lines):
+                if places and places[-1] == len(self.open):
+                    places.pop()
             self.silent -= tag in SILENT
             self.links -= tag == "a"
-        del self.open[at:]
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes the rest of the page, as in browsers."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Sections such as <![if ...]> are comments up to the next ">", whatever their keyword."""
+        return self.parse_bogus_comment(i, False)
 
     def in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
@@ -109,33 +167,41 @@ class Blocks(HTMLParser):
             self.handle_endtag("head")
         if self.silent:
             return
-        if not self.text or not self.linked and not "".join(self.text).strip():
-            self.around = tuple(x for x in self.open if x[0] not in INLINE)
         self.text.append(data)
         if self.links:
             self.linked += len(data)
 
 
-def blocks(html: str) -> list[tuple[str, int, tuple]]:
-    """The text blocks of a page.
+def blocks(html: str) -> list[tuple[str, int, Element]]:
+    """The text blocks of a page, with what the elements around them hint at.
 
     A form that holds most of a page's text is the frame of the page, as some web frameworks write it, and nothing to
-    fill in; it is left out of the open elements.
+    fill in; it counts as the element around it.
     """
     parser = Blocks()
-    parser.feed(html)
+    unfinished = UNFINISHED.search(html, html.rfind(">") + 1)
+    parser.feed(html[: unfinished.start()] if unfinished else html)
     parser.close()
     parser.end_block()
-    total, held = sum(len(text) for text, _, _ in parser.found), Counter()
-    for text, _, around in parser.found:
-        held.update({id(x): len(text) for x in around if x[0] == "form"})
-    frames = {form for form, size in held.items() if 2 * size > total}
-    if not frames:
-        return parser.found
-    return [(text, linked, tuple(x for x in around if id(x) not in frames)) for text, linked, around in parser.found]
-
-
-@cache
+    for text, _, element in parser.found:
+        element.size += len(text)
+    for element in reversed(parser.elements[1:]):  # inner elements come after those around them
+        element.parent.size += element.size
+    for element in parser.elements[1:]:
+        around = element.parent
+        element.nearest, element.unwanted, element.in_main = around.nearest, around.unwanted, around.in_main
+        if element.tag == "form" and 2 * element.size > parser.elements[0].size:
+            element.tag = around.tag
+            continue
+        found = (hints if len(element.marks) <= SHORT else hints.__wrapped__)(element.tag, element.marks)
+        if found:
+            element.nearest = found
+            element.unwanted = element.unwanted | found - {"main"}
+            element.in_main = element.in_main or "main" in found
+    return parser.found
+
+
+@lru_cache(maxsize=10_000)
 def hints(tag: str, marks: str) -> frozenset:
     words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", marks).lower())
     known = [HINT_OF[w] for w in words if w in HINT_OF]
@@ -143,30 +209,24 @@ def hints(tag: str, marks: str) -> frozenset:
     return frozenset(known + parts + [h for t, h in TAG_HINTS.items() if t == tag])
 
 
-@cache
-def surroundings(around: tuple) -> tuple[str, ...]:
-    """Features of a block's open elements: its tag, the nearest hint, and each unwanted hint on the way."""
-    found = [f"tag {around[-1][0]}" if around else "tag none"]
-    levels = [h for h in (hints(*x) for x in reversed(around)) if h]
-    found += [f"nearest {h}" for h in levels[0]] if levels else ["nearest none"]
-    unwanted = {h for level in levels for h in level - {"main"}}
-    if "main" in {h for level in levels for h in level} and around[-1][0] in ("h1", "h2"):
-        found.append("heading in main")
-    return (*found, *(f"inside {h}" for h in sorted(unwanted)), "unwanted" if unwanted else "wanted")
-
-
-def features(block: tuple[str, int, tuple]) -> tuple[str, ...]:
-    text, linked, around = block
+def features(block: tuple[str, int, Element]) -> list[str]:
+    """What the field sees of a block: the tag around it, the nearest hint, each unwanted hint, and the form of its text."""
+    text, linked, element = block
     words = text.count(" ") + 1
     size = "1" if words < 2 else "few" if words < 10 else "some" if words < 30 else "many"
     share = "all" if 2 * linked > len(text) else "part" if linked else "none"
-    return (*surroundings(around), f"words {size}", f"links {share}", "sentence" if text[-1] in ".!?:\"'”»" else "no sentence")
+    found = [f"tag {element.tag}", f"words {size}", f"links {share}", "sentence" if text[-1] in ".!?:\"'”»" else "no sentence"]
+    found += [f"nearest {h}" for h in sorted(element.nearest)] or ["nearest none"]
+    found += [f"inside {h}" for h in sorted(element.unwanted)]
+    if element.in_main and element.tag in ("h1", "h2"):
+        found.append("heading in main")
+    return [*found, "unwanted" if element.unwanted else "wanted"]
 
 
 class Field:
     """A linear-chain conditional random field with two labels, other (0) and main text (1)."""
 
-    def __init__(self, pages: list[tuple[list[tuple[str, ...]], list[int]]], rounds: int = 300, decay: float = 0.01):
+    def __init__(self, pages: list[tuple[list[list[str]], list[int]]], rounds: int = 300, decay: float = 0.01):
         names = sorted({f for page, _ in pages for block in page for f in block})
         self.at = {f: i for i, f in enumerate(names)}
         self.weights, self.moves = np.zeros((len(names), 2)), np.zeros((2, 2))
@@ -187,7 +247,7 @@ class Field:
                 weights += 0.3 * slope / np.sqrt(total)
         self.score = {f: self.weights[i].tolist() for f, i in self.at.items()}
 
-    def chances(self, page: list[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    def chances(self, page: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Chance of each label at each block, and expected moves between labels, by forward and backward sums."""
         nodes = np.exp([self.weights[[self.at[f] for f in block]].sum(axis=0) for block in page])
         moves, n = np.exp(self.moves), len(page)
@@ -205,7 +265,7 @@ class Field:
         both = ahead * back
         return both / both.sum(axis=1, keepdims=True), pairs
 
-    def best(self, page: list[tuple[str, ...]]) -> list[int]:
+    def best(self, page: list[list[str]]) -> list[int]:
         """The most likely labels of a page's blocks (Viterbi)."""
         (a, b), (c, d) = self.moves.tolist()
         other, main, back = 0.0, 0.0, []
@@ -224,20 +284,15 @@ class Field:
         return out[::-1]
 
 
-def labelled(html: str) -> tuple[list[tuple[str, ...]], list[int]]:
+def labelled(html: str) -> tuple[list[list[str]], list[int]]:
     """Features and labels of a page whose elements are marked main or off; the innermost mark holds."""
-    page, labels = [], []
-    for text, linked, around in blocks(html):
-        marks = [m for _, marks in around for m in marks.split() if m in ("=main", "=off")]
-        labels.append(int(marks[-1:] == ["=main"]))
-        clean = tuple((tag, " ".join(m for m in marks.split() if m[0] != "=")) for tag, marks in around if tag != "page")
-        page.append(features((text, linked, clean)))
-    return page, labels
+    found = blocks(html)
+    return [features(block) for block in found], [int(element.main) for _, _, element in found]
 
 
 def example_pages() -> list[str]:
     """The labelled pages that come with the library."""
-    return re.findall(r"<page>.*?</page>", files("moodlens.llm").joinpath("labelled_pages.html").read_text("utf-8"), re.S)
+    return re.findall(r"<page>(.*?)</page>", files("moodlens.llm").joinpath("labelled_pages.html").read_text("utf-8"), re.S)
 
 
 def main_text(html: str, field: Field) -> str:
@@ -253,7 +308,7 @@ def extract(pages: DataFrame, html: str = "html", examples: list[str] | None = N
     text keep their order, one to a line, with character references decoded and white space inside a block made one
     space. Null and empty pages have an empty text. The field learns from `examples`, pages whose elements are
     marked `main` or `off`, by default those in labelled_pages.html; it decides by the elements around a block and
-    by the form of its text.
+    by the form of its text. Repeated rows are read alike, and an empty table gives an empty one.
     """
     field = Field([labelled(x) for x in examples or example_pages()])
     own = Own(pages)

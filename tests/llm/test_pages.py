@@ -1,4 +1,6 @@
+import itertools
 import re
+import time
 
 from moodlens.llm import pages
 
@@ -28,6 +30,35 @@ def test_whole_pages(spark):
     assert pages.extract(spark.createDataFrame([], "html string")).count() == 0
 
 
+def test_broken_pages():
+    """Missing end tags, comments without an end and odd declarations take time in proportion to the page."""
+    field = pages.Field([pages.labelled(x) for x in pages.example_pages()])
+    many = 100_000
+    started = time.monotonic()
+    for start, text in (("<div>x" * many, ["x"] * many), ("<b>x" * many, ["x" * many]), ("<i><div>" + "<b>" * many + "</i>x" * many, ["x" * many]),
+                        ("x" + "<!--" * many, ["x"]), ("x" + "</a" * many, ["x"]), ("<form>" * many + "x", ["x"]), ("<div>" * many + "x<hr>" * 2, ["x"] * 2)):
+        assert [x[0] for x in pages.blocks(start)] == text
+        pages.main_text(start, field)
+    assert time.monotonic() - started < 60
+    for page in ("<![x]>One.<p>Two.", "<![if !x]>One.<![endif]--><p>Two.", "<![CDATA[x]]>One.<p>Two.<", "One.<p>Two.<!-- > <p>Three."):
+        assert [x[0].rstrip("<->") for x in pages.blocks(page)] == ["One.", "Two."], page
+
+
+def test_most_likely_labels():
+    """The decoder finds the best of all labelings of short pages."""
+    field = pages.Field([pages.labelled(x) for x in pages.example_pages()], rounds=20)
+    known = [block for x in pages.example_pages() for block in pages.labelled(x)[0]]
+    for n in range(1, 9):
+        for start in range(0, len(known) - n, 7):
+            page = known[start : start + n]
+
+            def score(labels):
+                nodes = sum(field.score[f][label] for block, label in zip(page, labels) for f in block)
+                return nodes + sum(field.moves[a, b] for a, b in itertools.pairwise(labels))
+
+            assert abs(score(field.best(page)) - max(map(score, itertools.product((0, 1), repeat=n)))) < 1e-9
+
+
 def test_head_without_end():
     """The end of a head may be left out, and so may the start of the body."""
     head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>No</noscript><style>p{}</style>\n"
