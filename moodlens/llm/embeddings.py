@@ -17,18 +17,47 @@ from moodlens.operators.util import materialize
 
 TILE = 2048
 ROWS = 512
-#: Share of code bits in which vectors at cosine 0.93 differ, and the share of such pairs that may miss each other.
-APART, MISSED = 0.12, 0.001
+#: Share of pairs at the lowest cosine that may miss each other.
+MISSED = 0.001
+#: Share of bits in which pairs at cosine 0.93 differ in a large sample without a shared direction; a small sample may show less.
+APART = 0.12
+#: Code bits and pairs from which the share of differing bits is measured.
+TRIED_BITS, TRIED_PAIRS = 256, 2000
 
 
-def tables_for(n: int) -> tuple[int, int]:
+def tables_for(n: int, apart: np.ndarray) -> tuple[int, int]:
     """Number of Hamming tables for n vectors, and the bits of a table's key.
 
     Keys of 8 bits at least grow with the logarithm of n, so that a key has about TILE vectors at most and the work doesn't
-    grow with the square of n. Longer keys agree less often, which more tables make up for.
+    grow with the square of n. Longer keys agree less often, which more tables make up for: as many as it takes for all
+    but MISSED of the pairs whose shares of differing bits are given.
     """
     bits = max(8, math.ceil(math.log2(max(n, 1) / TILE)))
-    return math.ceil(math.log(MISSED) / math.log(1 - (1 - APART) ** bits)), bits
+    apart_in_key = 1 - (1 - np.clip(apart, APART, 0.5)) ** bits
+    low, high = 0, 1
+    while (apart_in_key**high).mean() > MISSED:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if (apart_in_key**middle).mean() > MISSED else (low, middle)
+    return high, bits
+
+
+def differing(sample: np.ndarray, least: float, seed: int = 0) -> np.ndarray:
+    """Shares of code bits in which made-up pairs at cosine `least` differ.
+
+    Each pair is a vector of the sample and the same vector turned towards a random direction, or towards the difference of
+    two others. Where vectors share a direction, codes tell apart what is left without it, and so more bits differ.
+    """
+    rng = np.random.default_rng(seed)
+    mean, turned = rotations(sample, TRIED_BITS, seed)
+    one, other, third = (sample[rng.integers(len(sample), size=TRIED_PAIRS)] for _ in range(3))
+    aside = rng.standard_normal(one.shape)
+    aside[::2] = (other - third)[::2] + 1e-9 * aside[::2]
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    near = least * one + math.sqrt(max(0.0, 1 - least**2)) * aside
+    return (((one - mean) @ turned >= 0) != ((near - mean) @ turned >= 0)).mean(axis=1)
 
 
 def rotations(sample: np.ndarray, bits: int, seed: int = 0, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +137,10 @@ def linked_vectors(rows: DataFrame, vector: str = "embedding", id: str = "vec_id
     does a null `within`; vectors of different lengths aren't compared. Repeated rows are vectors of their own.
 
     Equal vectors become one first. Each gets a binary code by iterative quantisation, fitted on at most `sample`
-    vectors, and enters Hamming tables by a piece of the code each: 16 tables and 8 bits up to half a million vectors,
-    more and longer ones beyond. Vectors that meet in a table are compared by their true cosine. A pair at cosine 0.93
-    differs in about 12% of its bits and so meets with a chance of about 99.9%; closer pairs meet more surely. Counts and a
+    vectors, and enters Hamming tables by a piece of the code each: pieces of 8 bits up to half a million vectors, longer
+    ones beyond. Vectors that meet in a table are compared by their true cosine. The sample also tells in how many bits
+    vectors at the lowest cosine differ, about 12% where they share no direction and more where they do; there are as many
+    tables as it takes for 99.9% of such pairs to meet: 16 to 20 in the first case, about 70 at a mean cosine of 0.8. Closer pairs meet more surely. Counts and a
     spanning forest of links leave a task, not all pairs.
     """
     own = Own(rows)
@@ -118,16 +148,17 @@ def linked_vectors(rows: DataFrame, vector: str = "embedding", id: str = "vec_id
     fine = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     text = F.concat_ws(",", values.cast("array<string>"))
     key = F.when(fine & own[within].isNotNull(), F.md5(F.concat_ws(";", own[within].cast("string"), text)))
-    keyed = own.df.select(own[id].alias("id"), own[within].alias("group"), values.alias("vector"), key.alias("key"))
+    keyed = own.df.select(own[id].alias("id"), own[within].alias("group"), own[vector].alias("vector"), key.alias("key"))
     classes = materialize(keyed.where("key is not null").groupBy("key").agg(
         F.first("vector").alias("vector"), F.first("group").alias("group"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("low")
     ))
     fit = [r[0] for r in classes.orderBy("key").limit(sample).select("vector").collect()]
-    if fit:
+    if len(fit) > 1:
         width = classes.agg(F.max(F.size("vector"))).first()[0]
-        tables, bits = tables_for(classes.count())
+        known = unit(fit, width)
+        tables, bits = tables_for(classes.count(), differing(known, least))
         size = -(-bits // 8)
-        mean, turned = rotations(unit(fit, width), tables * bits)
+        mean, turned = rotations(known, tables * bits)
 
         def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -136,9 +167,9 @@ def linked_vectors(rows: DataFrame, vector: str = "embedding", id: str = "vec_id
                     codes = [x.tobytes() for x in np.packbits(signs.reshape(len(batch), tables, bits), axis=2)]
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], [*batch.schema.names, "code"])
 
-        kind = classes.schema["group"].dataType.simpleString()
+        kind, numbers = (classes.schema[c].dataType.simpleString() for c in ("group", "vector"))
         codes = classes.select("key", "group", "copies", "vector").mapInArrow(
-            coded, f"own string, group {kind}, copies long, vector array<double>, code binary"
+            coded, f"own string, group {kind}, copies long, vector {numbers}, code binary"
         )
         places = F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("at")
         met = codes.select("*", F.size("vector").alias("width"), places).withColumn("piece", F.substring("code", F.col("at") * size + 1, F.lit(size)))
