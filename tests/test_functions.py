@@ -1,6 +1,7 @@
 """Column functions and the matching dialect, on small rows built here (odd ones included)."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import text as tx
 from moodlens.functions.match import matches
+from moodlens.operators import matching
 from moodlens.operators.matching import Entry, hits_of, load_dictionary, match_keywords
 from moodlens.functions.regex import analyze, to_java
 
@@ -133,3 +135,16 @@ def test_an_invalid_dictionary_is_rejected_by_entry(spark):
     with pytest.raises(ValueError, match="Beta, Gama$"):
         load_dictionary(spark, table, "borsa")
     assert [r.valid for r in load_dictionary(spark, table.where("label = 'Alfa'"), "borsa").collect()] == [True]
+
+
+@pytest.mark.parametrize("few", [0, 40])
+def test_entries_are_found_wherever_their_words_begin_and_end(spark, monkeypatch, few):
+    monkeypatch.setattr(matching, "FEW", few)
+    patterns = ["dost inş", r"\bdost\b", "dost-ev", r"\bçdost", r"dost\b", "dost", "a dost", r"\bev\b|ş dostu", r"dost\b.?ev", "ışığ", r"dosta?\b", "ev"]
+    rng = random.Random(5)
+    pieces = ["dost", "ev", "inş", "ab", "a", "ş", "ç", "u", "ışığ", " ", "-", "_", "\n", ""]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(1500)]
+    entries = [Entry(str(i), p) for i, p in enumerate(patterns)]
+    found = spark.createDataFrame([(t,) for t in texts], "s string").select("s", hits_of("s", entries)["label"].alias("hits")).collect()
+    for r in found:
+        assert sorted(r.hits, key=int) == [str(i) for i, p in enumerate(patterns) if re.search(p, r.s, re.ASCII)], r.s
