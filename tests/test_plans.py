@@ -2,7 +2,7 @@
 
 import os
 
-from moodlens.plans import jobs
+from moodlens.plans import jobs, trends
 from moodlens.plans import reports as rp
 from moodlens.plans.setup import load_setup
 
@@ -35,3 +35,10 @@ def test_range_plan_has_no_python_and_one_article_scan(spark, data_dir):
     plan = _plan(stats)
     assert plan.count("articles.parquet") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_each_text_is_matched_once(spark, data_dir):
+    s = load_setup(spark, os.path.join(data_dir, "sf0.001"))
+    rows = trends._company_rows(s, jobs.DEFAULT_AS_OF)
+    plans = [trends.country_report(rows, s.outlets), trends.top_headlines(rows), rp.window_hits(s, s.articles, rp.schedule_rows(s))]
+    assert [_plan(p).count(r"\W+") for p in plans] == [1, 1, 1]
