@@ -22,6 +22,8 @@ from moodlens.operators.util import materialize
 STEP_BYTES, BLOCK_BYTES = 1 << 19, 4 << 20
 #: Entries that a matrix product holds at a time, before equal ones are added up.
 PRODUCT = 1 << 21
+#: Of zstandard: blocks are written twice, so a smaller block is worth the time.
+LEVEL = 6
 
 
 class Csr(NamedTuple):
@@ -98,12 +100,17 @@ def linked(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, n_i
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0, compressed, in the smallest type that holds them all."""
-    kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return kind.char.encode() + zstandard.compress(numbers.astype(kind).tobytes())
+    """Whole numbers from 0, compressed, in the smallest type that holds them all; zeros and ones take a bit each."""
+    if numbers.max(initial=0) < 2:
+        return b"?" + len(numbers).to_bytes(8) + zstandard.compress(np.packbits(numbers).tobytes(), LEVEL)
+    kind = np.min_scalar_type(int(numbers.max()))
+    return kind.char.encode() + zstandard.compress(numbers.astype(kind).tobytes(), LEVEL)
 
 
 def unpack(data: bytes) -> np.ndarray:
+    if data[:1] == b"?":
+        bits = np.frombuffer(zstandard.decompress(data[9:]), np.uint8)
+        return np.unpackbits(bits, count=int.from_bytes(data[1:9])).astype(np.int64)
     return np.frombuffer(zstandard.decompress(data[1:]), data[:1].decode()).astype(np.int64)
 
 

@@ -81,3 +81,11 @@ def test_empty_table(spark):
     folder = os.environ["TOKENIZER_DIR"]
     got = alignment.align(spark.createDataFrame([], "doc_id long, text string"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     assert got.count() == 0
+
+
+def test_packed_numbers_come_back_and_marks_take_less_than_a_bit():
+    rng = np.random.default_rng(5)
+    marks = (rng.random(80_003) < 0.95).astype(np.int64)  # most groups hold one token
+    for numbers in (marks, marks[:0], marks[:1], np.zeros(9, np.int64), rng.integers(0, 50_000, 999), np.array([1 << 40, 3])):
+        assert alignment.unpack(alignment.pack(numbers)).tolist() == numbers.tolist()
+    assert len(alignment.pack(marks)) < len(marks) / 8 * 0.6
