@@ -148,3 +148,11 @@ def test_entries_are_found_wherever_their_words_begin_and_end(spark, monkeypatch
     found = spark.createDataFrame([(t,) for t in texts], "s string").select("s", hits_of("s", entries)["label"].alias("hits")).collect()
     for r in found:
         assert sorted(r.hits, key=int) == [str(i) for i, p in enumerate(patterns) if re.search(p, r.s, re.ASCII)], r.s
+
+
+def test_a_text_is_put_only_to_the_tests_whose_words_it_has(spark):
+    entries = [Entry("b", r"merkez bankası|\bkzx\b|borsa-kuzey"), Entry("h", r"halka arz|\bipo\b")]
+    texts = ["dün kzx yükseldi", "dün kzxa yükseldi", "merkez bankası"]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select(matching.near_tests(F.col("s"), entries).alias("t")).collect()
+    # A whole word that is found needs no further test.
+    assert [[(t.entry, t.literal, t.regex) for t in r.t] for r in rows] == [[(0, None, None)], [], [(0, "merkez bankası", None)]]
