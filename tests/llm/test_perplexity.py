@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter, defaultdict
 
 import pytest
@@ -59,3 +60,22 @@ def test_keeps_good_text(spark, prose):
     kept = {r.doc_id: r.kept for r in got}
     assert all(kept[i] for i in range(200)) and not any(kept[500 + i] for i in range(9)) and kept[702] and not kept[700] and not kept[701]
     assert perplexity.judge(docs, good.limit(0)).count() == len(rows) and perplexity.judge(docs.limit(0), good).count() == 0
+
+
+def shuffled(spark):
+    """Bytes that shuffles take on disk at this moment."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return sum(os.path.getsize(f) for f in files.split("\n") if "shuffle_" in f and os.path.exists(f))
+
+
+def test_takes_little_disk_in_parts(spark, prose, monkeypatch):
+    rows = [(i, prose(i % 290, 400), "ab"[i % 2]) for i in range(300)] + [(300, None, "a"), (301, "", None), (5, prose(5, 400), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    good = spark.range(200)
+    whole = sorted(map(str, perplexity.judge(docs, good).select("doc_id", "lang", F.round("perplexity", 6), "kept").collect()))
+    monkeypatch.setattr(perplexity, "PART_BYTES", 1 << 17)
+    before = shuffled(spark)
+    parts = perplexity.judge(docs, good).select("doc_id", "lang", F.round("perplexity", 6), "kept").collect()
+    assert shuffled(spark) - before < sum(len(r[1] or "") for r in rows) / 4
+    assert sorted(map(str, parts)) == whole and len(whole) == len(rows)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("stored_")]
